@@ -54,20 +54,32 @@ def _zone_literal(zone: str) -> str:
     return zone
 
 
-def epoch_date_sql(v: str, zone: str) -> str:
-    """SQL for one variant value: an epoch-ms 64-bit integer becomes yyyy-MM-dd.
-
-    Only JSON integers outside the 32-bit range convert, and only when the
-    resulting year lies in 1583..9999; every other value is returned as is.
-    """
+def _epoch_parts(v: str, zone: str) -> tuple[str, str]:
     z = _zone_literal(zone)
     ms = f"variant_get({v}, '$', 'bigint')"
     local = (f"convert_timezone('UTC', '{z}', "
              f"timestampadd(MILLISECOND, {ms}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))")
-    return (f"CASE WHEN schema_of_variant({v}) = 'BIGINT' "
+    return ms, local
+
+
+def epoch_date_converts_sql(v: str, zone: str) -> str:
+    """SQL condition: the variant ``v`` is an epoch-ms date the rule converts.
+
+    Only JSON integers outside the 32-bit range convert, and only when the
+    resulting year lies in 1583..9999.  Conditions short-circuit, so the
+    date arithmetic never sees an out-of-range value.
+    """
+    ms, local = _epoch_parts(v, zone)
+    return (f"(schema_of_variant({v}) = 'BIGINT' "
             f"AND ({ms} < -2147483648 OR {ms} > 2147483647) "
             f"AND {ms} BETWEEN {_MIN_MS} AND {_MAX_MS} "
-            f"AND year({local}) BETWEEN 1583 AND 9999 "
+            f"AND year({local}) BETWEEN 1583 AND 9999)")
+
+
+def epoch_date_sql(v: str, zone: str) -> str:
+    """SQL for one variant value: a convertible epoch-ms integer becomes yyyy-MM-dd text."""
+    _, local = _epoch_parts(v, zone)
+    return (f"CASE WHEN {epoch_date_converts_sql(v, zone)} "
             f"THEN cast(date_format({local}, 'yyyy-MM-dd') AS variant) ELSE {v} END")
 
 

@@ -20,17 +20,18 @@ _SUFFIXES = ("__pmin", "__pmax", "__off", "__ts")
 
 
 def current_record_aggs(prefix: str, payload: Column, eligible: Column,
-                        member: Column | None = None) -> list[Column]:
+                        member: Column | None = None, span_member: Column | None = None) -> list[Column]:
     """Aggregates that find, per group, the last record in log order.
 
     ``member`` selects the rows that belong to this side of the group (all rows
     by default); the partition span is measured over them.  ``eligible`` picks
-    the rows that may become current (e.g. not invalid).  Use
+    the rows that may become current (e.g. not invalid).  ``span_member``
+    overrides the rows whose partitions decide the order (default ``member``).  Use
     :func:`pick_current` on the aggregated frame to get the ``prefix`` column.
     """
     member = F.lit(True) if member is None else member
     ok = member & eligible
-    part = F.when(member, F.col("partition"))
+    part = F.when(member if span_member is None else span_member, F.col("partition"))
     return [
         F.min(part).alias(prefix + "__pmin"),
         F.max(part).alias(prefix + "__pmax"),
@@ -51,3 +52,24 @@ def log_order_key(spans: Column) -> Column:
     return F.when(spans, F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))) \
         .otherwise(F.struct(F.lit(None).cast("timestamp").alias("timestamp"),
                             F.col("partition"), F.col("offset")))
+
+
+def _ts_key(c: Column) -> Column:
+    return F.struct(c.getField("timestamp"), c.getField("partition"), c.getField("offset"))
+
+
+def merge_current_buffers(old: DataFrame, new: DataFrame, keys: list[str], prefixes: list[str]) -> DataFrame:
+    """Combine two frames of :func:`current_record_aggs` buffers (e.g. a stored
+    state and the aggregate of newer records) as if all records were folded at once."""
+    j = old.alias("o").join(new.alias("n"), keys, "full")
+    cols = [F.col(k) for k in keys]
+    for p in prefixes:
+        o_off, n_off = F.col(f"o.{p}__off"), F.col(f"n.{p}__off")
+        o_ts, n_ts = F.col(f"o.{p}__ts"), F.col(f"n.{p}__ts")
+        later_off = F.coalesce(n_off.getField("offset") > o_off.getField("offset"), o_off.isNull())
+        later_ts = F.coalesce(_ts_key(n_ts) > _ts_key(o_ts), o_ts.isNull())
+        cols += [F.least(F.col(f"o.{p}__pmin"), F.col(f"n.{p}__pmin")).alias(p + "__pmin"),
+                 F.greatest(F.col(f"o.{p}__pmax"), F.col(f"n.{p}__pmax")).alias(p + "__pmax"),
+                 F.when(n_off.isNotNull() & later_off, n_off).otherwise(o_off).alias(p + "__off"),
+                 F.when(n_ts.isNotNull() & later_ts, n_ts).otherwise(o_ts).alias(p + "__ts")]
+    return j.select(*cols)

@@ -18,17 +18,25 @@ from changefold.operators.compaction import payload
 from changefold.records import INVALID, UPSERT, keyed, with_kind
 
 
+def side_aggs() -> list:
+    """Aggregate buffers of the current main (``m``) and extension (``e``) record."""
+    eligible = F.col("kind") != INVALID
+    return [*current_record_aggs("m", payload(), eligible, F.col("side") == "main"),
+            *current_record_aggs("e", payload(), eligible, F.col("side") == "ext")]
+
+
+def pick_sides(state: DataFrame) -> DataFrame:
+    """Turn side buffers into the ``m`` and ``e`` current records."""
+    return pick_current(pick_current(state, "m"), "e")
+
+
 def fold_sides(routed: DataFrame, group: tuple[str, ...]) -> DataFrame:
     """Current ``m`` (main) and ``e`` (extension) record per group.
 
     ``routed`` holds records with a ``side`` column ('main' or 'ext') and a
     ``kind`` column.  A side with no valid or delete record is NULL (unseen).
     """
-    eligible = F.col("kind") != INVALID
-    agg = routed.groupBy(*group).agg(
-        *current_record_aggs("m", payload(), eligible, F.col("side") == "main"),
-        *current_record_aggs("e", payload(), eligible, F.col("side") == "ext"))
-    return pick_current(pick_current(agg, "m"), "e")
+    return pick_sides(routed.groupBy(*group).agg(*side_aggs()))
 
 
 def route_pair(records: DataFrame, main_topic: str, ext_topic: str) -> DataFrame:

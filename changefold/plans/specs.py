@@ -97,6 +97,12 @@ def routes_frame(spark: SparkSession, specs: list[SyncSpec]) -> DataFrame:
     return spark.createDataFrame(sorted(set(rows)), schema)
 
 
+def metadata_routes(spark: SparkSession, specs: list[SyncSpec]) -> DataFrame:
+    """Distinct (topic, metadata) pairs: which rule sets apply to a topic."""
+    rows = sorted({(t, s.metadata_table) for s in specs for t in (s.main_topic, s.ext_topic) if t})
+    return spark.createDataFrame(rows, "topic string, metadata string")
+
+
 def spec_topics(specs: list[SyncSpec]) -> list[str]:
     topics = {s.main_topic for s in specs} | {s.ext_topic for s in specs if s.ext_topic}
     return sorted(topics)
@@ -115,9 +121,7 @@ def conversion_rules(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame
                  .agg(F.map_from_entries(F.collect_list(F.struct("code", "label"))).alias("labels")))
     codes = (per_field.groupBy(F.col("metadata_table").alias("metadata"))
              .agg(F.map_from_entries(F.collect_list(F.struct("field", "labels"))).alias("codes")))
-    fields = (code_lists.select(F.col("metadata_table").alias("metadata"), "field").distinct()
-              .groupBy("metadata").agg(F.collect_set("field").alias("code_fields")))
-    return (dates.join(codes, "metadata", "full").join(fields, "metadata", "full"))
+    return dates.join(codes, "metadata", "full")
 
 
 def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:

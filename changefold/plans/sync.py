@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.operators.joins import fold_sides, live, route_by_specs
-from changefold.plans.specs import SyncSpec, routes_frame, spec_topics
+from changefold.operators.joins import fold_sides, live, pick_sides, route_by_specs, side_aggs
+from changefold.plans.specs import SyncSpec, metadata_routes, routes_frame, spec_topics
 from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, invalid_reason, with_kind
 
 
@@ -28,29 +28,43 @@ def convert(df: DataFrame, doc_col: str, rules: DataFrame, zone: str = "UTC") ->
     return j.drop("dates", "codes")
 
 
+INDEX_GROUP = ("index", "metadata", "mode", "key")
+
+
 def fold_indexes(spark: SparkSession, records: DataFrame, specs: list[SyncSpec]) -> DataFrame:
     """Current main and extension records of every (index, key)."""
     routed = route_by_specs(records, routes_frame(spark, specs), spec_topics(specs))
-    return fold_sides(routed, ("index", "metadata", "mode", "key"))
+    return fold_sides(routed, INDEX_GROUP)
 
 
-def sync_tables(spark: SparkSession, records: DataFrame, specs: list[SyncSpec], rules: DataFrame,
-                zone: str = "UTC") -> DataFrame:
-    """Compacted content of every index: ``index, key, doc`` (NULL doc = tombstone).
+def index_state(spark: SparkSession, records: DataFrame, specs: list[SyncSpec]) -> DataFrame:
+    """Mergeable per-(index, key) state: the side buffers before picking."""
+    routed = route_by_specs(records, routes_frame(spark, specs), spec_topics(specs))
+    return routed.groupBy(*INDEX_GROUP).agg(*side_aggs())
 
-    Pairs give a row per key seen (valid or delete) on both sides, merged when
-    both are objects; single tables give a row per key with its last record.
-    """
-    f = fold_indexes(spark, records, specs)
+
+def index_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``index, key, doc`` from picked sides: pairs need both sides seen,
+    single tables their main side; a NULL doc is a tombstone."""
     pair = F.col("mode") == "merge"
     keep = F.when(pair, F.col("m").isNotNull() & F.col("e").isNotNull()).otherwise(F.col("m").isNotNull())
     doc = (F.when(pair & live("m") & live("e"), D.merge(D.as_map(F.col("m.value")), D.as_map(F.col("e.value"))))
            .when(~pair & live("m"), D.as_map(F.col("m.value"))))
-    out = f.filter(keep).select("index", "metadata", "key", doc.alias("doc"))
+    out = folded.filter(keep).select("index", "metadata", "key", doc.alias("doc"))
     out = convert(out, "doc", rules, zone)
     return out.select("index", "key", D.to_text(F.col("doc")).alias("doc"))
 
 
+def sync_tables(spark: SparkSession, records: DataFrame, specs: list[SyncSpec], rules: DataFrame,
+                zone: str = "UTC") -> DataFrame:
+    """Compacted content of every index: ``index, key, doc`` (NULL doc = tombstone).
+
+    Pairs give a row per key seen (valid or delete) on both sides, merged when
+    both are objects; single tables give a row per key with its last record.
+    """
+    return index_docs(fold_indexes(spark, records, specs), rules, zone)
+
+
 def sync_merged_table(spark: SparkSession, records: DataFrame, spec: SyncSpec, rules: DataFrame,
                       zone: str = "UTC") -> DataFrame:
     """Current merged and converted documents of one pair: ``key, doc``."""
@@ -85,12 +99,6 @@ def sync_single_table(records: DataFrame, spec: SyncSpec, rules: DataFrame, zone
     return convert_records(r, rules, zone).select("partition", "offset", "key", "doc")
 
 
-def metadata_routes(spark: SparkSession, specs: list[SyncSpec]) -> DataFrame:
-    """Distinct (topic, metadata) pairs: which rule sets apply to a topic."""
-    rows = sorted({(t, s.metadata_table) for s in specs for t in (s.main_topic, s.ext_topic) if t})
-    return spark.createDataFrame(rows, "topic string, metadata string")
-
-
 def convert_documents(spark: SparkSession, records: DataFrame, specs: list[SyncSpec], rules: DataFrame,
                       zone: str = "UTC") -> DataFrame:
     """Each distinct record of a spec topic, converted with each rule set of its topic."""
@@ -115,5 +123,5 @@ def index_actions(synced: DataFrame) -> DataFrame:
                          "doc")
 
 
-__all__ = ["convert", "sync_tables", "sync_merged_table", "sync_single_table", "convert_documents",
+__all__ = ["convert", "sync_tables", "index_state", "index_docs", "pick_sides", "sync_merged_table", "sync_single_table", "convert_documents",
            "quarantine", "index_actions", "DELETE"]
