@@ -380,3 +380,90 @@ def jdbc_export(spark, tables_dir, main_table: str = "plm.part", url: str | None
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     run(sync_merged_table(spark, tables_dir, main_table), url, table, props)
     return read_jdbc(spark, url, table, props).select("key", "doc")
+
+
+# ---- streaming ------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    from changefold.session import scratch_dir
+    base = scratch_dir(spark, name)
+    return base + "/out", base + "/checkpoint", base + "/quarantine"
+
+
+def _drain(start, restarts: int = 1):
+    """Run a stream until its input is drained, then restart it from its
+    checkpoint (which must find nothing new)."""
+    from changefold.streaming.runner import run_available
+    for _ in range(1 + restarts):
+        qs = start()
+        for q in (qs if isinstance(qs, list) else [qs]):
+            run_available(q)
+
+
+def _record_stream(spark, tables_dir):
+    from changefold.streaming.runner import read_record_stream
+    return read_record_stream(spark, table_path(tables_dir, "change_log"))
+
+
+def stream_change_count(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-change-count")
+    _drain(lambda: J.start_change_count(_record_stream(spark, tables_dir), out, ckpt))
+    return J.change_count_result(spark, out)
+
+
+def stream_latest_by_key(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-latest")
+    _drain(lambda: J.start_latest_by_key(_record_stream(spark, tables_dir), out, ckpt))
+    return J.latest_by_key_result(spark, out)
+
+
+def stream_merge_tables(spark, tables_dir, main_table="plm.part", ext_table="plm.part_attr"):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-merge")
+    _drain(lambda: J.start_merge_tables(_record_stream(spark, tables_dir), out, ckpt, main_table, ext_table))
+    return J.merge_tables_result(spark, out)
+
+
+def stream_sync_tables(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, quarantine = _stream_dirs(spark, "stream-sync")
+    specs, rules = _specs(spark, tables_dir), _rules(spark, tables_dir)
+    _drain(lambda: J.start_sync_tables(spark, _record_stream(spark, tables_dir), specs, rules, out, quarantine, ckpt))
+    return J.sync_tables_result(spark, out)
+
+
+def stream_table_size(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-size")
+    _drain(lambda: J.start_table_size(_record_stream(spark, tables_dir), out, ckpt))
+    return J.table_size_final(spark, out)
+
+
+def stream_change_rate(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-rate")
+    _drain(lambda: J.start_change_rate(_record_stream(spark, tables_dir), out, ckpt))
+    return J.change_rate_result(spark, out)
+
+
+def stream_archive_topics(spark, tables_dir):
+    from changefold.streaming import jobs as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-archive")
+    _drain(lambda: J.start_archive(_record_stream(spark, tables_dir), out, ckpt))
+    return J.archive_result(spark, out)
+
+
+def stream_cdc_unwrap(spark, tables_dir):
+    from changefold.records import RECORD_COLUMNS, RECORDS_SCHEMA
+    from changefold.streaming import jobs as J
+    from changefold.streaming.runner import stream_path
+    out, ckpt, quarantine = _stream_dirs(spark, "stream-cdc")
+    schema = read_table(spark, tables_dir, "cdc_envelopes").schema
+
+    def start():
+        env = spark.readStream.schema(schema).parquet(stream_path(table_path(tables_dir, "cdc_envelopes")))
+        return J.start_cdc_unwrap(env, out, quarantine, ckpt)
+    _drain(start)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(out).select(*RECORD_COLUMNS)

@@ -37,8 +37,12 @@ def publish_table(df: DataFrame, topic: str, key_col: str) -> DataFrame:
 
 def jdbc_key_bounds(spark: SparkSession, url: str, table: str, key_col: str,
                     properties: dict | None = None) -> tuple[int, int]:
-    """Smallest and largest key of a database table (one small query)."""
-    q = f"(SELECT MIN({key_col}) AS lo, MAX({key_col}) AS hi FROM {table}) b"
+    """Smallest and largest key of a database table (one small query).
+
+    The column name is quoted as a standard SQL identifier, so its case is kept.
+    """
+    col = '"' + key_col.replace('"', '""') + '"'
+    q = f"(SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}) b"
     row = spark.read.jdbc(url, q, properties=properties or {}).collect()[0]
     return int(row[0] or 0), int(row[1] or 0)
 
