@@ -31,9 +31,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer splits than cores.
+
+    Per-record JSON parsing is the CPU-heavy part of most jobs; a log stored in
+    few large row groups would otherwise parse on a handful of tasks.  On a
+    cluster reading many files this is a no-op.  Filters and column pruning
+    still reach the scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet change log, enforcing the record schema on read."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RECORDS_SCHEMA).parquet(path))
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:
