@@ -88,8 +88,9 @@ def merge_shared_extension(spark, records: DataFrame, specs, ext_table: str = "p
     if not chosen:
         raise ValueError(f"no sync spec uses extension table {ext_table!r}")
     routed = route_by_specs(records, routes_frame(spark, chosen), spec_topics(chosen))
-    f = fold_sides(routed, ("main_table", "key"))
-    return f.filter(live("m") & live("e")).select("main_table", "key", D.to_text(merged_doc()).alias("doc"))
+    f = fold_sides(routed, ("spec", "main_table", "key"))
+    return (f.filter(live("m") & live("e")).select("main_table", "key", D.to_text(merged_doc()).alias("doc"))
+            .dropDuplicates(["main_table", "key"]))
 
 
 def orphan_extension_keys(spark, records: DataFrame, specs) -> DataFrame:
@@ -97,6 +98,7 @@ def orphan_extension_keys(spark, records: DataFrame, specs) -> DataFrame:
     from changefold.plans.specs import routes_frame, spec_topics
     pairs = [s for s in specs if s.mode == "merge"]
     routed = route_by_specs(records, routes_frame(spark, pairs), spec_topics(pairs))
-    f = fold_sides(routed, ("main_table", "key"))
+    f = fold_sides(routed, ("spec", "main_table", "key"))
     return (f.filter(live("m") != live("e"))
-            .select("main_table", "key", F.when(live("m"), F.lit("main")).otherwise(F.lit("ext")).alias("live_side")))
+            .select("main_table", "key", F.when(live("m"), F.lit("main")).otherwise(F.lit("ext")).alias("live_side"))
+            .distinct())

@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from changefold.functions.order import current_record_aggs, merge_current_buffers, pick_current
 from changefold.operators.compaction import payload
 from changefold.operators.offsets import after_marks
-from changefold.plans.specs import SyncSpec
+from changefold.plans.specs import SyncSpec, shared_indexes
 from changefold.plans.sync import INDEX_GROUP, index_docs, index_state, pick_sides, quarantine
 from changefold.records import INVALID, UPSERT, keyed, with_kind
 from changefold.sources.tables import publish_table
@@ -82,7 +82,7 @@ class StoredIndex:
 
     def documents(self) -> DataFrame:
         """``index, key, doc`` of the stored index (NULL doc = tombstone)."""
-        return index_docs(pick_sides(self.state()), self.rules, self.zone)
+        return index_docs(pick_sides(self.state()), self.rules, self.zone, resolve=shared_indexes(self.specs))
 
 
 def bootstrap_and_follow(records: DataFrame, snapshot: DataFrame, key_col: str = "part_id",

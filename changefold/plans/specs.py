@@ -50,6 +50,11 @@ class SyncSpec:
     def index(self) -> str:
         return self.index_prefix + self.main_table
 
+    @property
+    def spec_id(self) -> str:
+        """Identity of a distinct spec (two specs may feed the same index)."""
+        return f"{self.main_table}|{self.ext_table or ''}|{self.metadata_table}"
+
     def validate(self) -> None:
         for name in (self.main_table, self.ext_table, self.metadata_table):
             if name is not None and not _NAME.match(name):
@@ -87,13 +92,14 @@ def find_spec(specs: list[SyncSpec], main_table: str, mode: str | None = None) -
 
 
 def routes_frame(spark: SparkSession, specs: list[SyncSpec]) -> DataFrame:
-    """(topic, index, main_table, side, metadata, mode): every output a topic feeds."""
+    """(topic, spec, index, main_table, side, metadata, mode): every output a topic feeds."""
     rows = []
     for s in specs:
-        rows.append((s.main_topic, s.index, s.main_table, "main", s.metadata_table, s.mode))
+        rows.append((s.main_topic, s.spec_id, s.index, s.main_table, "main", s.metadata_table, s.mode))
         if s.ext_topic:
-            rows.append((s.ext_topic, s.index, s.main_table, "ext", s.metadata_table, s.mode))
-    schema = "topic string, index string, main_table string, side string, metadata string, mode string"
+            rows.append((s.ext_topic, s.spec_id, s.index, s.main_table, "ext", s.metadata_table, s.mode))
+    schema = ("topic string, spec string, index string, main_table string, side string, metadata string, "
+              "mode string")
     return spark.createDataFrame(sorted(set(rows)), schema)
 
 
@@ -103,6 +109,11 @@ def metadata_routes(spark: SparkSession, specs: list[SyncSpec]) -> DataFrame:
     return spark.createDataFrame(rows, "topic string, metadata string")
 
 
+def shared_indexes(specs: list[SyncSpec]) -> bool:
+    """True when two distinct specs write to the same index."""
+    return len({s.index for s in specs}) < len(specs)
+
+
 def spec_topics(specs: list[SyncSpec]) -> list[str]:
     topics = {s.main_topic for s in specs} | {s.ext_topic for s in specs if s.ext_topic}
     return sorted(topics)

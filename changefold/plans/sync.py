@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.operators.joins import fold_sides, live, pick_sides, route_by_specs, side_aggs
-from changefold.plans.specs import SyncSpec, metadata_routes, routes_frame, spec_topics
+from changefold.plans.specs import SyncSpec, metadata_routes, routes_frame, shared_indexes, spec_topics
 from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, invalid_reason, with_kind
 
 
@@ -28,7 +28,7 @@ def convert(df: DataFrame, doc_col: str, rules: DataFrame, zone: str = "UTC") ->
     return j.drop("dates", "codes")
 
 
-INDEX_GROUP = ("index", "metadata", "mode", "key")
+INDEX_GROUP = ("index", "spec", "metadata", "mode", "key")
 
 
 def fold_indexes(spark: SparkSession, records: DataFrame, specs: list[SyncSpec]) -> DataFrame:
@@ -43,16 +43,38 @@ def index_state(spark: SparkSession, records: DataFrame, specs: list[SyncSpec])
     return routed.groupBy(*INDEX_GROUP).agg(*side_aggs())
 
 
-def index_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFrame:
+def index_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC", resolve: bool = True) -> DataFrame:
     """``index, key, doc`` from picked sides: pairs need both sides seen,
-    single tables their main side; a NULL doc is a tombstone."""
+    single tables their main side; a NULL doc is a tombstone.
+
+    With ``resolve``, an index fed by several specs keeps, per key, the
+    document of the spec whose latest contributing change is newest (ties:
+    the greater spec id), which is what a compacted output topic holds.
+    """
+    out = spec_docs(folded, rules, zone)
+    if resolve:
+        out = resolve_shared(out)
+    return out.select("index", "key", "doc")
+
+
+def spec_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per (index, spec, key): ``doc`` and ``changed_at``, the newest timestamp of its current rows."""
     pair = F.col("mode") == "merge"
     keep = F.when(pair, F.col("m").isNotNull() & F.col("e").isNotNull()).otherwise(F.col("m").isNotNull())
     doc = (F.when(pair & live("m") & live("e"), D.merge(D.as_map(F.col("m.value")), D.as_map(F.col("e.value"))))
            .when(~pair & live("m"), D.as_map(F.col("m.value"))))
-    out = folded.filter(keep).select("index", "metadata", "key", doc.alias("doc"))
+    changed = F.greatest(F.col("m.timestamp"), F.col("e.timestamp"))
+    out = folded.filter(keep).select("index", "spec", "metadata", "key", doc.alias("doc"), changed.alias("changed_at"))
     out = convert(out, "doc", rules, zone)
-    return out.select("index", "key", D.to_text(F.col("doc")).alias("doc"))
+    return out.select("index", "spec", "key", D.to_text(F.col("doc")).alias("doc"), "changed_at")
+
+
+def resolve_shared(docs: DataFrame) -> DataFrame:
+    """One row per (index, key) when several specs feed an index."""
+    best = F.max_by(F.struct("doc", "spec", "changed_at"), F.struct("changed_at", "spec"))
+    return (docs.groupBy("index", "key").agg(best.alias("b"))
+            .select("index", "key", F.col("b.doc").alias("doc"), F.col("b.spec").alias("spec"),
+                    F.col("b.changed_at").alias("changed_at")))
 
 
 def sync_tables(spark: SparkSession, records: DataFrame, specs: list[SyncSpec], rules: DataFrame,
@@ -62,7 +84,7 @@ def sync_tables(spark: SparkSession, records: DataFrame, specs: list[SyncSpec],
     Pairs give a row per key seen (valid or delete) on both sides, merged when
     both are objects; single tables give a row per key with its last record.
     """
-    return index_docs(fold_indexes(spark, records, specs), rules, zone)
+    return index_docs(fold_indexes(spark, records, specs), rules, zone, resolve=shared_indexes(specs))
 
 
 def sync_merged_table(spark: SparkSession, records: DataFrame, spec: SyncSpec, rules: DataFrame,

@@ -166,11 +166,17 @@ def specs(tables_dir):
 
 
 def sync_tables(records, tables_dir):
+    """Per (index, key) the converted document (None for a tombstone).
+
+    When several specs feed one index, the spec whose current rows carry the
+    newest timestamp wins (ties: the greater spec id).
+    """
     dates, codes = rules(tables_dir)
-    out = {}
+    best = {}
     cur = latest(records)
     for main, ext, meta in specs(tables_dir):
         index = "merged." + main
+        spec_id = f"{main}|{ext or ''}|{meta}"
         mt = "raw." + main
         keys = {k for (t, k) in cur if t == mt} | ({k for (t, k) in cur if t == "raw." + ext} if ext else set())
         for k in keys:
@@ -183,12 +189,16 @@ def sync_tables(records, tables_dir):
                     doc = convert(merge(parse(m["value"]), parse(e["value"])), dates[meta], codes[meta])
                 else:
                     doc = None
+                changed = max(m["t"], e["t"])
             else:
                 if m is None:
                     continue
                 doc = convert(parse(m["value"]), dates[meta], codes[meta]) if classify(m["value"]) == "upsert" else None
-            out[(index, k)] = doc
-    return out
+                changed = m["t"]
+            rank = (changed, spec_id)
+            if (index, k) not in best or rank > best[(index, k)][0]:
+                best[(index, k)] = (rank, doc)
+    return {k: v[1] for k, v in best.items()}
 
 
 def same_json(a, b):
