@@ -74,17 +74,38 @@ def merge_changelog(spark, tables_dir, main_table="plm.part", ext_table="plm.par
 # ---- sync -----------------------------------------------------------------
 
 def sync_merged_table(spark, tables_dir, main_table: str = "plm.part"):
+    """Validate the pair's spec, quarantine its invalid records, write its
+    documents as index ``merged.<main_table>`` and return them read back."""
+    from pyspark.sql import functions as F
+    from changefold.sinks.files import write_index_topics, write_quarantine
     spec = S.find_spec(_specs(spark, tables_dir), main_table, "merge")
-    return sync.sync_merged_table(spark, records(spark, tables_dir), spec, _rules(spark, tables_dir))
+    recs = records(spark, tables_dir)
+    write_quarantine(spark, sync.quarantine(recs, S.spec_topics([spec])))
+    docs = sync.sync_merged_table(spark, recs, spec, _rules(spark, tables_dir))
+    out = write_index_topics(spark, docs.withColumn("index", F.lit(spec.index)))
+    return out.select("key", "doc")
 
 
 def sync_single_table(spark, tables_dir, main_table: str = "plm.color"):
+    """Convert every record of a table without extension; invalid records are
+    quarantined; the records are written to ``merged.<main_table>``."""
+    from changefold.session import scratch_dir
+    from changefold.sinks.files import write_quarantine
     spec = S.find_spec(_specs(spark, tables_dir), main_table, "single")
-    return sync.sync_single_table(records(spark, tables_dir), spec, _rules(spark, tables_dir))
+    recs = records(spark, tables_dir)
+    write_quarantine(spark, sync.quarantine(recs, [spec.main_topic]))
+    path = scratch_dir(spark, "single-table")
+    sync.sync_single_table(recs, spec, _rules(spark, tables_dir)).write.parquet(f"{path}/index={spec.index}")
+    return spark.read.parquet(path).select("partition", "offset", "key", "doc")
 
 
 def sync_tables(spark, tables_dir):
-    return sync.sync_tables(spark, records(spark, tables_dir), _specs(spark, tables_dir), _rules(spark, tables_dir))
+    """Run every distinct spec; quarantine invalid records; write one output
+    per index (tombstones as NULL docs) and return the compacted content."""
+    from changefold.sinks.files import write_index_topics, write_quarantine
+    recs, specs = records(spark, tables_dir), _specs(spark, tables_dir)
+    write_quarantine(spark, sync.quarantine(recs, S.spec_topics(specs)))
+    return write_index_topics(spark, sync.sync_tables(spark, recs, specs, _rules(spark, tables_dir)))
 
 
 def convert_documents(spark, tables_dir):
@@ -354,7 +375,7 @@ def write_changelog(spark, tables_dir, partitions: int = 4):
     from pyspark.sql import functions as F
     from changefold.session import scratch_dir
     from changefold.sinks.files import write_changelog as run
-    synced = sync_tables(spark, tables_dir)
+    synced = sync.sync_tables(spark, records(spark, tables_dir), _specs(spark, tables_dir), _rules(spark, tables_dir))
     recs = synced.select(F.col("index").alias("topic"), "key", F.col("doc").alias("value"))
     return run(spark, recs, scratch_dir(spark, "changelog-sink"), partitions) \
         .select("topic", "partition", "offset", "key", "value")

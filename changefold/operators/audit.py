@@ -210,3 +210,73 @@ def consumer_lag(records: DataFrame, marks: DataFrame) -> DataFrame:
              .select("group_id", "topic", "partition", "next_offset",
                      F.lit(None).cast("long").alias("end_offset"), F.lit(0).cast("long").alias("lag")))
     return with_marks.unionByName(empty)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+PARTITION_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key FROM change_log)
+SELECT topic, "partition", count(*) AS n_records, count(DISTINCT key) AS n_keys,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_keys,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM d GROUP BY topic, "partition"
+"""
+
+TOPIC_INVENTORY_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log)
+SELECT topic, count(DISTINCT "partition") AS n_partitions, count(*) AS n_records FROM d GROUP BY topic
+"""
+
+VALUE_SIZE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", value FROM change_log)
+SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(max(strlen(value)), 0) AS BIGINT) AS max_bytes,
+       CAST(sum(strlen(value)) AS DOUBLE) / nullif(count(value), 0) AS mean_bytes
+FROM d GROUP BY topic
+"""
+
+REDELIVERED_POSITIONS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT row("timestamp", key, value, key IS NULL, value IS NULL)) > 1 AS conflicting
+FROM change_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+KEY_PARTITION_VIOLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key FROM change_log WHERE key IS NOT NULL)
+SELECT topic, key, list_sort(list(DISTINCT "partition")) AS partitions, count(*) AS n_records
+FROM d GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
+"""
+
+HOT_KEYS_TOP_K_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key FROM change_log WHERE key IS NOT NULL),
+     c AS (SELECT topic, key, count(*) AS n_records FROM d GROUP BY topic, key)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, topic, key) AS INTEGER) AS rank, topic, key, n_records
+FROM c ORDER BY rank LIMIT 20
+"""
+
+LIVE_KEY_COUNT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log),
+     s AS (SELECT topic, key, count(DISTINCT "partition") > 1 AS spans FROM d WHERE key IS NOT NULL GROUP BY ALL),
+     o AS (SELECT d.*, row_number() OVER (PARTITION BY d.topic, d.key
+                  ORDER BY CASE WHEN s.spans THEN epoch_us(d."timestamp") ELSE 0 END DESC,
+                           d."partition" DESC, d."offset" DESC) AS rn
+           FROM d JOIN s USING (topic, key)),
+     t AS (SELECT topic, count(*) AS n FROM d GROUP BY topic),
+     l AS (SELECT topic, count(*) AS n_live FROM o
+           WHERE rn = 1 AND key <> 'null' AND NOT (value IS NULL OR value = 'null') GROUP BY topic)
+SELECT t.topic, t.n AS n_records, coalesce(l.n_live, 0) AS n_live FROM t LEFT JOIN l USING (topic)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+     p AS (SELECT topic, "partition", count(*) AS n, max("offset") AS mx FROM d GROUP BY ALL),
+     m AS (SELECT group_id, topic, "partition", max(next_offset) AS next_offset FROM offset_marks GROUP BY ALL),
+     g AS (SELECT DISTINCT group_id FROM offset_marks),
+     cells AS (SELECT g.group_id, p.topic, p."partition" FROM g CROSS JOIN p
+               UNION SELECT group_id, topic, "partition" FROM m)
+SELECT c.group_id, c.topic, c."partition", m.next_offset, p.mx + 1 AS end_offset,
+       CAST(CASE WHEN m.next_offset IS NULL THEN coalesce(p.n, 0)
+                 ELSE (SELECT count(*) FROM d WHERE d.topic = c.topic AND d."partition" = c."partition"
+                       AND d."offset" >= m.next_offset) END AS BIGINT) AS lag
+FROM cells c LEFT JOIN m USING (group_id, topic, "partition") LEFT JOIN p USING (topic, "partition")
+"""

@@ -50,3 +50,14 @@ def drop_unkeyed(records: DataFrame, null_text: bool = True) -> DataFrame:
 
 
 __all__ = ["decode_records", "encode_records", "flag_tombstones", "drop_unkeyed", "INVALID"]
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+FLAG_TOMBSTONES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", (value IS NULL OR value = 'null') AS is_delete FROM change_log
+"""
+
+DROP_UNKEYED_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log
+WHERE key IS NOT NULL AND key <> 'null'
+"""

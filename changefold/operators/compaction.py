@@ -70,3 +70,12 @@ def table_as_of_offset(records: DataFrame, marks: DataFrame, group_id: str = "in
     from changefold.operators.offsets import before_marks
     rows = latest_by_key(before_marks(records, marks, group_id))
     return rows.select("topic", "key", "offset", "doc")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+COMPACT_TOPIC_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log
+           WHERE key IS NOT NULL)
+SELECT topic, "partition", "offset", "timestamp", key, value FROM d
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1
+"""

@@ -165,3 +165,34 @@ def merge_changelog(records: DataFrame, main_table: str = "plm.part", ext_table:
     doc = F.when(both, D.to_text(D.merge(D.as_map(F.col("m.v")), D.as_map(F.col("x.v")))))
     return s.select("key", "topic", "partition", "offset",
                     F.when(both, F.lit(UPSERT)).otherwise(F.lit(DELETE)).alias("op"), doc.alias("doc"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+OFFSET_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+     l AS (SELECT topic, "partition", "offset",
+                  lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM d)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - prev - 1 AS n_missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_RECORD_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key FROM change_log),
+     l AS (SELECT *, max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM d)
+SELECT topic, "partition", "offset", key, "timestamp",
+       CAST(floor((hi - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM l WHERE hi - epoch_us("timestamp") > 60000000
+"""
+
+NOOP_UPDATE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log
+           WHERE key IS NOT NULL),
+     s AS (SELECT topic, key, count(DISTINCT "partition") > 1 AS spans FROM d GROUP BY ALL),
+     o AS (SELECT d.*, lag(d.value) OVER w AS pv, lag(d."offset") OVER w AS po, row_number() OVER w AS rn
+           FROM d JOIN s USING (topic, key)
+           WINDOW w AS (PARTITION BY d.topic, d.key
+                        ORDER BY CASE WHEN s.spans THEN epoch_us(d."timestamp") ELSE 0 END, d."partition", d."offset"))
+SELECT topic, "partition", "offset", key, po AS prev_offset FROM o WHERE rn > 1 AND value IS NOT DISTINCT FROM pv
+"""

@@ -42,3 +42,20 @@ def spec_validation_report(sync_specs: DataFrame, records: DataFrame, raw_prefix
                     F.when(F.col("mode") == "merge", F.coalesce("ext_records", F.lit(0))).cast("long")
                     .alias("ext_records"),
                     F.col("copies").cast("long").alias("copies"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SPEC_VALIDATION_REPORT_SQL = """
+WITH s AS (SELECT main_table, ext_table, coalesce(metadata_table, main_table) AS metadata, count(*) AS copies
+           FROM sync_specs GROUP BY ALL),
+     c AS (SELECT topic, count(*) AS n FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_log)
+           GROUP BY topic)
+SELECT s.main_table, s.ext_table,
+       CASE WHEN coalesce(s.ext_table, '') = '' THEN 'single' ELSE 'merge' END AS mode, s.metadata,
+       'raw.' || s.main_table AS main_topic,
+       CASE WHEN coalesce(s.ext_table, '') = '' THEN NULL ELSE 'raw.' || s.ext_table END AS ext_topic,
+       'merged.' || s.main_table AS "index", coalesce(cm.n, 0) AS main_records,
+       CASE WHEN coalesce(s.ext_table, '') = '' THEN NULL ELSE coalesce(ce.n, 0) END AS ext_records,
+       s.copies
+FROM s LEFT JOIN c cm ON cm.topic = 'raw.' || s.main_table LEFT JOIN c ce ON ce.topic = 'raw.' || s.ext_table
+"""

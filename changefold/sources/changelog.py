@@ -51,3 +51,24 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: list[str] | None = N
     return reader.load().select("topic", "partition", "offset", "timestamp",
                                 F.col("key").cast("string").alias("key"),
                                 F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+READ_CHANGELOG_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log
+WHERE topic IN ('raw.plm.part', 'raw.plm.part_attr')
+"""
+
+READ_TOPIC_PATTERN_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log
+WHERE regexp_full_match(topic, 'raw[.]plm[.]bom_line_.*')
+"""
+
+READ_FROM_OFFSETS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM change_log),
+     m AS (SELECT topic, "partition", max(next_offset) AS next_offset FROM offset_marks
+           WHERE group_id = 'index-sync' GROUP BY ALL)
+SELECT d.topic, d."partition", d."offset", d."timestamp", d.key, d.value
+FROM d LEFT JOIN m USING (topic, "partition")
+WHERE m.next_offset IS NULL OR d."offset" >= m.next_offset
+"""
