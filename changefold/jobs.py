@@ -488,3 +488,13 @@ def stream_cdc_unwrap(spark, tables_dir):
         return J.start_cdc_unwrap(env, out, quarantine, ckpt)
     _drain(start)
     return spark.read.schema(RECORDS_SCHEMA).parquet(out).select(*RECORD_COLUMNS)
+
+
+def format_epoch_dates(spark, tables_dir, zone: str = "UTC"):
+    from changefold.operators.conversion import format_epoch_dates_by_topic
+    return format_epoch_dates_by_topic(records(spark, tables_dir), read_table(spark, tables_dir, "date_fields"), zone)
+
+
+def translate_codes(spark, tables_dir):
+    from changefold.operators.conversion import translate_codes_by_topic
+    return translate_codes_by_topic(records(spark, tables_dir), read_table(spark, tables_dir, "code_lists"))

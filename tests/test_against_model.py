@@ -247,3 +247,23 @@ def test_encode_decode_round_trip(spark, tables):
     for k, (op, doc) in first.items():
         assert again[k][0] == op
         assert M.same_json(again[k][1], doc)
+
+
+def test_format_epoch_dates_and_translate_codes(spark, tables, recs):
+    dates, codes = M.rules(tables)
+    want_d, want_c = {}, {}
+    for r in recs:
+        if not r["topic"].startswith("raw.") or M.classify(r["value"]) != "upsert":
+            continue
+        m = r["topic"][4:]
+        doc = M.parse(r["value"])
+        if m in dates:
+            want_d[(r["topic"], r["partition"], r["offset"])] = M.convert(doc, dates[m], {})
+        if m in {x["metadata_table"] for x in M.load(tables, "code_lists")}:
+            want_c[(r["topic"], r["partition"], r["offset"])] = M.convert(doc, set(), codes.get(m, {}))
+    got_d = {(r["topic"], r["partition"], r["offset"]): json.loads(r["doc"])
+             for r in _rows(jobs.format_epoch_dates(spark, tables))}
+    got_c = {(r["topic"], r["partition"], r["offset"]): json.loads(r["doc"])
+             for r in _rows(jobs.translate_codes(spark, tables))}
+    assert got_d == want_d
+    assert got_c == want_c
