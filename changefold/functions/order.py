@@ -20,17 +20,24 @@ _SUFFIXES = ("__pmin", "__pmax", "__off", "__ts")
 
 
 def current_record_aggs(prefix: str, payload: Column, eligible: Column,
-                        member: Column | None = None, span_member: Column | None = None) -> list[Column]:
+                        member: Column | None = None, span_member: Column | None = None,
+                        spans: Column | None = None) -> list[Column]:
     """Aggregates that find, per group, the last record in log order.
 
     ``member`` selects the rows that belong to this side of the group (all rows
     by default); the partition span is measured over them.  ``eligible`` picks
     the rows that may become current (e.g. not invalid).  ``span_member``
-    overrides the rows whose partitions decide the order (default ``member``).  Use
+    overrides the rows whose partitions decide the order (default ``member``).
+    When rows carry their group's span flag (``spans``, from :func:`with_spans`),
+    a single ``max_by`` in the right order is used instead of two candidates;
+    the two-candidate form stays mergeable across runs and micro-batches.  Use
     :func:`pick_current` on the aggregated frame to get the ``prefix`` column.
     """
     member = F.lit(True) if member is None else member
     ok = member & eligible
+    if spans is not None:
+        # The group's span is known up front (see with_spans): one candidate suffices.
+        return [F.max_by(payload, F.when(ok, log_order(spans))).alias(prefix)]
     part = F.when(member if span_member is None else span_member, F.col("partition"))
     return [
         F.min(part).alias(prefix + "__pmin"),
@@ -42,6 +49,8 @@ def current_record_aggs(prefix: str, payload: Column, eligible: Column,
 
 def pick_current(df: DataFrame, prefix: str) -> DataFrame:
     """Replace the helper columns of :func:`current_record_aggs` by ``prefix``."""
+    if prefix + "__off" not in df.columns:
+        return df
     cur = (F.when(F.col(prefix + "__pmin") == F.col(prefix + "__pmax"), F.col(prefix + "__off"))
            .otherwise(F.col(prefix + "__ts")))
     return df.withColumn(prefix, cur).drop(*[prefix + s for s in _SUFFIXES])
@@ -73,3 +82,36 @@ def merge_current_buffers(old: DataFrame, new: DataFrame, keys: list[str], prefi
                  F.when(n_off.isNotNull() & later_off, n_off).otherwise(o_off).alias(p + "__off"),
                  F.when(n_ts.isNotNull() & later_ts, n_ts).otherwise(o_ts).alias(p + "__ts")]
     return j.select(*cols)
+
+
+def spanning_keys(records: DataFrame, group: tuple[str, ...] = ("topic", "key")) -> DataFrame:
+    """Groups whose records lie in more than one partition, with ``spans`` = true.
+
+    Only the group and partition columns are read, in a fixed-width hash
+    aggregate; such groups are rare (a topic whose partition count grew).
+    """
+    cond = F.lit(True)
+    for g in group:
+        cond = cond & F.col(g).isNotNull()
+    return (records.filter(cond).groupBy(*group)
+            .agg(F.min("partition").alias("pmin"), F.max("partition").alias("pmax"))
+            .filter(F.col("pmin") != F.col("pmax"))
+            .select(*group, F.lit(True).alias("spans")))
+
+
+def with_spans(records: DataFrame, group: tuple[str, ...] = ("topic", "key")) -> DataFrame:
+    """Add ``spans``: whether the row's group lies in several partitions.
+
+    The spanning groups are counted and broadcast when few, else shuffle-joined.
+    """
+    from changefold.functions.sizing import sized_broadcast
+    spans = spanning_keys(records, group)
+    r = records.join(sized_broadcast(spans, spans.count()), list(group), "left")
+    return r.withColumn("spans", F.coalesce(F.col("spans"), F.lit(False)))
+
+
+def log_order(spans: Column | str = "spans") -> Column:
+    """Sortable log order of a record given its group's ``spans`` flag."""
+    s = F.col(spans) if isinstance(spans, str) else spans
+    return F.struct(F.when(s, F.col("timestamp")).alias("t"), F.col("partition").alias("p"),
+                    F.col("offset").alias("o"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.functions.order import current_record_aggs, pick_current
+from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.records import INVALID, POSITION, distinct_positions, is_delete, kind
 
 
@@ -45,11 +45,10 @@ def live_key_count(records: DataFrame) -> DataFrame:
     Values are not parsed (an invalid last record counts as live); NULL keys
     and the key text ``null`` are never live but their records count.
     """
-    r = _distinct(records, "timestamp", "key", F.col("value").isNull().alias("v_null"),
-                  is_delete("value").alias("del"))
+    r = with_spans(_distinct(records, "timestamp", "key", is_delete("value").alias("del")))
     per_key = (r.groupBy("topic", "key")
                .agg(F.count(F.lit(1)).alias("n"),
-                    *current_record_aggs("cur", F.col("del"), F.lit(True))))
+                    *current_record_aggs("cur", F.col("del"), F.lit(True), spans=F.col("spans"))))
     per_key = pick_current(per_key, "cur")
     return (per_key.groupBy("topic")
             .agg(F.sum("n").alias("n_records"),
@@ -66,11 +65,11 @@ def live_key_count_across_topics(records: DataFrame, pattern: str = r"raw[.]plm[
     one aggregate per (topic, key) and one per key text suffice.
     """
     r = records.filter(F.col("topic").rlike(f"^(?:{pattern})$"))
-    r = _distinct(r, "timestamp", "key", is_delete("value").alias("del"))
+    r = with_spans(_distinct(r, "timestamp", "key", is_delete("value").alias("del")))
     per_topic_key = pick_current(
         r.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("eff"),
                                       *current_record_aggs("cur", F.struct("partition", "offset", "del"),
-                                                           F.lit(True))), "cur")
+                                                           F.lit(True), spans=F.col("spans"))), "cur")
     per_key = (per_topic_key.groupBy("key")
                .agg(F.sum("n").alias("n"),
                     F.max_by(F.col("cur.del"), F.struct("eff", "topic", "cur.partition", "cur.offset")).alias("del")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.functions.order import current_record_aggs, pick_current
+from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.records import is_object
 
 POSITION = ["topic", "partition", "offset"]
@@ -94,9 +94,10 @@ def cdc_update_diffs(envelopes: DataFrame) -> DataFrame:
 
 def cdc_latest_rows(envelopes: DataFrame) -> DataFrame:
     """Current row of each (source table, id): the last valid envelope decides."""
-    e = valid_envelopes(envelopes).filter(F.col("id").isNotNull())
+    e = with_spans(valid_envelopes(envelopes).filter(F.col("id").isNotNull()), ("source_table", "id"))
     agg = e.groupBy("source_table", "id").agg(
-        *current_record_aggs("cur", F.struct("op", F.to_json("after").alias("row")), F.lit(True)))
+        *current_record_aggs("cur", F.struct("op", F.to_json("after").alias("row")), F.lit(True),
+                             spans=F.col("spans")))
     cur = pick_current(agg, "cur")
     return (cur.filter(F.col("cur.op").isin("c", "u", "r"))
             .select("source_table", "id", F.col("cur.row").alias("row")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.order import current_record_aggs, pick_current
+from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.records import DELETE, INVALID, RECORD_COLUMNS, UPSERT, keyed, with_kind
 
 PAYLOAD_FIELDS = ("partition", "offset", "timestamp", "kind", "value")
@@ -21,8 +21,9 @@ def current_by_key(records: DataFrame, group=("topic", "key")) -> DataFrame:
     Invalid records replace nothing; NULL keys are skipped.  Groups whose
     records are all invalid get a NULL ``cur``.
     """
-    r = with_kind(keyed(records))
-    agg = r.groupBy(*group).agg(*current_record_aggs("cur", payload(), F.col("kind") != INVALID))
+    r = with_spans(with_kind(keyed(records)))
+    agg = r.groupBy(*group).agg(*current_record_aggs("cur", payload(), F.col("kind") != INVALID,
+                                                     spans=F.col("spans")))
     return pick_current(agg, "cur")
 
 

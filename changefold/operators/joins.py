@@ -13,16 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.functions.order import current_record_aggs, pick_current
+from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.operators.compaction import payload
 from changefold.records import INVALID, UPSERT, keyed, with_kind
 
 
-def side_aggs() -> list:
-    """Aggregate buffers of the current main (``m``) and extension (``e``) record."""
+def side_aggs(spans: bool = False) -> list:
+    """Aggregates of the current main (``m``) and extension (``e``) record.
+
+    With ``spans`` the rows carry their topic-key span flag and one candidate
+    per side is kept; without it, the mergeable two-candidate buffers are.
+    """
     eligible = F.col("kind") != INVALID
-    return [*current_record_aggs("m", payload(), eligible, F.col("side") == "main"),
-            *current_record_aggs("e", payload(), eligible, F.col("side") == "ext")]
+    s = F.col("spans") if spans else None
+    return [*current_record_aggs("m", payload(), eligible, F.col("side") == "main", spans=s),
+            *current_record_aggs("e", payload(), eligible, F.col("side") == "ext", spans=s)]
 
 
 def pick_sides(state: DataFrame) -> DataFrame:
@@ -36,14 +41,16 @@ def fold_sides(routed: DataFrame, group: tuple[str, ...]) -> DataFrame:
     ``routed`` holds records with a ``side`` column ('main' or 'ext') and a
     ``kind`` column.  A side with no valid or delete record is NULL (unseen).
     """
-    return pick_sides(routed.groupBy(*group).agg(*side_aggs()))
+    return pick_sides(routed.groupBy(*group).agg(*side_aggs("spans" in routed.columns)))
 
 
-def route_pair(records: DataFrame, main_topic: str, ext_topic: str) -> DataFrame:
-    """Keyed records of the two topics of a pair, tagged with their side."""
-    r = records.filter(F.col("topic").isin(main_topic, ext_topic))
-    return (with_kind(keyed(r))
-            .withColumn("side", F.when(F.col("topic") == main_topic, F.lit("main")).otherwise(F.lit("ext"))))
+def route_pair(records: DataFrame, main_topic: str, ext_topic: str, spans: bool = True) -> DataFrame:
+    """Keyed records of the two topics of a pair, tagged with their side
+    (and, for batch folds, their topic-key span flag)."""
+    r = with_kind(keyed(records.filter(F.col("topic").isin(main_topic, ext_topic))))
+    if spans:
+        r = with_spans(r)
+    return r.withColumn("side", F.when(F.col("topic") == main_topic, F.lit("main")).otherwise(F.lit("ext")))
 
 
 def live(side: str) -> Column:
@@ -73,7 +80,7 @@ def merge_documents(records: DataFrame, main_table: str = "plm.part", ext_table:
 
 def route_by_specs(records: DataFrame, routes: DataFrame, topics: list[str]) -> DataFrame:
     """Keyed records joined to every output their topic feeds (``routes`` is tiny)."""
-    r = with_kind(keyed(records.filter(F.col("topic").isin(topics))))
+    r = with_spans(with_kind(keyed(records.filter(F.col("topic").isin(topics)))))
     return r.join(F.broadcast(routes), "topic")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.functions.order import current_record_aggs, pick_current
+from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.operators.audit import utc_day
 from changefold.operators.offsets import group_marks
 from changefold.records import INVALID, POSITION, UPSERT, distinct_positions, is_object, kind
@@ -136,13 +136,14 @@ def changed_keys_since(records: DataFrame, marks: DataFrame, group_id: str = "in
     r = records.filter(F.col("key").isNotNull()).join(m, ["topic", "partition"], "left")
     r = r.withColumn("new", F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
     r = r.withColumn("kind", kind("value"))
-    r = distinct_positions(r)
+    r = with_spans(distinct_positions(r))
     ok = F.col("kind") != INVALID
     p = F.struct("kind", "value")
+    s = F.col("spans")
     agg = r.groupBy("topic", "key").agg(
         F.count_if(F.col("new") & ok).alias("n_new"),
-        *current_record_aggs("before", p, ok, ~F.col("new"), F.lit(True)),
-        *current_record_aggs("after", p, ok))
+        *current_record_aggs("before", p, ok, ~F.col("new"), spans=s),
+        *current_record_aggs("after", p, ok, spans=s))
     agg = pick_current(pick_current(agg, "before"), "after").filter(F.col("n_new") > 0)
     b = F.coalesce(F.col("before.kind") == UPSERT, F.lit(False))
     a = F.coalesce(F.col("after.kind") == UPSERT, F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from changefold.functions.order import current_record_aggs, merge_current_buffers, pick_current
+from changefold.functions.order import current_record_aggs, merge_current_buffers, pick_current, with_spans
 from changefold.operators.compaction import payload
 from changefold.operators.offsets import after_marks
 from changefold.plans.specs import SyncSpec, shared_indexes
@@ -93,9 +93,9 @@ def bootstrap_and_follow(records: DataFrame, snapshot: DataFrame, key_col: str =
     (validly) keep their snapshot row.
     """
     snap = publish_table(snapshot, topic, key_col).select("key", F.col("value").alias("snap"))
-    log = with_kind(keyed(records.filter(F.col("topic") == topic)))
-    cur = pick_current(log.groupBy("key").agg(*current_record_aggs("cur", payload(), F.col("kind") != INVALID)),
-                       "cur")
+    log = with_spans(with_kind(keyed(records.filter(F.col("topic") == topic))))
+    cur = pick_current(log.groupBy("key").agg(
+        *current_record_aggs("cur", payload(), F.col("kind") != INVALID, spans=F.col("spans"))), "cur")
     j = snap.join(cur, "key", "full")
     doc = F.when(F.col("cur").isNull(), F.col("snap")).when(F.col("cur.kind") == UPSERT, F.col("cur.value"))
     return j.select("key", doc.alias("doc")).filter(F.col("doc").isNotNull())

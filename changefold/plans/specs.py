@@ -16,12 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.functions.sizing import BROADCAST_ROWS, sized_broadcast
+
 RAW_PREFIX = "raw."
 INDEX_PREFIX = "merged."
 
-# Largest configuration table (rows) that is broadcast; above it a shuffle join is used.
-BROADCAST_ROWS = 2_000_000
-
 _NAME = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
 
@@ -135,11 +134,6 @@ def conversion_rules(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame
     return dates.join(codes, "metadata", "full")
 
 
-def sized_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its known row count is within ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def rules_for_join(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Conversion rules, broadcast when the rule tables are small enough."""
     rules = conversion_rules(date_fields, code_lists)

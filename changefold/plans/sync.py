@@ -40,7 +40,7 @@ def fold_indexes(spark: SparkSession, records: DataFrame, specs: list[SyncSpec])
 def index_state(spark: SparkSession, records: DataFrame, specs: list[SyncSpec]) -> DataFrame:
     """Mergeable per-(index, key) state: the side buffers before picking."""
     routed = route_by_specs(records, routes_frame(spark, specs), spec_topics(specs))
-    return routed.groupBy(*INDEX_GROUP).agg(*side_aggs())
+    return routed.groupBy(*INDEX_GROUP).agg(*side_aggs(spans=False))
 
 
 def index_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC", resolve: bool = True) -> DataFrame:

@@ -68,11 +68,19 @@ def _wrapped_length(v: Column) -> Column:
 
 
 def is_object(value: Column | str = "value") -> Column:
-    """True when the text is exactly one JSON object with distinct field names."""
+    """True when the text is exactly one JSON object with distinct field names.
+
+    The text is parsed once, wrapped as ``[`` text ``]``: the variant parser
+    ignores text after the first JSON value, but inside the brackets anything
+    after the object other than a comma-separated value breaks the array, a
+    second value shows as a second element, and the regular expression pins
+    the first and last non-blank characters to ``{`` and ``}``.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return (F.coalesce(v.rlike(r"^\s*\{"), F.lit(False))
-            & F.coalesce(_wrapped_length(v) == 1, F.lit(False))
-            & F.try_parse_json(v).isNotNull())
+    wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    return (F.coalesce(v.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+            & wrapped.isNotNull()
+            & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
 
 
 def kind(value: Column | str = "value") -> Column:
