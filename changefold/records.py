@@ -61,26 +61,40 @@ def is_delete(value: Column | str = "value") -> Column:
     return v.isNull() | (v == F.lit("null"))
 
 
-def _wrapped_length(v: Column) -> Column:
-    # Parsing "[" + value + "]" as an array fails on any text after the
-    # first JSON value, which the variant parser would silently ignore.
-    return F.json_array_length(F.concat(F.lit("["), v, F.lit("]")))
+_JSON_BLANKS = " \t\n\r"
 
 
-def is_object(value: Column | str = "value") -> Column:
-    """True when the text is exactly one JSON object with distinct field names.
+def _starts_object(v: Column) -> Column:
+    return F.startswith(F.ltrim(v, F.lit(_JSON_BLANKS)), F.lit("{"))
+
+
+def _ends_object(v: Column) -> Column:
+    return F.endswith(F.rtrim(v, F.lit(_JSON_BLANKS)), F.lit("}"))
+
+
+def _in_array(v: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
 
-    The text is parsed once, wrapped as ``[`` text ``]``: the variant parser
-    ignores text after the first JSON value, but inside the brackets anything
-    after the object other than a comma-separated value breaks the array, a
-    second value shows as a second element, and the regular expression pins
-    the first and last non-blank characters to ``{`` and ``}``.
+
+def _single_value(v: Column, in_array: Column) -> Column:
+    """The text is exactly one JSON value, given its strict parse inside ``[ ]``.
+
+    Parsers stop after the first complete value and ignore what follows, so the
+    text is parsed inside ``[ ]`` (strictly) and inside ``{"v": }`` (structure
+    only).  After the value, only a comma could satisfy both, and a comma then
+    needs an array element in one and a field name in the other; a second
+    element shows in the array.
     """
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), v, F.lit("}")))
+    return (in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
+            & in_object.isNotNull())
+
+
+def is_object(value: Column | str = "value") -> Column:
+    """True when the text is exactly one JSON object with distinct field names."""
     v = F.col(value) if isinstance(value, str) else value
-    wrapped = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
-    return (F.coalesce(v.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
-            & wrapped.isNotNull()
-            & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    return (F.coalesce(_starts_object(v) & _ends_object(v), F.lit(False))
+            & F.coalesce(_single_value(v, _in_array(v)), F.lit(False)))
 
 
 def kind(value: Column | str = "value") -> Column:
@@ -96,18 +110,19 @@ def invalid_reason(value: Column | str = "value") -> Column:
 
     ``malformed``: not one JSON text (including trailing garbage);
     ``not_object``: JSON, but an array, number, string or literal;
-    ``repeated_field``: an object that repeats a field name.
+    ``repeated_field``: an object that repeats a top-level field name.
     """
     v = F.col(value) if isinstance(value, str) else value
-    single = F.coalesce(_wrapped_length(v) == 1, F.lit(False))
-    parsed = F.try_parse_json(v).isNotNull()
-    starts_object = F.coalesce(v.rlike(r"^\s*\{"), F.lit(False))
     keys = F.json_object_keys(v)
     repeats = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+    shaped = F.coalesce(_starts_object(v) & _ends_object(v), F.lit(False))
+    single = F.coalesce(_single_value(v, _in_array(v)), F.lit(False))
+    structure_only = F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False)) \
+        & F.json_object_keys(F.concat(F.lit('{"v":'), v, F.lit("}"))).isNotNull()
     return (F.when(is_delete(v), F.lit(None).cast("string"))
-            .when(parsed & single & starts_object, F.lit(None).cast("string"))
-            .when(parsed & single, F.lit("not_object"))
-            .when(~parsed & single & starts_object & repeats, F.lit("repeated_field"))
+            .when(single & shaped, F.lit(None).cast("string"))
+            .when(single, F.lit("not_object"))
+            .when(shaped & structure_only & repeats, F.lit("repeated_field"))
             .otherwise(F.lit("malformed")))
 
 
