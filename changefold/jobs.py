@@ -498,3 +498,7 @@ def format_epoch_dates(spark, tables_dir, zone: str = "UTC"):
 def translate_codes(spark, tables_dir):
     from changefold.operators.conversion import translate_codes_by_topic
     return translate_codes_by_topic(records(spark, tables_dir), read_table(spark, tables_dir, "code_lists"))
+
+
+def key_lifecycle_report(spark, tables_dir):
+    return history.key_lifecycle_report(records(spark, tables_dir))

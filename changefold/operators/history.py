@@ -196,3 +196,22 @@ WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value
                         ORDER BY CASE WHEN s.spans THEN epoch_us(d."timestamp") ELSE 0 END, d."partition", d."offset"))
 SELECT topic, "partition", "offset", key, po AS prev_offset FROM o WHERE rn > 1 AND value IS NOT DISTINCT FROM pv
 """
+
+
+def key_lifecycle_report(records: DataFrame) -> DataFrame:
+    """Per topic, how keys lived: seen, live now, deleted now, revived after a
+    delete at least once, and never deleted (valid and delete records only).
+
+    A revival is an upsert whose previous change of the key is a delete.
+    """
+    s = ordered_scan(_changes(records), KEY,
+                     Scan(prev={"prev_kind": F.col("kind")}, next={"has_next": F.lit(True)}))
+    per_key = (s.groupBy("topic", "key")
+               .agg(F.max(F.when(F.col("has_next").isNull(), F.col("kind") == UPSERT)).alias("live"),
+                    F.max((F.col("kind") == UPSERT) & F.coalesce(F.col("prev_kind") == DELETE, F.lit(False)))
+                    .alias("revived"),
+                    F.max(F.col("kind") == DELETE).alias("ever_deleted")))
+    return (per_key.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if("live").alias("n_live"),
+                 F.count_if(~F.col("live")).alias("n_deleted"), F.count_if("revived").alias("n_revived"),
+                 F.count_if(~F.col("ever_deleted")).alias("n_never_deleted")))

@@ -39,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     cluster reading many files this is a no-op.  Filters and column pruning
     still reach the scan through the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

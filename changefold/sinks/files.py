@@ -29,19 +29,23 @@ def _read_or_none(reader, path: str):
 # ---- change-log sink --------------------------------------------------------
 
 def sink_partition(n: int):
-    """Partition of a key: a stable hash, so a key always lands in one partition."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit(""))), F.lit(n)).cast("int")
+    """Partition of a record: a stable hash of its key, so a key always lands in
+    one partition; unkeyed records spread by a hash of their value."""
+    h = F.when(F.col("key").isNull(), F.xxhash64("value")).otherwise(F.xxhash64("key"))
+    return F.pmod(h, F.lit(n)).cast("int")
 
 
-def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int = 64) -> DataFrame:
+def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int | None = None) -> DataFrame:
     """Give records contiguous offsets per (topic, partition), after ``previous_end``.
 
     Rows of a partition are split into ``chunks`` by a hash of their content;
     each chunk is numbered by its own small window, and chunk sizes are turned
     into starting offsets by a window over the (few) chunk counts.  The
     numbering depends only on the data, so a recomputed task gives the same
-    offsets.
+    offsets.  By default there are four chunks per core of the cluster.
     """
+    if chunks is None:
+        chunks = max(64, 4 * records.sparkSession.sparkContext.defaultParallelism)
     r = records.withColumn("chunk", F.pmod(F.xxhash64("key", "value"), F.lit(chunks)))
     w = Window.partitionBy("topic", "partition", "chunk").orderBy("key", "value")
     r = r.withColumn("i", F.row_number().over(w) - 1)

@@ -267,3 +267,20 @@ def test_format_epoch_dates_and_translate_codes(spark, tables, recs):
              for r in _rows(jobs.translate_codes(spark, tables))}
     assert got_d == want_d
     assert got_c == want_c
+
+
+def test_key_lifecycle_report(spark, tables, recs):
+    want = {}
+    for (t, k), rs in M.by_key(recs).items():
+        changes = [M.classify(r["value"]) for r in M.in_log_order(rs)]
+        changes = [c for c in changes if c != "invalid"]
+        if not changes:
+            continue
+        w = want.setdefault(t, [0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1 if changes[-1] == "upsert" else 2] += 1
+        w[3] += any(a == "delete" and b == "upsert" for a, b in zip(changes, changes[1:]))
+        w[4] += "delete" not in changes
+    got = {r["topic"]: [r["n_keys"], r["n_live"], r["n_deleted"], r["n_revived"], r["n_never_deleted"]]
+           for r in _rows(jobs.key_lifecycle_report(spark, tables))}
+    assert got == want
