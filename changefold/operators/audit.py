@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.functions.order import current_record_aggs, pick_current, with_spans
-from changefold.records import INVALID, POSITION, distinct_positions, is_delete, kind
+from changefold.records import INVALID, POSITION, distinct_positions, is_delete, kind, spread
 
 
 def _distinct(records: DataFrame, *cols) -> DataFrame:
@@ -30,7 +30,7 @@ def utc_floor(ts, micros: int):
 
 def key_change_counts(records: DataFrame) -> DataFrame:
     """Changes per (topic, key): valid and delete records; invalid ones do not count."""
-    r = _distinct(records.filter(F.col("key").isNotNull()).withColumn("kind", kind("value")), "key", "kind")
+    r = _distinct(spread(records.filter(F.col("key").isNotNull())).withColumn("kind", kind("value")), "key", "kind")
     return (r.filter(F.col("kind") != INVALID)
             .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_changes")))
 
@@ -98,7 +98,7 @@ def topic_inventory(records: DataFrame, prefix: str = "") -> DataFrame:
 
 def tombstone_stats(records: DataFrame) -> DataFrame:
     """How each topic's records split into delete forms, invalid values and unkeyed records."""
-    r = _distinct(records, "key", F.col("value").isNull().alias("v_null"),
+    r = _distinct(spread(records), "key", F.col("value").isNull().alias("v_null"),
                   (F.col("value") == "null").alias("v_text"), (kind("value") == INVALID).alias("bad"))
     return (r.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_records"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.functions.order import current_record_aggs, pick_current, with_spans
-from changefold.records import is_object
+from changefold.records import is_object, spread
 
 POSITION = ["topic", "partition", "offset"]
 OLD_KEY_HEADER = "__connector.oldkey"
@@ -34,7 +34,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     v = F.when(is_object("value"), F.try_parse_json("value"))
     wrapped = F.try_variant_get(v, "$.payload.op", "string").isNotNull()
     p = F.when(wrapped, F.try_variant_get(v, "$.payload", "variant")).otherwise(v)
-    e = envelopes.withColumn("__p", p)
+    e = spread(envelopes).withColumn("__p", p)
     op = F.try_variant_get(F.col("__p"), "$.op", "string")
     heartbeat = F.col("topic").startswith("__heartbeat")
     return (e.withColumn("op", op)

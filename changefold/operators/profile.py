@@ -9,7 +9,7 @@ from changefold.functions import documents as D
 from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.operators.audit import utc_day
 from changefold.operators.offsets import group_marks
-from changefold.records import INVALID, POSITION, UPSERT, distinct_positions, is_object, kind
+from changefold.records import INVALID, POSITION, UPSERT, distinct_positions, is_object, with_kind
 
 
 def json_kind(v: Column) -> Column:
@@ -135,8 +135,7 @@ def changed_keys_since(records: DataFrame, marks: DataFrame, group_id: str = "in
     m = group_marks(marks, group_id)
     r = records.filter(F.col("key").isNotNull()).join(m, ["topic", "partition"], "left")
     r = r.withColumn("new", F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-    r = r.withColumn("kind", kind("value"))
-    r = with_spans(distinct_positions(r))
+    r = with_spans(distinct_positions(with_kind(r)))
     ok = F.col("kind") != INVALID
     p = F.struct("kind", "value")
     s = F.col("spans")

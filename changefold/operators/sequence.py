@@ -17,22 +17,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.plans.specs import sized_broadcast
+from changefold.functions.order import spanning_keys
+from changefold.functions.sizing import sized_broadcast
 
 # Records per offset bucket of one key, and micros per time bucket.
 OFFSET_BUCKET = 1 << 16
 TIME_BUCKET_MICROS = 3_600_000_000
 
 
-def spanning_keys(records: DataFrame) -> DataFrame:
-    """(topic, key) pairs whose records lie in more than one partition."""
-    return (records.filter(F.col("key").isNotNull())
-            .groupBy("topic", "key")
-            .agg(F.min("partition").alias("pmin"), F.max("partition").alias("pmax"))
-            .filter(F.col("pmin") != F.col("pmax"))
-            .select("topic", "key", F.lit(True).alias("spans")))
-
-
 def with_log_order(records: DataFrame, offset_bucket: int = OFFSET_BUCKET,
                    time_bucket: int = TIME_BUCKET_MICROS) -> DataFrame:
     """Add ``ord`` (a key's log order) and ``bucket`` (monotone in ``ord``).
@@ -42,7 +34,7 @@ def with_log_order(records: DataFrame, offset_bucket: int = OFFSET_BUCKET,
     offset) and bucketed by time.  The spanning keys are few; their count is
     checked before they are broadcast, otherwise they are shuffle-joined.
     """
-    spans = spanning_keys(records)
+    spans = spanning_keys(records).cache()
     n = spans.count()
     r = records.join(sized_broadcast(spans, n), ["topic", "key"], "left")
     s = F.coalesce(F.col("spans"), F.lit(False))

@@ -72,12 +72,17 @@ def normalized_specs(sync_specs: DataFrame) -> DataFrame:
 
 def load_specs(sync_specs: DataFrame, raw_prefix: str = RAW_PREFIX,
                index_prefix: str = INDEX_PREFIX) -> list[SyncSpec]:
-    """Read and validate the (small) spec table on the driver; repeats run once."""
-    rows = (normalized_specs(sync_specs)
-            .groupBy("main_table", "ext_table", "metadata").agg(F.sum("copies").alias("copies"))
-            .orderBy("main_table", "ext_table", "metadata").collect())
-    specs = [SyncSpec(r.main_table, r.ext_table, r.metadata, int(r.copies), raw_prefix, index_prefix)
-             for r in rows]
+    """Read and validate the (small) spec table on the driver; repeats run once.
+
+    Specs are configuration (one row per configured table), read in one small
+    collect and normalised here.
+    """
+    counts: dict[tuple[str, str | None, str], int] = {}
+    for r in sync_specs.select("main_table", "ext_table", "metadata_table").collect():
+        key = (r.main_table, r.ext_table or None, r.metadata_table or r.main_table)
+        counts[key] = counts.get(key, 0) + 1
+    specs = [SyncSpec(m, e, meta, n, raw_prefix, index_prefix)
+             for (m, e, meta), n in sorted(counts.items(), key=lambda kv: (kv[0][0], kv[0][1] or "", kv[0][2]))]
     for s in specs:
         s.validate()
     return specs
@@ -135,7 +140,14 @@ def conversion_rules(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame
 
 
 def rules_for_join(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Conversion rules, broadcast when the rule tables are small enough."""
-    rules = conversion_rules(date_fields, code_lists)
-    n = date_fields.count() + code_lists.count()
-    return sized_broadcast(rules, n)
+    """Conversion rules, built once and broadcast when they hold few enough entries.
+
+    The rules are persisted, so the plans that use them read one small table
+    instead of re-running its aggregations; their entry count (date fields plus
+    code labels) is measured in the same pass and decides the broadcast.
+    """
+    rules = conversion_rules(date_fields, code_lists).persist()
+    entries = F.coalesce(F.size("dates"), F.lit(0)) + F.coalesce(
+        F.aggregate(F.map_values("codes"), F.lit(0), lambda acc, m: acc + F.size(m)), F.lit(0))
+    n = rules.agg(F.sum(entries)).first()[0] or 0
+    return sized_broadcast(rules, int(n))

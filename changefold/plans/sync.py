@@ -134,8 +134,8 @@ def convert_documents(spark: SparkSession, records: DataFrame, specs: list[SyncS
 def quarantine(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Distinct invalid records with their reason (malformed, not_object, repeated_field)."""
     r = records if topics is None else records.filter(F.col("topic").isin(topics))
-    r = r.withColumn("reason", invalid_reason("value")).filter(F.col("reason").isNotNull())
-    return distinct_positions(r).select(*POSITION, "key", "value", "reason")
+    r = with_kind(r).filter(F.col("kind") == INVALID)
+    return distinct_positions(r).select(*POSITION, "key", "value", invalid_reason("value").alias("reason"))
 
 
 def index_actions(synced: DataFrame) -> DataFrame:

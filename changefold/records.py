@@ -50,7 +50,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet change log, enforcing the record schema on read."""
-    return spread(spark.read.schema(RECORDS_SCHEMA).parquet(path))
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:
@@ -130,8 +130,8 @@ def invalid_reason(value: Column | str = "value") -> Column:
 
 
 def with_kind(records: DataFrame) -> DataFrame:
-    """Add the ``kind`` column (upsert, delete, invalid)."""
-    return records.withColumn("kind", kind("value"))
+    """Add the ``kind`` column (upsert, delete, invalid), parsing on all cores."""
+    return spread(records).withColumn("kind", kind("value"))
 
 
 def keyed(records: DataFrame) -> DataFrame:
