@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.functions.order import current_record_aggs, pick_current, with_spans
-from changefold.records import is_object, spread
+from changefold.records import evaluated_once, is_object, spread
 
 POSITION = ["topic", "partition", "offset"]
 OLD_KEY_HEADER = "__connector.oldkey"
@@ -26,25 +26,32 @@ def key_id(key: Column) -> Column:
     return F.coalesce(F.try_variant_get(k, "$.payload.id", "bigint"), F.try_variant_get(k, "$.id", "bigint"))
 
 
+# Fields of an envelope; the row images stay variants (JSON null stays distinct from absent).
+_IMAGE = "op: string, before: variant, after: variant, source: struct<schema: string, table: string>"
+ENVELOPE_SCHEMA = f"struct<payload: struct<{_IMAGE}>, {_IMAGE}>"
+
+
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``valid``, ``id``, ``op``, ``before``, ``after`` (variants), ``src_schema`` and ``source_table``.
 
+    Each value is parsed once into a typed struct (``from_json``, after the
+    strict single-object check), evaluated once per row; the fields are plain
+    struct lookups.
     Tombstones (NULL values) and heartbeat topics are never valid.
     """
-    v = F.when(is_object("value"), F.try_parse_json("value"))
-    wrapped = F.try_variant_get(v, "$.payload.op", "string").isNotNull()
-    p = F.when(wrapped, F.try_variant_get(v, "$.payload", "variant")).otherwise(v)
-    e = spread(envelopes).withColumn("__p", p)
-    op = F.try_variant_get(F.col("__p"), "$.op", "string")
+    e = evaluated_once(spread(envelopes), "__e", F.when(is_object("value"), F.from_json("value", ENVELOPE_SCHEMA)))
+    wrapped = F.col("__e.payload.op").isNotNull()
+
+    def pick(field: str) -> Column:
+        return F.when(wrapped, F.col("__e.payload." + field)).otherwise(F.col("__e." + field))
+
+    op = pick("op")
     heartbeat = F.col("topic").startswith("__heartbeat")
-    return (e.withColumn("op", op)
-            .withColumn("valid", F.col("value").isNotNull() & ~heartbeat & op.isNotNull())
-            .withColumn("id", key_id(F.col("key")))
-            .withColumn("before", F.try_variant_get(F.col("__p"), "$.before", "variant"))
-            .withColumn("after", F.try_variant_get(F.col("__p"), "$.after", "variant"))
-            .withColumn("src_schema", F.try_variant_get(F.col("__p"), "$.source.schema", "string"))
-            .withColumn("source_table", F.try_variant_get(F.col("__p"), "$.source.table", "string"))
-            .drop("__p"))
+    valid = F.col("value").isNotNull() & ~heartbeat & op.isNotNull()
+    return e.select(*envelopes.columns, op.alias("op"), pick("before").alias("before"),
+                    pick("after").alias("after"), pick("source.schema").alias("src_schema"),
+                    pick("source.table").alias("source_table"), key_id(F.col("key")).alias("id"),
+                    valid.alias("valid"))
 
 
 def _is_obj(v: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.operators.sequence import OFFSET_BUCKET, Scan, ordered_scan, with_log_order
-from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, is_delete, kind
+from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, evaluated_once, is_delete, kind
 
 KEY = ["topic", "key"]
 
@@ -49,7 +49,7 @@ def change_interval_quantiles(records: DataFrame, accuracy: int = 100_000) -> Da
 
 def _changes(records: DataFrame) -> DataFrame:
     """Distinct keyed valid and delete records with their log order."""
-    r = _keyed_distinct(records).withColumn("kind", kind("value"))
+    r = evaluated_once(_keyed_distinct(records), "kind", kind("value"))
     r = with_log_order(r)
     return r.filter(F.col("kind") != INVALID)
 

@@ -129,9 +129,20 @@ def invalid_reason(value: Column | str = "value") -> Column:
             .otherwise(F.lit("malformed")))
 
 
+def evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed exactly once per row.
+
+    The expression is produced by a generator over a one-element array, which
+    the optimizer neither inlines into later projections nor duplicates into
+    filters pushed below it: an expensive parse then runs once per row even
+    when later steps both filter on it and project it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_kind(records: DataFrame) -> DataFrame:
     """Add the ``kind`` column (upsert, delete, invalid), parsing on all cores."""
-    return spread(records).withColumn("kind", kind("value"))
+    return evaluated_once(spread(records), "kind", kind("value"))
 
 
 def keyed(records: DataFrame) -> DataFrame:
