@@ -21,7 +21,7 @@ def current_by_key(records: DataFrame, group=("topic", "key")) -> DataFrame:
     Invalid records replace nothing; NULL keys are skipped.  Groups whose
     records are all invalid get a NULL ``cur``.
     """
-    r = with_spans(with_kind(keyed(records)))
+    r = with_kind(with_spans(keyed(records)))
     agg = r.groupBy(*group).agg(*current_record_aggs("cur", payload(), F.col("kind") != INVALID,
                                                      spans=F.col("spans")))
     return pick_current(agg, "cur")

@@ -47,9 +47,8 @@ def fold_sides(routed: DataFrame, group: tuple[str, ...]) -> DataFrame:
 def route_pair(records: DataFrame, main_topic: str, ext_topic: str, spans: bool = True) -> DataFrame:
     """Keyed records of the two topics of a pair, tagged with their side
     (and, for batch folds, their topic-key span flag)."""
-    r = with_kind(keyed(records.filter(F.col("topic").isin(main_topic, ext_topic))))
-    if spans:
-        r = with_spans(r)
+    r = keyed(records.filter(F.col("topic").isin(main_topic, ext_topic)))
+    r = with_kind(with_spans(r) if spans else r)
     return r.withColumn("side", F.when(F.col("topic") == main_topic, F.lit("main")).otherwise(F.lit("ext")))
 
 
@@ -80,7 +79,7 @@ def merge_documents(records: DataFrame, main_table: str = "plm.part", ext_table:
 
 def route_by_specs(records: DataFrame, routes: DataFrame, topics: list[str]) -> DataFrame:
     """Keyed records joined to every output their topic feeds (``routes`` is tiny)."""
-    r = with_spans(with_kind(keyed(records.filter(F.col("topic").isin(topics)))))
+    r = with_kind(with_spans(keyed(records.filter(F.col("topic").isin(topics)))))
     return r.join(F.broadcast(routes), "topic")
 
 

@@ -93,7 +93,7 @@ def bootstrap_and_follow(records: DataFrame, snapshot: DataFrame, key_col: str =
     (validly) keep their snapshot row.
     """
     snap = publish_table(snapshot, topic, key_col).select("key", F.col("value").alias("snap"))
-    log = with_spans(with_kind(keyed(records.filter(F.col("topic") == topic))))
+    log = with_kind(with_spans(keyed(records.filter(F.col("topic") == topic))))
     cur = pick_current(log.groupBy("key").agg(
         *current_record_aggs("cur", payload(), F.col("kind") != INVALID, spans=F.col("spans"))), "cur")
     j = snap.join(cur, "key", "full")
