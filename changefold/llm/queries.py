@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changefold.llm.backoff_model import score_texts
 from changefold.llm.benchmark_leaks import find_leaks
 from changefold.llm.byte_pairs import decode_ids, encode_texts
+from changefold.llm.leaked_secrets import BASE_KINDS, find_secrets
 from changefold.llm.near_copies import near_copies
+from changefold.llm.order_minhash import fingerprints, likeness, with_next
 from changefold.llm.repeats import remove_repeats
 from changefold.llm.surrogates import replace_entities
 from changefold.llm.tables import fold
@@ -75,3 +79,39 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where."""
+    found = find_secrets(read(spark, tables_dir, "documents"))
+    number = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda secrets: F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = F.filter("secrets", lambda x: x["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *map(number, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+                        F.size(F.filter("secrets", lambda x: x["live"])).cast("long").alias("n_live"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four folds in five."""
+    scored = score_texts(read(spark, tables_dir, "documents"), fold() != 1)
+    return scored.withColumn("held_out", fold() == 1)
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, of its edited text, whose second half comes from the next document,
+    and how alike they are."""
+    rows = with_next(read(spark, tables_dir, "documents"))
+    size = F.char_length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.withColumn("edited", F.when(~F.col("guest"), edited))
+    both = rows.select("bucket", "seat", F.inline(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
+    prints = fingerprints(both.filter("text is not null"), ["bucket", "seat", "is_edited"])
+    of = lambda is_edited, name: F.first(F.when(F.col("is_edited") == is_edited, F.col("fingerprint")), ignorenulls=True).alias(name)
+    prints = prints.groupBy("bucket", "seat").agg(of(False, "own"), of(True, "changed"))
+    prints = prints.withColumn("following", F.lead("own").over(Window.partitionBy("bucket").orderBy("seat")))
+    facts = rows.filter(~F.col("guest")).select("bucket", "seat", "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    text: Callable[[str], Column] = lambda name: F.array_join(F.transform(name, lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    return facts.join(prints, ["bucket", "seat"]).select(
+        "doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("changed").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
