@@ -102,7 +102,8 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     marks, before = None, None
     for length in doubling_lengths(size):
         source = with_row_id(docs) if marks is None else texts.join(marks, "row_id")
-        found = source.drop("doc_id").mapInArrow(_emit(size, length, before), "hash long, row_id long, position int")
+        # With all columns in every step, the texts are dealt out only once.
+        found = source.mapInArrow(_emit(size, length, before), "hash long, row_id long, position int")
         repeated = found.groupBy("hash").count().filter("count > 1").select("hash")
         marks = found.join(repeated, "hash", "left_semi").groupBy("row_id").agg(F.collect_set("position").alias("marks"))
         if length < size:
