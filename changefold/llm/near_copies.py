@@ -4,9 +4,9 @@ A sketch has 256 buckets. Each keeps the least shingle hash that fell into it as
 zeros and ten mantissa bits, two bytes in all. Eight buckets make a band; texts that share a band and
 whose sketches agree well enough, corrected for chance collisions, are compared in full.
 
-Texts with equal sets count as one from the start. The rest is linked in two steps, so that large
-groups don't need all their pairs: first every text with its closest partner, then all likely pairs
-that still lie in different components.
+Texts with equal sets count as one from the start. Large groups don't need all their pairs: a few times,
+every text is compared with its closest partner in another component; then all likely pairs that still
+lie in different components are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3
 #: Sketch estimates this many standard deviations below the threshold are still confirmed in full.
 SLACK = 4.0
+#: How often texts look for their closest partner before all remaining pairs are compared.
+CLOSEST_ROUNDS = 3
 #: Texts of one band compared in one piece; larger bands are compared piece by piece.
 PIECE = 1000
 
@@ -130,8 +132,9 @@ def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]],
                     fits = (np.minimum(size, size[i]) * 100 >= np.maximum(size, size[i]) * percent) & (node != node[i])
                     if crossing:
                         fits &= piece != piece[i]
+                    fits &= part != part[i]
                     if not closest:
-                        fits &= (part != part[i]) & (node > node[i])
+                        fits &= node > node[i]
                     others = np.flatnonzero(fits)
                     if not len(others):
                         continue
@@ -148,7 +151,7 @@ def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
-def _likely_pairs(nodes: DataFrame, percent: int, parts: DataFrame | None) -> DataFrame:
+def _likely_pairs(nodes: DataFrame, percent: int, parts: DataFrame | None, closest: bool) -> DataFrame:
     keys = nodes.select("node", "sketch").mapInArrow(_band_keys, "key long, node long")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     if parts is None:
@@ -164,8 +167,8 @@ def _likely_pairs(nodes: DataFrame, percent: int, parts: DataFrame | None) -> Da
               .select((F.col("low") < F.col("high")).alias("crossing"), "members"))
     if parts is not None:
         groups = groups.filter(F.array_min("members.component") < F.array_max("members.component"))
-    pairs = groups.mapInArrow(_pairs(percent, parts is None), "a long, b long, likeness double")
-    if parts is None:
+    pairs = groups.mapInArrow(_pairs(percent, closest), "a long, b long, likeness double")
+    if closest:
         pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -188,13 +191,16 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFra
         _sketch(shingle), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_id long, n_shingles long, set_id long, sketch binary"), "sketches")
     full = sketches.filter("n_shingles > 0")
     nodes = stored(full.groupBy("set_id", "n_shingles").agg(F.min("row_id").alias("node"), F.first("sketch").alias("sketch")), "sketches")
-    closest = stored(_likely_pairs(nodes, percent, None), "pairs")
+    closest = stored(_likely_pairs(nodes, percent, None, closest=True), "pairs")
     involved = closest.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
     texts = with_row_id(docs).select("row_id", "text").join(involved, "row_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>"), "sets")
     links = stored(_confirmed(closest, sets, percent), "links")
-    more = _confirmed(_likely_pairs(nodes, percent, components(links)), sets, percent)
-    parts = components(links.unionByName(more))
+    parts = components(links)
+    for turn in range(1, CLOSEST_ROUNDS + 1):
+        more = _confirmed(_likely_pairs(nodes, percent, parts, closest=turn < CLOSEST_ROUNDS), sets, percent)
+        links = stored(links.unionByName(more), "links")
+        parts = components(links)
     classes = (nodes.join(parts, "node", "left").select("set_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     component = F.coalesce("component_id", "row_id")
     return (sketches.join(classes, ["set_id", "n_shingles"], "left")
