@@ -139,7 +139,10 @@ def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]],
                     if not len(others):
                         continue
                     found, used = similarity(sketches[i], sketches[others])
-                    likely = found >= goal - SLACK * np.sqrt(goal * (1 - goal) / used)
+                    # The buckets used are a sample, without repetition, of both texts' shingles.
+                    union = (size[i] + size[others]) / (1 + goal)
+                    left_out = np.maximum(union - used, 1) / np.maximum(union - 1, 1)
+                    likely = found >= goal - SLACK * np.sqrt(goal * (1 - goal) / used * left_out)
                     others, found = others[likely], found[likely]
                     if closest and len(others):
                         best = found.argmax()
