@@ -7,6 +7,7 @@ between them. Pieces are told apart by hash; a worker remembers the ids of those
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ class KnownPieces:
         found = self.learn(pieces)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
         at = np.searchsorted(self.keys, keys)
         self.keys, self.begins, self.sizes = (np.insert(x, at, y) for x, y in ((self.keys, keys), (self.begins, begins), (self.sizes, sizes)))
 
