@@ -56,7 +56,7 @@ def _zone_literal(zone: str) -> str:
 
 def _epoch_parts(v: str, zone: str) -> tuple[str, str]:
     z = _zone_literal(zone)
-    ms = f"variant_get({v}, '$', 'bigint')"
+    ms = f"try_variant_get({v}, '$', 'bigint')"
     local = (f"convert_timezone('UTC', '{z}', "
              f"timestampadd(MILLISECOND, {ms}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))")
     return ms, local

@@ -102,12 +102,10 @@ def spanning_keys(records: DataFrame, group: tuple[str, ...] = ("topic", "key"))
 def with_spans(records: DataFrame, group: tuple[str, ...] = ("topic", "key")) -> DataFrame:
     """Add ``spans``: whether the row's group lies in several partitions.
 
-    The spanning groups are counted and broadcast when few, else shuffle-joined;
-    they are cached so the plan that joins them does not recompute them.
+    The spanning groups are found within the same plan, so that they always
+    belong to the rows at hand; Spark broadcasts them when they turn out small.
     """
-    from changefold.functions.sizing import sized_broadcast
-    spans = spanning_keys(records, group).cache()
-    r = records.join(sized_broadcast(spans, spans.count()), list(group), "left")
+    r = records.join(spanning_keys(records, group), list(group), "left")
     return r.withColumn("spans", F.coalesce(F.col("spans"), F.lit(False)))
 
 

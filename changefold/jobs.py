@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.operators import audit, compaction, history, joins
 from changefold.plans import specs as S
 from changefold.plans import sync
-from changefold.records import read_records, read_table, table_path
+from changefold.records import read_records, read_table, spread_scan, table_path
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def approx_hot_keys(spark, tables_dir, s: float = 0.01):
 # ---- connector envelopes ----------------------------------------------------
 
 def _envelopes(spark, tables_dir):
-    return read_table(spark, tables_dir, "cdc_envelopes")
+    return spread_scan(read_table(spark, tables_dir, "cdc_envelopes"))
 
 
 def cdc_unwrap(spark, tables_dir):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.functions.order import current_record_aggs, pick_current, with_spans
-from changefold.records import evaluated_once, is_object, spread
+from changefold.records import evaluated_once, is_object
 
 POSITION = ["topic", "partition", "offset"]
 OLD_KEY_HEADER = "__connector.oldkey"
@@ -39,7 +39,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     struct lookups.
     Tombstones (NULL values) and heartbeat topics are never valid.
     """
-    e = evaluated_once(spread(envelopes), "__e", F.when(is_object("value"), F.from_json("value", ENVELOPE_SCHEMA)))
+    e = evaluated_once(envelopes, "__e", F.when(is_object("value"), F.from_json("value", ENVELOPE_SCHEMA)))
     wrapped = F.col("__e.payload.op").isNotNull()
 
     def pick(field: str) -> Column:
@@ -62,22 +62,32 @@ def valid_envelopes(envelopes: DataFrame) -> DataFrame:
     return parse_envelopes(envelopes).filter("valid")
 
 
+def _usable() -> Column:
+    """A valid envelope from which a change record can be made: it names a row and its table, and it is
+    a delete or has the new row image."""
+    image = (F.col("op") == "d") | F.col("op").isin("c", "u", "r") & _is_obj(F.col("after"))
+    named = F.col("id").isNotNull() & F.col("src_schema").isNotNull() & F.col("source_table").isNotNull()
+    return F.coalesce(F.col("valid") & named & image, F.lit(False))
+
+
 def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes that are neither tombstones, heartbeats nor valid, with a reason."""
+    """Values that give no change record, other than tombstones and heartbeats, with a reason."""
     e = parse_envelopes(envelopes)
-    bad = F.col("value").isNotNull() & ~F.col("topic").startswith("__heartbeat") & ~F.col("valid")
-    reason = F.when(~is_object("value"), F.lit("malformed")).otherwise(F.lit("not_envelope"))
+    bad = F.col("value").isNotNull() & ~F.col("topic").startswith("__heartbeat") & ~_usable()
+    reason = (F.when(F.col("valid"), F.lit("incomplete")).when(~is_object("value"), F.lit("malformed"))
+              .otherwise(F.lit("not_envelope")))
     return e.filter(bad).select(*POSITION, "timestamp", "key", "value", reason.alias("reason"))
 
 
 def cdc_unwrap(envelopes: DataFrame, raw_prefix: str = "raw.") -> DataFrame:
-    """Valid envelopes as keyed change records of ``raw.<schema>.<table>``.
+    """Usable envelopes as keyed change records of ``raw.<schema>.<table>``.
 
     Inserts, updates and snapshot reads give the after image; deletes give a
-    NULL value.  Positions and timestamps are kept.
+    NULL value.  Positions and timestamps are kept.  An envelope without the
+    image that its operation needs gives no record, so it never reads as a delete.
     """
-    e = valid_envelopes(envelopes)
-    value = F.when(F.col("op").isin("c", "u", "r") & _is_obj(F.col("after")), F.to_json(F.col("after")))
+    e = parse_envelopes(envelopes).filter(_usable())
+    value = F.when(F.col("op") != "d", F.to_json(F.col("after")))
     return e.select(F.concat(F.lit(raw_prefix), F.col("src_schema"), F.lit("."), F.col("source_table")).alias("topic"),
                     "partition", "offset", "timestamp", F.col("id").cast("string").alias("key"),
                     value.alias("value"))
@@ -119,25 +129,23 @@ def rename_links(envelopes: DataFrame) -> DataFrame:
             .filter(F.col("dst").isNotNull()))
 
 
-def key_rename_chains(envelopes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def key_rename_chains(envelopes: DataFrame) -> DataFrame:
     """Each rename chain's first and final id, by pointer jumping.
 
-    Every round joins the link table with itself, doubling the distance each
-    pointer covers, so a chain of length L needs about log2(L) rounds; the
-    loop on the driver only counts the pointers that still move.
+    Every round doubles the distance that each pointer covers.  A chain is never
+    longer than the number of links, so a pointer that still moves beyond that
+    distance runs in a circle: it has no final id, and its chain gives no row.
     """
-    links = rename_links(envelopes).cache()
+    links = rename_links(envelopes).checkpoint()
+    n_links, reach = links.count(), 1
     starts = links.join(links.select("topic", F.col("dst").alias("src")), ["topic", "src"], "left_anti")
-    ptr = links.select("topic", "src", "dst", F.lit(1).alias("n"))
-    for _ in range(max_rounds):
-        step = ptr.alias("a").join(ptr.alias("b"), (F.col("a.topic") == F.col("b.topic")) &
-                                   (F.col("a.dst") == F.col("b.src")), "left")
-        moved = step.filter(F.col("b.dst").isNotNull()).count()
-        ptr = step.select(F.col("a.topic").alias("topic"), F.col("a.src").alias("src"),
-                          F.coalesce(F.col("b.dst"), F.col("a.dst")).alias("dst"),
-                          (F.col("a.n") + F.coalesce(F.col("b.n"), F.lit(0))).alias("n")).checkpoint()
-        if moved == 0:
-            break
-    return (starts.select("topic", "src").join(ptr, ["topic", "src"])
-            .select("topic", F.col("src").alias("first_id"), F.col("dst").alias("final_id"),
-                    F.col("n").cast("int").alias("n_renames")))
+    ptr = links.select("topic", "src", "dst", F.lit(1).cast("long").alias("n"))
+    while reach <= n_links:
+        onward = ptr.select("topic", F.col("src").alias("dst"), F.col("dst").alias("onward"), F.col("n").alias("more"))
+        ptr = (ptr.join(onward, ["topic", "dst"], "left")
+               .select("topic", "src", F.coalesce("onward", "dst").alias("dst"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"))
+               .checkpoint())
+        reach *= 2
+    ended = ptr.join(links.select("topic", F.col("src").alias("dst")), ["topic", "dst"], "left_anti")
+    return (starts.select("topic", "src").join(ended, ["topic", "src"])
+            .select("topic", F.col("src").alias("first_id"), F.col("dst").alias("final_id"), F.col("n").cast("int").alias("n_renames")))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.functions.order import spanning_keys
-from changefold.functions.sizing import sized_broadcast
 
 # Records per offset bucket of one key, and micros per time bucket.
 OFFSET_BUCKET = 1 << 16
@@ -31,12 +30,10 @@ def with_log_order(records: DataFrame, offset_bucket: int = OFFSET_BUCKET,
 
     Keys inside one partition are ordered by offset and bucketed by offset
     range; keys spanning partitions are ordered by (timestamp, partition,
-    offset) and bucketed by time.  The spanning keys are few; their count is
-    checked before they are broadcast, otherwise they are shuffle-joined.
+    offset) and bucketed by time.  The spanning keys are found within the same
+    plan; Spark broadcasts them when they turn out small.
     """
-    spans = spanning_keys(records).cache()
-    n = spans.count()
-    r = records.join(sized_broadcast(spans, n), ["topic", "key"], "left")
+    r = records.join(spanning_keys(records), ["topic", "key"], "left")
     s = F.coalesce(F.col("spans"), F.lit(False))
     t = F.unix_micros(F.col("timestamp"))
     ord_ = F.struct(F.when(s, t).otherwise(F.lit(0)).alias("t"), F.col("partition").alias("p"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -22,38 +24,39 @@ class StoredIndex:
 
     The state holds, per (index, key), the mergeable buffers of the current
     main and extension record, so new records can be folded in without
-    re-reading the log.  Every update writes a new version (copy on write) and
-    the group's read positions with it; nothing is deleted, and readers take
-    the highest complete version.
+    re-reading the log.  Every update writes a new version (copy on write) to a
+    folder of its own, then the group's read positions, which name that folder.
+    Nothing is deleted; what an interrupted update left behind is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str, specs: list[SyncSpec], rules: DataFrame,
                  zone: str = "UTC"):
         self.spark, self.root, self.specs, self.rules, self.zone = spark, root.rstrip("/"), specs, rules, zone
 
-    def _version(self) -> int | None:
+    def _latest(self) -> tuple[int, str]:
+        """The highest version whose marks are stored, and its folder."""
         try:
-            v = self.spark.read.parquet(self.root + "/marks").agg(F.max("version")).first()[0]
-        except AnalysisException:
-            return None
-        return None if v is None else int(v)
+            last = self.spark.read.parquet(self.root + "/marks").agg(F.max(F.struct("version", "folder"))).first()[0]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        if last is None:
+            raise RuntimeError(f"no index stored under {self.root}")
+        return int(last.version), last.folder
 
     def state(self) -> DataFrame:
-        v = self._version()
-        if v is None:
-            raise RuntimeError(f"no index stored under {self.root}")
-        return self.spark.read.parquet(self.root + "/state").filter(F.col("version") == v).drop("version")
+        return self.spark.read.parquet(f"{self.root}/state/{self._latest()[1]}")
 
     def marks(self) -> DataFrame:
-        v = self._version()
-        return self.spark.read.parquet(self.root + "/marks").filter(F.col("version") == v).drop("version")
+        return self.spark.read.parquet(self.root + "/marks").filter(F.col("folder") == self._latest()[1]).select(*MARK_COLUMNS)
 
     def _write(self, state: DataFrame, marks: DataFrame, version: int) -> None:
-        state.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version") \
-            .parquet(self.root + "/state")
-        # The marks are written last: a version without marks is incomplete and never read.
-        marks.select(*MARK_COLUMNS).withColumn("version", F.lit(version)).write.mode("append") \
-            .partitionBy("version").parquet(self.root + "/marks")
+        folder = f"{version}-{uuid.uuid4().hex}"
+        state.write.parquet(f"{self.root}/state/{folder}")
+        # One file, written last: a version has all its marks or none.
+        marks.select(*MARK_COLUMNS, F.lit(version).alias("version"), F.lit(folder).alias("folder")).coalesce(1) \
+            .write.mode("append").parquet(self.root + "/marks")
 
     def bootstrap(self, records: DataFrame, marks: DataFrame) -> None:
         """Store the index state of ``records`` (already read up to ``marks``)."""
@@ -66,7 +69,7 @@ class StoredIndex:
         an unmarked partition).  The new marks are one past the last offset
         read, per partition.
         """
-        v = self._version()
+        v, _ = self._latest()
         old_marks = self.marks()
         new = after_marks(records, old_marks, group_id, "earliest").cache()
         delta = index_state(self.spark, new, self.specs)

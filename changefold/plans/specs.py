@@ -140,14 +140,5 @@ def conversion_rules(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame
 
 
 def rules_for_join(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Conversion rules, built once and broadcast when they hold few enough entries.
-
-    The rules are persisted, so the plans that use them read one small table
-    instead of re-running its aggregations; their entry count (date fields plus
-    code labels) is measured in the same pass and decides the broadcast.
-    """
-    rules = conversion_rules(date_fields, code_lists).persist()
-    entries = F.coalesce(F.size("dates"), F.lit(0)) + F.coalesce(
-        F.aggregate(F.map_values("codes"), F.lit(0), lambda acc, m: acc + F.size(m)), F.lit(0))
-    n = rules.agg(F.sum(entries)).first()[0] or 0
-    return sized_broadcast(rules, int(n))
+    """Conversion rules, broadcast when their tables hold few enough rows."""
+    return sized_broadcast(conversion_rules(date_fields, code_lists), date_fields.count() + code_lists.count())

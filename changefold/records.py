@@ -31,26 +31,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer splits than cores.
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a table just read over all cores when it has fewer files than cores.
 
     Per-record JSON parsing is the CPU-heavy part of most jobs; a log stored in
-    few large row groups would otherwise parse on a handful of tasks.  On a
-    cluster reading many files this is a no-op.  Filters and column pruning
-    still reach the scan through the repartition.
+    few large row groups would otherwise parse on a handful of tasks.  Only the
+    list of files is looked at, and a log of many files stays as it is.  Filters
+    and column pruning still reach the scan.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < target else df
+    target = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(target) if len(scan.inputFiles()) < target else scan
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet change log, enforcing the record schema on read."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    return spread_scan(spark.read.schema(RECORDS_SCHEMA).parquet(path))
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:
@@ -141,8 +136,8 @@ def evaluated_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def with_kind(records: DataFrame) -> DataFrame:
-    """Add the ``kind`` column (upsert, delete, invalid), parsing on all cores."""
-    return evaluated_once(spread(records), "kind", kind("value"))
+    """Add the ``kind`` column (upsert, delete, invalid)."""
+    return evaluated_once(records, "kind", kind("value"))
 
 
 def keyed(records: DataFrame) -> DataFrame:

@@ -20,12 +20,23 @@ SINK_SCHEMA = "topic string, partition int, offset bigint, key string, value str
 
 
 def _read_or_none(reader, path: str):
+    """What a sink holds so far, or None before its first write; any other fault is an error."""
     try:
         return reader(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def gathered(df: DataFrame, *folders: str) -> DataFrame:
+    """Bring the rows of each output folder together before a partitioned write.
+
+    Spark then writes few files a folder, and splits folders that are too large for one task.
+    """
+    return df.hint("rebalance", *folders)
+
+
 # ---- change-log sink --------------------------------------------------------
 
 def sink_partition(n: int):
@@ -72,7 +83,7 @@ def write_changelog(spark: SparkSession, records: DataFrame, path: str, partitio
         prev = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
     r = records.select("topic", "key", "value").withColumn("partition", sink_partition(partitions))
     out = assign_offsets(r, prev)
-    out.write.mode("append").partitionBy("topic").parquet(path)
+    gathered(out, "topic").write.mode("append").partitionBy("topic").parquet(path)
     return spark.read.schema(SINK_SCHEMA).parquet(path)
 
 
@@ -98,7 +109,7 @@ def archive_topics(spark: SparkSession, records: DataFrame, path: str, fmt: str
     existing = _read_or_none(read, path)
     if existing is not None:
         new = new.join(existing.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    writer = new.write.mode("append").partitionBy("topic", "partition")
+    writer = gathered(new, "topic", "partition").write.mode("append").partitionBy("topic", "partition")
     if fmt == "json":
         writer.option("timestampFormat", TS_FORMAT).option("ignoreNullFields", "false").json(path)
     else:
@@ -111,7 +122,7 @@ def archive_topics(spark: SparkSession, records: DataFrame, path: str, fmt: str
 def write_compacted(spark: SparkSession, compacted: DataFrame, path: str | None = None) -> DataFrame:
     """Write a compacted log partitioned by topic; returns it read back."""
     path = path or scratch_dir(spark, "compacted")
-    compacted.write.mode("errorifexists").partitionBy("topic").parquet(path)
+    gathered(compacted, "topic").write.mode("errorifexists").partitionBy("topic").parquet(path)
     return spark.read.schema(RECORDS_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
@@ -125,7 +136,7 @@ def write_quarantine(spark: SparkSession, bad: DataFrame, path: str | None = Non
 def write_index_actions(spark: SparkSession, actions: DataFrame, path: str | None = None) -> DataFrame:
     """Newline-delimited bulk action files, one folder per index; returns them read back."""
     path = path or scratch_dir(spark, "search-export")
-    actions.write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy("index").json(path)
+    gathered(actions, "index").write.mode("errorifexists").option("ignoreNullFields", "false").partitionBy("index").json(path)
     return spark.read.schema("key string, action string, doc string, index string").json(path) \
         .select("index", "key", "action", "doc")
 
@@ -133,5 +144,5 @@ def write_index_actions(spark: SparkSession, actions: DataFrame, path: str | Non
 def write_index_topics(spark: SparkSession, synced: DataFrame, path: str | None = None) -> DataFrame:
     """One output folder per index (``index=merged.<table>``), tombstones as NULL docs."""
     path = path or scratch_dir(spark, "index-topics")
-    synced.write.mode("errorifexists").partitionBy("index").parquet(path)
+    gathered(synced, "index").write.mode("errorifexists").partitionBy("index").parquet(path)
     return spark.read.parquet(path).select("index", "key", "doc")

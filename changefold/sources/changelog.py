@@ -21,7 +21,7 @@ def read_changelog(spark: SparkSession, path: str, topics: list[str], streaming:
     """
     reader = spark.readStream if streaming else spark.read
     df = reader.schema(RECORDS_SCHEMA).parquet(path).filter(F.col("topic").isin(list(topics)))
-    return df.select(*RECORD_COLUMNS) if streaming else distinct_positions(df).select(*RECORD_COLUMNS)
+    return distinct_positions(df).select(*RECORD_COLUMNS)
 
 
 def select_topics(records: DataFrame, pattern: str) -> DataFrame:

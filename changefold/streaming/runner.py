@@ -3,14 +3,16 @@
 Every job keeps its progress and state in a checkpoint folder, so it can be
 stopped and restarted without loss or duplicates.  Aggregating jobs write
 each micro-batch's updated rows to ``<out>/batch_id=<n>`` through
-``foreachBatch``; a batch whose folder is already committed (``_SUCCESS``) is
-skipped on replay, so the write is idempotent.  Readers take, per key, the
+``foreachBatch``.  Each attempt has a folder of its own below that; a batch with
+a committed attempt (``_SUCCESS``) is skipped on replay, and readers take
+committed attempts only, so the write is idempotent.  Readers take, per key, the
 row of the highest batch.  Stopping a query leaves its checkpoint in place.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,10 +43,11 @@ def read_record_stream(spark: SparkSession, path: str, max_files: int | None = N
     return r.parquet(stream_path(path))
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and whose write was completed."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern + "/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [str(x.getPath().getParent().toString()) for x in found or []]
 
 
 class BatchTable:
@@ -55,14 +58,15 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch_id={batch_id}"
-        if _fs_exists(df.sparkSession, target + "/_SUCCESS"):
-            return
-        df.write.mode("append").parquet(target)
+        if not _committed(df.sparkSession, target + "/attempt=*"):
+            df.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
-        if not _fs_exists(spark, self.path):
+        done = _committed(spark, self.path + "/batch_id=*/attempt=*")
+        if not done:
             return spark.createDataFrame([], schema + ", batch_id long")
-        return spark.read.schema(schema + ", batch_id long").parquet(self.path)
+        rows = spark.read.schema(schema + ", batch_id long, attempt string").option("basePath", self.path)
+        return rows.parquet(*done).drop("attempt")
 
     def latest(self, spark: SparkSession, schema: str, keys: list[str]) -> DataFrame:
         """Per key, the row of the highest batch that emitted it."""

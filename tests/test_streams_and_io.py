@@ -197,7 +197,16 @@ def test_cdc_against_model(spark, data_root):
     got = {(r.source_table, r.id): json.loads(r.row) for r in jobs.cdc_latest_rows(spark, tables).collect()}
     assert got == want
     unwrapped = jobs.cdc_unwrap(spark, tables).collect()
-    assert len(unwrapped) == len(env)
+    images = {(e["topic"], e["partition"], e["offset"]): e for e in env}
+
+    def usable(e):
+        source = e["p"]["source"]
+        named = e["id"] is not None and source.get("schema") and source.get("table")
+        return bool(named) and (e["p"]["op"] == "d" or isinstance(e["p"].get("after"), dict))
+
+    want = {(f"raw.{e['p']['source']['schema']}.{e['p']['source']['table']}", e["partition"], e["offset"]):
+            (str(e["id"]), None if e["p"]["op"] == "d" else e["p"]["after"]) for e in images.values() if usable(e)}
+    assert {(r.topic, r.partition, r.offset): (r.key, r.value and json.loads(r.value)) for r in unwrapped} == want
 
 
 def test_rename_chains_against_model(spark, data_root):
