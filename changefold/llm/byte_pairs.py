@@ -27,7 +27,7 @@ from changefold.llm.text import _SPACE, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text whose new pieces are replayed together.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 _NONE = np.iinfo(np.int32).max
 

@@ -111,7 +111,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(k, PIECE) for b in batches for k in range(0, b.num_rows, PIECE)):
         keys = bands(_matrix(batch.column("sketch")))
         node = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer single text is still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE_VALUES = np.random.default_rng(20260101).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -67,8 +67,7 @@ def _powers(n: int, base: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     """base**0 .. base**(n-1), kept for the next call."""
     found = known.get(base)
     if found is None or len(found) < n:
-        size = 1 << max(n, 1024).bit_length()
-        found = np.full(size, base, np.uint64)
+        found = np.full((n // 2**18 + 1) * 2**18, base, np.uint64)
         found[0] = 1
         known[base] = found = np.multiply.accumulate(found)
     return found[:n]
