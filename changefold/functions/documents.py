@@ -5,6 +5,11 @@ Documents have no declared schema, so they are handled as
 that keeps its JSON type (an explicit JSON null is a variant null, distinct
 from an absent field).  All of this runs inside the JVM; the lambdas of
 ``transform_values`` and ``map_zip_with`` are Spark expressions, not Python.
+
+A VARIANT rewrites some numbers: ``1.0`` becomes ``1``, ``1e2`` becomes
+``100.0`` and very long integers are rounded.  :func:`as_map` therefore keeps
+every number that is not a plain integer as marked text, and :func:`to_text`
+writes it back as it was.
 """
 
 from __future__ import annotations
@@ -22,14 +27,33 @@ _MIN_MS = -12212553600000 - 2 * 86400000
 _MAX_MS = 253402300800000 + 2 * 86400000
 
 
+# Starts a string that stands for a number; Unicode reserves this code point for use inside programs.
+NUMBER_MARK = "\ufdd0"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# From the end of the last match: what needs no mark, then one number that does.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})'
+
+
+def mark_numbers(text: Column) -> Column:
+    """Valid JSON text with every number but plain integers of up to 18 digits as a marked string."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
 def as_map(text: Column) -> Column:
-    """JSON object text -> map<string, variant> (NULL for anything else)."""
+    """Valid JSON object text -> map<string, variant>, numbers kept as written (NULL for other JSON)."""
+    return parsed_map(mark_numbers(text))
+
+
+def parsed_map(text: Column) -> Column:
+    """JSON object text -> map<string, variant> of parsed values, in which 1 and 1.0 are equal."""
     return F.try_parse_json(text).try_cast(DOC_MAP)
 
 
 def to_text(doc: Column) -> Column:
-    """map<string, variant> -> JSON object text."""
-    return F.to_json(doc)
+    """map<string, variant> or variant -> JSON text, marked numbers as they were written."""
+    return F.regexp_replace(F.to_json(doc), f'"{NUMBER_MARK}([^"]*)"', "$1")
 
 
 def merge(left: Column, right: Column) -> Column:
@@ -57,8 +81,9 @@ def _zone_literal(zone: str) -> str:
 def _epoch_parts(v: str, zone: str) -> tuple[str, str]:
     z = _zone_literal(zone)
     ms = f"try_variant_get({v}, '$', 'bigint')"
+    in_range = f"CASE WHEN {ms} BETWEEN {_MIN_MS} AND {_MAX_MS} THEN {ms} END"
     local = (f"convert_timezone('UTC', '{z}', "
-             f"timestampadd(MILLISECOND, {ms}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))")
+             f"timestampadd(MILLISECOND, {in_range}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))")
     return ms, local
 
 
@@ -66,14 +91,13 @@ def epoch_date_converts_sql(v: str, zone: str) -> str:
     """SQL condition: the variant ``v`` is an epoch-ms date the rule converts.
 
     Only JSON integers outside the 32-bit range convert, and only when the
-    resulting year lies in 1583..9999.  Conditions short-circuit, so the
-    date arithmetic never sees an out-of-range value.
+    resulting year lies in 1583..9999.  The date arithmetic sees NULL in place
+    of an out-of-range value, in whatever order Spark evaluates the conditions.
     """
     ms, local = _epoch_parts(v, zone)
     return (f"(schema_of_variant({v}) = 'BIGINT' "
             f"AND ({ms} < -2147483648 OR {ms} > 2147483647) "
-            f"AND {ms} BETWEEN {_MIN_MS} AND {_MAX_MS} "
-            f"AND year({local}) BETWEEN 1583 AND 9999)")
+            f"AND coalesce(year({local}) BETWEEN 1583 AND 9999, false))")
 
 
 def epoch_date_sql(v: str, zone: str) -> str:
@@ -85,9 +109,9 @@ def epoch_date_sql(v: str, zone: str) -> str:
 
 def code_text_sql(v: str) -> str:
     """SQL for the lookup text of a coded value: strings as they are, numbers
-    and booleans as JSON text, objects and arrays as the empty string."""
+    and booleans as written, objects and arrays as the empty string."""
     t = f"schema_of_variant({v})"
-    return (f"CASE WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string') "
+    return (f"CASE WHEN {t} = 'STRING' THEN replace(try_variant_get({v}, '$', 'string'), '{NUMBER_MARK}', '') "
             f"WHEN {t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%' THEN '' "
             f"ELSE to_json({v}) END")
 

@@ -31,15 +31,17 @@ _IMAGE = "op: string, before: variant, after: variant, source: struct<schema: st
 ENVELOPE_SCHEMA = f"struct<payload: struct<{_IMAGE}>, {_IMAGE}>"
 
 
-def parse_envelopes(envelopes: DataFrame) -> DataFrame:
+def parse_envelopes(envelopes: DataFrame, as_written: bool = False) -> DataFrame:
     """Add ``valid``, ``id``, ``op``, ``before``, ``after`` (variants), ``src_schema`` and ``source_table``.
 
     Each value is parsed once into a typed struct (``from_json``, after the
     strict single-object check), evaluated once per row; the fields are plain
-    struct lookups.
+    struct lookups.  With ``as_written`` the row images keep their numbers as
+    written, for :func:`changefold.functions.documents.to_text`.
     Tombstones (NULL values) and heartbeat topics are never valid.
     """
-    e = evaluated_once(envelopes, "__e", F.when(is_object("value"), F.from_json("value", ENVELOPE_SCHEMA)))
+    text = D.mark_numbers(F.col("value")) if as_written else F.col("value")
+    e = evaluated_once(envelopes, "__e", F.when(is_object("value"), F.from_json(text, ENVELOPE_SCHEMA)))
     wrapped = F.col("__e.payload.op").isNotNull()
 
     def pick(field: str) -> Column:
@@ -86,8 +88,8 @@ def cdc_unwrap(envelopes: DataFrame, raw_prefix: str = "raw.") -> DataFrame:
     NULL value.  Positions and timestamps are kept.  An envelope without the
     image that its operation needs gives no record, so it never reads as a delete.
     """
-    e = parse_envelopes(envelopes).filter(_usable())
-    value = F.when(F.col("op") != "d", F.to_json(F.col("after")))
+    e = parse_envelopes(envelopes, as_written=True).filter(_usable())
+    value = F.when(F.col("op") != "d", D.to_text(F.col("after")))
     return e.select(F.concat(F.lit(raw_prefix), F.col("src_schema"), F.lit("."), F.col("source_table")).alias("topic"),
                     "partition", "offset", "timestamp", F.col("id").cast("string").alias("key"),
                     value.alias("value"))

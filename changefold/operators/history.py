@@ -73,9 +73,9 @@ def field_change_audit(records: DataFrame) -> DataFrame:
     """
     s = ordered_scan(_changes(records), KEY, Scan(prev={"prev_kind": F.col("kind"), "prev_value": F.col("value")}))
     s = s.filter(F.col("kind") == UPSERT)
-    old = F.when(F.col("prev_kind") == UPSERT, D.as_map(F.col("prev_value"))) \
+    old = F.when(F.col("prev_kind") == UPSERT, D.parsed_map(F.col("prev_value"))) \
         .otherwise(F.create_map().cast(D.DOC_MAP))
-    s = s.select("topic", "key", "partition", "offset", old.alias("old"), D.as_map(F.col("value")).alias("new"))
+    s = s.select("topic", "key", "partition", "offset", old.alias("old"), D.parsed_map(F.col("value")).alias("new"))
     s = s.withColumn("field", F.explode(F.array_distinct(F.concat(F.map_keys("old"), F.map_keys("new")))))
     ov = F.to_json(F.try_element_at("old", F.col("field")))
     nv = F.to_json(F.try_element_at("new", F.col("field")))

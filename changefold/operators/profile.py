@@ -15,17 +15,17 @@ from changefold.records import INVALID, POSITION, UPSERT, distinct_positions, is
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant: array, boolean, fraction, integer, null, object or string.
 
-    Integers are numbers written without fraction or exponent; those beyond
-    64 bits parse as decimals of scale 0 with at least 19 digits.
+    Integers are numbers written without fraction or exponent.
     """
     t = F.schema_of_variant(v)
-    scale0_wide = t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
+    text = F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+    number = F.coalesce(text.startswith(D.NUMBER_MARK), F.lit(False))
     return (F.when(t.startswith("OBJECT"), F.lit("object"))
             .when(t.startswith("ARRAY"), F.lit("array"))
             .when(t == "VOID", F.lit("null"))
             .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | scale0_wide, F.lit("integer"))
+            .when((t == "STRING") & ~number, F.lit("string"))
+            .when((t == "BIGINT") | ~text.rlike("[.eE]"), F.lit("integer"))
             .otherwise(F.lit("fraction")))
 
 
@@ -89,7 +89,6 @@ def unconvertible_date_report(spark: SparkSession, records: DataFrame, specs, da
            .when(k == "null", F.lit("null"))
            .when(k == "fraction", F.lit("fraction"))
            .when(k.isin("boolean", "object", "array"), F.lit("other"))
-           .when((k == "integer") & F.schema_of_variant("v").startswith("DECIMAL"), F.lit("out_of_range"))
            .when(small, F.lit("small_integer"))
            .otherwise(F.lit("out_of_range")))
     d = d.filter(~converted).withColumn("kind", why)
@@ -109,7 +108,7 @@ def snapshot_reconcile(records: DataFrame, snapshot: DataFrame, topic: str = "ra
     """Compare current log objects of a table with a database snapshot, key by key."""
     from changefold.operators.compaction import latest_by_key
     text_fields = ["part_no", "name", "status", "unit"]
-    log = latest_by_key(records.filter(F.col("topic") == topic)).select("key", D.as_map(F.col("doc")).alias("d"))
+    log = latest_by_key(records.filter(F.col("topic") == topic)).select("key", D.parsed_map(F.col("doc")).alias("d"))
     log = log.select("key", F.lit(True).alias("in_log"),
                      *[_text_field(F.col("d"), f).alias("l_" + f) for f in text_fields],
                      F.try_variant_get(F.try_element_at("d", F.lit("weight")), "$", "double").alias("l_weight"))

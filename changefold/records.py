@@ -108,19 +108,17 @@ def invalid_reason(value: Column | str = "value") -> Column:
 
     ``malformed``: not one JSON text (including trailing garbage);
     ``not_object``: JSON, but an array, number, string or literal;
-    ``repeated_field``: an object that repeats a top-level field name.
+    ``repeated_field``: an object in which a field name repeats, at any depth.
     """
     v = F.col(value) if isinstance(value, str) else value
-    keys = F.json_object_keys(v)
-    repeats = F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
     shaped = F.coalesce(_starts_object(v) & _ends_object(v), F.lit(False))
     single = F.coalesce(_single_value(v, _in_array(v)), F.lit(False))
     structure_only = F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False)) \
         & F.json_object_keys(F.concat(F.lit('{"v":'), v, F.lit("}"))).isNotNull()
     return (F.when(is_delete(v), F.lit(None).cast("string"))
             .when(single & shaped, F.lit(None).cast("string"))
-            .when(single, F.lit("not_object"))
-            .when(shaped & structure_only & repeats, F.lit("repeated_field"))
+            .when(shaped & structure_only, F.lit("repeated_field"))
+            .when(single | structure_only, F.lit("not_object"))
             .otherwise(F.lit("malformed")))
 
 

@@ -50,9 +50,7 @@ def reason(value):
     try:
         v = parse(value)
     except Repeated:
-        top = json.loads(value, object_pairs_hook=lambda pairs: pairs)
-        keys = [k for k, _ in top] if isinstance(top, list) and all(isinstance(p, tuple) for p in top) else []
-        return "repeated_field" if len(keys) != len(set(keys)) else "malformed"
+        return "repeated_field" if isinstance(json.loads(value), dict) else "not_object"
     except (ValueError, RecursionError):
         return "malformed"
     return None if isinstance(v, dict) else "not_object"

@@ -44,6 +44,13 @@ def test_an_update_without_its_row_is_no_delete(spark):
     assert [r.reason for r in quarantine_envelopes(env).collect()] == ["incomplete"]
 
 
+def test_row_images_keep_their_numbers(spark):
+    row = '{"id":1,"at":1767225600000.0,"n":1.50}'
+    value = '{"op":"u","before":null,"after":' + row + ',"source":{"schema":"s","table":"t"}}'
+    env = spark.createDataFrame([("erp", 0, 1, T0, '{"id":1}', value, [])], ENVELOPES)
+    assert cdc_unwrap(env).first().value.replace(" ", "") in (row, '{"at":1767225600000.0,"id":1,"n":1.50}')
+
+
 def test_half_written_batches_are_not_read(spark, tmp_path):
     table, rows = BatchTable(str(tmp_path / "out")), spark.createDataFrame([("a", 1)], "k string, n long")
     rows.write.parquet(str(tmp_path / "out/batch_id=0/attempt=broken"))

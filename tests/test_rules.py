@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.operators import audit, codec, compaction, history, joins
+from changefold.operators.profile import json_kind
 from changefold.plans import specs as S
 from changefold.plans import sync
 from changefold.records import RECORDS_SCHEMA, invalid_reason, kind
@@ -101,7 +102,7 @@ def test_decoding_classes(spark):
         ("invalid", "not_object"), ("invalid", "not_object"), ("invalid", "not_object"),
         ("invalid", "malformed"), ("invalid", "repeated_field"), ("invalid", "malformed"),
         ("invalid", "malformed"), ("invalid", "malformed"), ("invalid", "malformed"),
-        ("invalid", "malformed"),
+        ("invalid", "repeated_field"),
     ]
 
 
@@ -140,11 +141,13 @@ def test_epoch_dates(spark, value, zone, expected):
 @pytest.mark.parametrize("value,expected", [
     ('"A"', "Active"), ('"a"', "a"), ("1", "One"), ('"1"', "One"), ("2", 2), ("true", "Yes"),
     ('"E"', "E"), ('"N"', "N"), ("null", None), ('["A"]', ["A"]), ('"A "', "A "),
+    ("1.0", "One point nought"), ("1e2", "Hundred"), ("100.0", 100.0), ("-0", "Minus nought"),
 ])
 def test_code_labels(spark, value, expected):
     codes = spark.createDataFrame(
         [("m", "c", "A", "Active"), ("m", "c", "1", "One"), ("m", "c", "true", "Yes"), ("m", "c", "E", ""),
-         ("m", "c", "N", None), ("m", "c", "A", "Active")],
+         ("m", "c", "N", None), ("m", "c", "A", "Active"), ("m", "c", "1.0", "One point nought"),
+         ("m", "c", "1e2", "Hundred"), ("m", "c", "-0", "Minus nought")],
         "metadata_table string, field string, code string, label string")
     dates = spark.createDataFrame([("m", "none")], "metadata_table string, field string")
     rules = S.conversion_rules(dates, codes)
@@ -167,3 +170,22 @@ def test_shallow_merge_right_wins(spark):
     df = spark.createDataFrame([('{"a":1,"n":{"x":1},"k":2}', '{"n":{"y":2},"k":null,"b":[1]}')], "l string, r string")
     out = df.select(D.to_text(D.merge(D.as_map(F.col("l")), D.as_map(F.col("r"))))).first()[0]
     assert json.loads(out) == {"a": 1, "n": {"y": 2}, "k": None, "b": [1]}
+
+
+def test_numbers_stay_as_written(spark):
+    text = (r'{"a":1.0,"b":-1e2,"c":"x\"1.0 -5e3中","d":{"k":[1.50,2,-0]},"e":null,'
+            r'"f":123456789012345678901234567890123456789012,"g":true,"h":1767225600000.0,"i":"","j":[]}')
+    out = spark.createDataFrame([(text,), ("{}",)], "v string").select(D.to_text(D.as_map(F.col("v")))).collect()
+    assert [r[0] for r in out] == [text, "{}"]
+
+
+def test_long_texts_are_searched_for_numbers(spark):
+    text = '{"a":"' + 'x\\n 1.5 ' * 200_000 + '","b":[' + "7,1.0," * 50_000 + "7]}"
+    assert spark.createDataFrame([(text,)], "v string").select(D.to_text(D.as_map(F.col("v")))).first()[0] == text
+
+
+def test_kinds_of_numbers(spark):
+    values = ["1", "1.0", "1e2", "123456789012345678901.0", "1" * 42, "9223372036854775808", '"1.0"', "null", "false", "[1.5]", "{}"]
+    docs = spark.createDataFrame([(i, f'{{"a":{v}}}') for i, v in enumerate(values)], "i int, v string")
+    got = docs.select("i", json_kind(F.try_element_at(D.as_map(F.col("v")), F.lit("a")))).orderBy("i").collect()
+    assert [r[1] for r in got] == ["integer", "fraction", "fraction", "fraction", "integer", "integer", "string", "null", "boolean", "array", "object"]
