@@ -502,3 +502,30 @@ def translate_codes(spark, tables_dir):
 
 def key_lifecycle_report(spark, tables_dir):
     return history.key_lifecycle_report(records(spark, tables_dir))
+
+
+# ---- message broker ---------------------------------------------------------------
+
+def broker_start_positions(spark, tables_dir):
+    from changefold.sinks.broker import start_positions
+    return start_positions(records(spark, tables_dir), read_table(spark, tables_dir, "offset_marks"))
+
+
+def broker_publish_indexes(spark, tables_dir, servers: str | None = None):
+    """The messages of all indexes; they are sent when the broker's address is given."""
+    from changefold.sinks.broker import messages, publish
+    out = messages(sync_tables(spark, tables_dir))
+    if servers:
+        publish(out, servers)
+    return out
+
+
+def repartition_topic(spark, tables_dir, topic: str = "raw.plm.drawing", partitions: int = 6):
+    """Write the rewritten topic to a new folder by partition and return it read back."""
+    from changefold.operators.repartition import repartition_topic as run
+    from changefold.session import scratch_dir
+    from changefold.sinks.files import gathered
+    path = scratch_dir(spark, "repartitioned")
+    out = run(records(spark, tables_dir), topic, partitions)
+    gathered(out, "partition").write.partitionBy("partition").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)

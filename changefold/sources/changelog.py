@@ -43,7 +43,8 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: list[str] | None = N
                starting: str = "earliest", streaming: bool = False) -> DataFrame:
     """Kafka as a record source (needs the spark-sql-kafka package on the classpath).
 
-    Keys and values are decoded as UTF-8 text; a NULL value stays NULL.
+    Keys and values are decoded as UTF-8 text; a NULL value stays NULL.  ``starting`` is ``earliest``,
+    ``latest`` or the positions of a consumer group from :func:`changefold.sinks.broker.start_positions`.
     """
     reader = (spark.readStream if streaming else spark.read).format("kafka") \
         .option("kafka.bootstrap.servers", bootstrap).option("startingOffsets", starting)
