@@ -251,6 +251,7 @@ def test_encode_decode_round_trip(spark, tables):
 
 def test_format_epoch_dates_and_translate_codes(spark, tables, recs):
     dates, codes = M.rules(tables)
+    coded = {x["metadata_table"] for x in M.load(tables, "code_lists")}
     want_d, want_c = {}, {}
     for r in recs:
         if not r["topic"].startswith("raw.") or M.classify(r["value"]) != "upsert":
@@ -259,7 +260,7 @@ def test_format_epoch_dates_and_translate_codes(spark, tables, recs):
         doc = M.parse(r["value"])
         if m in dates:
             want_d[(r["topic"], r["partition"], r["offset"])] = M.convert(doc, dates[m], {})
-        if m in {x["metadata_table"] for x in M.load(tables, "code_lists")}:
+        if m in coded:
             want_c[(r["topic"], r["partition"], r["offset"])] = M.convert(doc, set(), codes.get(m, {}))
     got_d = {(r["topic"], r["partition"], r["offset"]): json.loads(r["doc"])
              for r in _rows(jobs.format_epoch_dates(spark, tables))}
