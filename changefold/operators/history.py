@@ -28,7 +28,7 @@ def _partition_order(records: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFra
 
 def noop_update_report(records: DataFrame) -> DataFrame:
     """Records whose value repeats, as exact text, the previous record of their key."""
-    r = with_log_order(_keyed_distinct(records).select(*POSITION, "timestamp", "key", "value"))
+    r = with_log_order(_keyed_distinct(records).select(*POSITION, "timestamp", "key", "value"), records)
     s = ordered_scan(r, KEY, Scan(prev={"prev_value": F.col("value"), "prev_offset": F.col("offset"),
                                         "has_prev": F.lit(True)}))
     return (s.filter(F.coalesce("has_prev", F.lit(False)) & F.col("value").eqNullSafe(F.col("prev_value")))
@@ -37,7 +37,7 @@ def noop_update_report(records: DataFrame) -> DataFrame:
 
 def change_interval_quantiles(records: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate p50/p90/p99 of the seconds between consecutive changes of a key, per topic."""
-    r = with_log_order(_keyed_distinct(records).select(*POSITION, "timestamp", "key"))
+    r = with_log_order(_keyed_distinct(records).select(*POSITION, "timestamp", "key"), records)
     s = ordered_scan(r, KEY, Scan(prev={"prev_us": F.unix_micros("timestamp")}))
     iv = (s.filter(F.col("prev_us").isNotNull())
           .select("topic", ((F.unix_micros("timestamp") - F.col("prev_us")) / F.lit(1e6)).alias("dt")))
@@ -50,7 +50,7 @@ def change_interval_quantiles(records: DataFrame, accuracy: int = 100_000) -> Da
 def _changes(records: DataFrame) -> DataFrame:
     """Distinct keyed valid and delete records with their log order."""
     r = evaluated_once(_keyed_distinct(records), "kind", kind("value"))
-    r = with_log_order(r)
+    r = with_log_order(r, records)
     return r.filter(F.col("kind") != INVALID)
 
 
@@ -107,7 +107,7 @@ def effective_times(records: DataFrame) -> DataFrame:
     """Distinct records with ``eff``: the running largest timestamp of their
     (topic, key) in log order; unkeyed records keep their own timestamp."""
     d = distinct_positions(records)
-    keyed = with_log_order(d.filter(F.col("key").isNotNull()))
+    keyed = with_log_order(d.filter(F.col("key").isNotNull()), records)
     s = ordered_scan(keyed, KEY, Scan(max_incl={"eff_us": F.unix_micros("timestamp")}))
     s = s.withColumn("eff", F.timestamp_micros("eff_us")).drop("eff_us", "bucket")
     unkeyed = d.filter(F.col("key").isNull()).withColumn("ord", F.lit(None)).withColumn("eff", F.col("timestamp"))
@@ -122,12 +122,12 @@ def running_table_size(records: DataFrame, bucket_micros: int = 86_400_000_000)
     change of its liveness across the bucket; per-topic running sums over the
     (few) buckets give the totals.
     """
-    e = effective_times(records)
+    e = effective_times(records.select(*POSITION, "timestamp", "key", is_delete("value").alias("deleted")))
     e = e.withColumn("b", F.floor(F.unix_micros("eff") / F.lit(bucket_micros)).cast("long"))
     usable = F.col("key").isNotNull() & (F.col("key") != "null")
     per_key = (e.filter(usable)
                .groupBy("topic", "key", "b")
-               .agg(F.max_by(~is_delete("value"), F.col("ord")).alias("live")))
+               .agg(F.max_by(~F.col("deleted"), F.col("ord")).alias("live")))
     wk = Window.partitionBy("topic", "key").orderBy("b")
     deltas = (per_key.withColumn("prev", F.coalesce(F.lag("live").over(wk), F.lit(False)))
               .groupBy("topic", "b")

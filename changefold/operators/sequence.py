@@ -24,16 +24,18 @@ OFFSET_BUCKET = 1 << 16
 TIME_BUCKET_MICROS = 3_600_000_000
 
 
-def with_log_order(records: DataFrame, offset_bucket: int = OFFSET_BUCKET,
+def with_log_order(records: DataFrame, log: DataFrame | None = None, offset_bucket: int = OFFSET_BUCKET,
                    time_bucket: int = TIME_BUCKET_MICROS) -> DataFrame:
     """Add ``ord`` (a key's log order) and ``bucket`` (monotone in ``ord``).
 
     Keys inside one partition are ordered by offset and bucketed by offset
     range; keys spanning partitions are ordered by (timestamp, partition,
     offset) and bucketed by time.  The spanning keys are found within the same
-    plan; Spark broadcasts them when they turn out small.
+    plan; Spark broadcasts them when they turn out small.  ``log`` is what
+    ``records`` were made from: repeated copies don't change which partitions
+    a key lies in, so they need not be removed for this.
     """
-    r = records.join(spanning_keys(records), ["topic", "key"], "left")
+    r = records.join(spanning_keys(records if log is None else log), ["topic", "key"], "left")
     s = F.coalesce(F.col("spans"), F.lit(False))
     t = F.unix_micros(F.col("timestamp"))
     ord_ = F.struct(F.when(s, t).otherwise(F.lit(0)).alias("t"), F.col("partition").alias("p"),
