@@ -37,8 +37,13 @@ _CLASS_OF = {letter: (letters, k) for letters in _CLASSES for k, letter in enume
 _NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
 _TITLED = re.compile(rf"(?<!\w)({'|'.join(FEMALE_TITLES + MALE_TITLES)})(\.? )({_NAME})(?:( )({_NAME}))?")
 _NUMBER = re.compile(r"(?<![\w.])\+?\(?\d[\d().\- ]{5,}\d(?!\w)")
-_ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
+_ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)")
 _SOCIAL = re.compile(r"\d{3}-\d{2}-\d{4}")
+_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{5}")
+_PHONE = re.compile(r"(?:\+\d{1,3}[ .-]?|[178][ .-])?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}|0\d(?:[ .-]\d\d){4}")
+_GROUP = re.compile("[^ ]+")
+#: Groups of digits that one number has at most, when several numbers stand side by side.
+_GROUPS = 8
 _ACCOUNT = re.compile(r"(?<!\w)([A-Z]{2}\d{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)")
 _LOCAL, _DOMAIN = re.compile(r"[\w.+-]+$"), re.compile(r"[\w-]+(?:\.[\w-]+)+")
 
@@ -94,14 +99,13 @@ class Surrogates:
         value = self.moved("address", int.from_bytes(bytes(parts)), 1 << 32)
         return ".".join(map(str, value.to_bytes(4)))
 
-    def number(self, match: re.Match[str]) -> str:
-        """Network addresses, social security, card and phone numbers; other numbers stay."""
-        text = match[0]
-        digits = sum(x.isdigit() for x in text)
-        if not _ADDRESS.fullmatch(text) and any(x.count(".") == 1 for x in text.split()):
-            return text  # decimal numbers
+    def number(self, text: str) -> str:
+        """A single network address, social security, card or phone number; other numbers stay."""
         if _ADDRESS.fullmatch(text):
             return self.address(text) if all(int(x) < 256 for x in text.split(".")) else text
+        if any(x.count(".") == 1 for x in text.split()):
+            return text  # decimal numbers
+        digits = sum(x.isdigit() for x in text)
         if _SOCIAL.fullmatch(text):
             return self.same_format("social", text)
         if 13 <= digits <= 19 and text[0].isdigit() and "." not in text:
@@ -112,6 +116,16 @@ class Surrogates:
             return text[:start] + self.same_format("phone", text[start:])
         return text
 
+    def numbers(self, text: str) -> tuple[str, int]:
+        """Each of the numbers that stand side by side is replaced by itself."""
+        out, done, found = [], 0, 0
+        for start, end in _single_numbers(text):
+            new = self.number(text[start:end])
+            found += new != text[start:end]
+            out += [text[done:start], new]
+            done = end
+        return "".join([*out, text[done:]]), found
+
     def person(self, match: re.Match[str]) -> str:
         """The title stays. A known given name gets another of its gender and script, any other name new letters."""
         title, gap, first, space, last = match.groups()
@@ -140,13 +154,14 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities were replaced."""
         text, found = self.mail(text)
-        for pattern, put in ((_ACCOUNT, lambda m: m[1] + self.same_format("account", m[2])), (_NUMBER, self.number), (_TITLED, self.person)):
+        for pattern, put in ((_ACCOUNT, lambda m: m[1] + self.same_format("account", m[2])), (_NUMBER, lambda m: self.numbers(m[0])), (_TITLED, self.person)):
             changed = 0
 
-            def count(match: re.Match[str], put: Callable[[re.Match[str]], str] = put) -> str:
+            def count(match: re.Match[str], put: Callable[[re.Match[str]], str | tuple[str, int]] = put) -> str:
                 nonlocal changed
                 new = put(match)
-                changed += new != match[0]
+                new, n = new if isinstance(new, tuple) else (new, int(new != match[0]))
+                changed += n
                 return new
 
             text = pattern.sub(count, text)
@@ -154,6 +169,60 @@ class Surrogates:
         return text, found
 
 
+def _single_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Where each number begins and ends in a run of digits, marks and blanks."""
+    done = 0
+    for match in _ADDRESS.finditer(text):
+        yield from _split(text, done, match.start())
+        yield match.span()
+        done = match.end()
+    yield from _split(text, done, len(text))
+
+
+def _split(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The division of text[start:end] at blanks that leaves the fewest groups without a number they belong to."""
+    groups = [_trimmed(text, *x.span()) for x in _GROUP.finditer(text, start, end)]
+    groups = [x for x in groups if x[0] < x[1]]
+    most = len(groups) if len(groups) <= 19 else _GROUPS
+    best: list[tuple[float, int]] = [(0, 0)]
+    for last in range(len(groups)):
+        best.append(min((best[first][0] + _doubt(text[groups[first][0] : groups[last][1]], last - first == len(groups) - 1), first)
+                        for first in range(max(0, last + 1 - most), last + 1)))
+    out, last = [], len(groups)
+    while last:
+        first = best[last][1]
+        out.append((groups[first][0], groups[last - 1][1]))
+        last = first
+    return out[::-1]
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """Without the marks around a group that don't belong to a number."""
+    while start < end and not (text[start].isdigit() or text[start] == "+" or text[start] == "(" and text.find(")", start) > 0):
+        start += 1
+    while start < end and not (text[end - 1].isdigit() or text[end - 1] == ")" and text.find("(", start, end) >= 0):
+        end -= 1
+    return start, end
+
+
+def _doubt(text: str, whole: bool) -> float:
+    """0 for what has the format of one number; more for what may be one; most for what is none.
+
+    whole: nothing else stands beside it, so that its count of digits is enough.
+    """
+    digits, groups = sum(x.isdigit() for x in text), text.count(" ") + 1
+    none = 1.0 if groups == 1 else 99.0
+    if digits < 7 or digits > 19 or any(x.count(".") == 1 for x in text.split()):
+        return none
+    if _SOCIAL.fullmatch(text) or _PHONE.fullmatch(text) or groups == 1 and digits >= 10:
+        return 0.0
+    if _CARD.fullmatch(text) and text[0] in "23456":
+        return 0.0 if _check_digit_fits(text) else 0.5 if digits <= 16 else 1.5
+    if text[0] in "+(" and digits <= 15 or digits >= 10 and (whole or text[0] == "0" and digits <= 12):
+        return 2.0
+    return none
+
+
 def _check_digit_fits(text: str) -> bool:
     digits = [int(x) for x in text if x.isdigit()][::-1]
     return (sum(digits[::2]) + sum(sum(divmod(2 * x, 10)) for x in digits[1::2])) % 10 == 0

@@ -141,6 +141,19 @@ def test_surrogates_keep_format_and_stay_distinct(spark, empty):
     assert replace_entities(empty, b"key").columns == [*empty.columns, "n_entities"]
 
 
+def test_numbers_side_by_side_keep_their_own_surrogates():
+    replace = Surrogates(b"key").replace
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "7536784127813050"]  # all numbers here are made up
+    phones = ["9535553362", "212 555 1234", "+1 (953) 555-3362", "(212) 555-1234", "+44 20 7946 0958"]
+    singles = [*cards, *phones, "10.1.2.3", "123-45-6789"]
+    for one in singles:
+        assert replace(one)[0] != one and replace(one)[1] == 1
+        for two in singles:
+            assert replace(f"{one} {two}") == (f"{replace(one)[0]} {replace(two)[0]}", 2)
+    assert replace("19.99 12 " + cards[0]) == ("19.99 12 " + replace(cards[0])[0], 1)
+    assert replace("1990 1991 1992 1993 1994 1995 1996") == ("1990 1991 1992 1993 1994 1995 1996", 0)
+
+
 def test_toxicity_is_learned_and_judged_by_clause(spark, docs, empty):
     grammar = Grammar({"fool": 4.0}, 2.0)
     said = {x: grammar.evidence(x) for x in ("you fool", "a fool", "not a fool", "she said a fool", "I kill time", "I will kill you", "")}
