@@ -1,8 +1,8 @@
 """Groups of near-copies by HyperMinHash sketches, confirmed on full shingle sets.
 
 A sketch has 256 buckets. Each keeps the least shingle hash that fell into it as a count of leading
-zeros and ten mantissa bits, two bytes in all. Eight buckets make a band; texts that share a band and
-whose sketches agree well enough, corrected for chance collisions, are compared in full.
+zeros and ten mantissa bits, two bytes in all. Some buckets make a band, fewer for lower thresholds; texts
+that share a band and whose sketches agree well enough, corrected for chance collisions, are compared in full.
 
 Texts with equal sets count as one from the start. Large groups don't need all their pairs: a few times,
 every text is compared with its closest partner in another component; then all likely pairs that still
@@ -23,7 +23,8 @@ from changefold.llm.tables import stored, with_row_id
 from changefold.llm.text import mixed, slices, stretches, windows, words
 
 BUCKETS = 256
-BAND_ROWS = 8
+#: Chance at most that a pair right at the threshold shares no band.
+MISSED = 1e-4
 MANTISSA_BITS = 10
 #: Chance that two unrelated buckets agree: same leading zeros (1/3) and same mantissa.
 CHANCE = 2.0**-MANTISSA_BITS / 3
@@ -67,12 +68,19 @@ def registers(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, BUCKETS)
 
 
-def bands(sketches: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """The most buckets a band can have so that hardly any pair of this similarity is missed."""
+    fits = (rows for rows in range(8, 1, -1) if (1 - (percent / 100) ** rows) ** (BUCKETS // rows) <= MISSED)
+    return next(fits, 1)
+
+
+def bands(sketches: np.ndarray, rows: int) -> np.ndarray:
     """A hash for each band; an empty bucket counts as the nearest filled one before it, in a circle."""
     twice = np.concatenate([sketches, sketches], axis=1)
     filled = np.maximum.accumulate(np.where(twice > 0, np.arange(2 * BUCKETS), 0), axis=1)[:, BUCKETS:]
-    full = np.take_along_axis(twice, filled, axis=1).astype(np.uint64).reshape(len(sketches), -1, BAND_ROWS)
-    weights = mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    full = np.take_along_axis(twice, filled, axis=1).astype(np.uint64)
+    full = full[:, : BUCKETS // rows * rows].reshape(len(sketches), BUCKETS // rows, rows)
+    weights = mixed(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
     return mixed((full * weights).sum(axis=2, dtype=np.uint64) + mixed(np.arange(full.shape[1], dtype=np.uint64)))
 
 
@@ -110,11 +118,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (b.slice(k, PIECE) for b in batches for k in range(0, b.num_rows, PIECE)):
-        keys = bands(_matrix(batch.column("sketch")))
-        node = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])
+def _band_keys(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, PIECE) for b in batches for k in range(0, b.num_rows, PIECE)):
+            keys = bands(_matrix(batch.column("sketch")), rows)
+            node = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])
+    return run
 
 
 def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -155,7 +165,7 @@ def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def _likely_pairs(nodes: DataFrame, percent: int, parts: DataFrame | None, closest: bool) -> DataFrame:
-    keys = nodes.select("node", "sketch").mapInArrow(_band_keys, "key long, node long")
+    keys = nodes.select("node", "sketch").mapInArrow(_band_keys(band_rows(percent)), "key long, node long")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     if parts is None:
         nodes = nodes.withColumn("component", F.col("node"))

@@ -9,11 +9,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from changefold.llm.backoff_model import score_texts, train
 from changefold.llm.benchmark_leaks import drop_leaks, find_leaks
 from changefold.llm.byte_pairs import SPLIT_PATTERN, BytePairs, decode_ids, encode_texts
 from changefold.llm.leaked_secrets import find_secrets
-from changefold.llm.near_copies import drop_near_copies, near_copies
+from changefold.llm.near_copies import BUCKETS, band_rows, drop_near_copies, near_copies
 from changefold.llm.order_minhash import fingerprints, likeness, with_next
 from changefold.llm.repeats import remove_repeats
 from changefold.llm.surrogates import Surrogates, replace_entities
@@ -85,6 +86,16 @@ def test_near_copies_against_brute_force(docs, rows, empty):
     assert near_copies(empty).count() == 0
 
 
+def test_pipeline_links_from_four_fifths(spark):
+    words = prose(21, 104).split()
+    # Of 100 shingles each, 90 are common: a similarity of 90 / 110.
+    texts = [" ".join(words), " ".join([*words[:47], "one", *words[48:80], "two", *words[81:]]), prose(22, 104)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_copies(rows, 85).filter("kept").count() == 3
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, rows, "").collect()) == [0, 2]
+    assert band_rows(85) == 8 and all((1 - (p / 100) ** band_rows(p)) ** (BUCKETS // band_rows(p)) <= 1e-4 for p in range(30, 100))
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, tmp_path):
     from tokenizers import Tokenizer
     definition = tokenizer_file("word_bpe_49k.json").decode()
