@@ -1,7 +1,7 @@
 """Order MinHash: fingerprints of texts that tell how much of the wording is the same and in the same order.
 
 A text is cut into pieces of up to eight characters, and each piece with the next one is a k-mer. Every
-occurrence counts by itself. In each of 64 slots the two least occurrences by hash are kept, and hashed
+occurrence counts by itself: it is hashed with its number among the equal k-mers of the text. In each of 64 slots the two least occurrences by hash are kept, and hashed
 together in the order in which they stand in the text.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from changefold.functions.sizing import sized_broadcast
 
 SLOTS = 64
-#: Of longer texts only the k-mers with the least hashes are looked at, about so many.
-ENOUGH = 512
+#: Of longer texts only the occurrences with the least hashes are ranked, about so many: 32 for each slot,
+#: so that one with fewer than two is not to be expected in 10**10 texts.
+ENOUGH = 2048
 #: Documents with neighbouring ids that one task pairs up.
 BUCKET = 512
 
@@ -30,7 +31,11 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_PIECES), F.lit(1))
     some = texts.select(*keys, F.explode(F.array(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))))).alias("pieces"))
     limit = F.lit(2.0**63) * (2.0 * ENOUGH / F.greatest(F.size("pieces"), F.lit(ENOUGH)) - 1.0)
-    every = some.select(*keys, limit.alias("limit"), F.posexplode("pieces").alias("place", "piece")).withColumn("hash", F.xxhash64("piece"))
+    every = some.select(*keys, limit.alias("limit"), F.posexplode("pieces").alias("place", "piece"))
+    every = every.select(*keys, "limit", "place", F.xxhash64("piece").alias("kmer"))
+    # The k-mer comes first, as the sort is fastest by a leading number that differs.
+    number = F.row_number().over(Window.partitionBy("kmer", *keys).orderBy("place"))
+    every = every.withColumn("hash", F.xxhash64("kmer", number))
     every = every.filter((F.col("place") == 0) | (F.col("hash") <= F.col("limit"))).select(*keys, F.pmod("hash", F.lit(SLOTS)).alias("slot"), "hash", "place")
     rank = F.row_number().over(Window.partitionBy(*keys, "slot").orderBy("hash", "place"))
     least = every.withColumn("rank", rank).filter("rank <= 2")
