@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,13 +22,26 @@ from changefold.llm.text import slices
 
 #: Given names by gender and script; one name takes the place of another in its list.
 GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Carla Clara Elena Emma Eva Helen Ingrid Jane Julia Laura Lucia Maria Marie Mary Nina Paula Sarah Sofia".split(),
-    ("male", "latin"): "Adam Carlos David Hans Henri Jack James Jean John Juan Karl Louis Luis Mark Michael Paul Peter Robert Thomas William".split(),
-    ("female", "cyrillic"): "Анна Вера Елена Ирина Мария Нина Ольга Татьяна".split(),
-    ("male", "cyrillic"): "Алексей Борис Виктор Дмитрий Иван Николай Павел Сергей".split(),
+    ("female", "latin"): """Agnes Alice Amanda Amelia Amy Andrea Angela Anita Anna Anne Antonia Astrid Barbara Beatriz Birgit Brigitte Camille Carla Carmen Carolina
+        Caroline Catherine Cecilia Charlotte Christina Christine Claire Clara Claudia Cristina Deborah Diana Dorothea Elena Elisabeth Elizabeth Ella Emily Emma Esther Eva
+        Fatima Florence Franziska Gabriela Gisela Greta Hannah Heike Helen Helena Helga Inés Ingrid Irene Isabel Isabella Jane Janet Jennifer Jessica Johanna Josefina
+        Juana Judith Julia Juliette Karen Katharina Kathleen Katrin Laura Lena Linda Lisa Lucia Lucy Luisa Manon Margaret Maria María Marie Marta Martha Mary Mathilde
+        Melissa Mercedes Michelle Monica Monika Nancy Natalia Natalie Nicole Nina Olivia Patricia Paula Pauline Petra Rachel Rebecca Renate Rosa Ruth Sabine Sandra Sara
+        Sarah Sofia Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valentina Vanessa Véronique""".split(),
+    ("male", "latin"): """Adam Alan Albert Alejandro Alexander Alfred Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernd Brian Carlos Charles Christian
+        Christopher Daniel David Dennis Diego Dieter Edward Emil Enrique Eric Ernst Felix Fernando Francisco François Frank Franz Frédéric Friedrich Gabriel George Georg
+        Gerald Gerhard Günter Guillaume Gustav Hans Harald Heinrich Helmut Henri Henry Hugo Jack Jacob Jacques Jakob James Jan Javier Jean Jeffrey Joachim Johann John
+        Jonas Jonathan José Joseph Juan Julien Jürgen Karl Kevin Klaus Laurent Lars Louis Lukas Luis Manuel Mark Markus Martin Matthew Matthias Michael Michel Miguel
+        Mohammed Nicholas Nicolas Oliver Oscar Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Raymond Richard Robert Roberto Roger Rolf Ronald Samuel Sebastian
+        Sergio Simon Stefan Stephen Steven Thomas Timothy Tobias Ulrich Uwe Walter Werner William Wolfgang Xavier""".split(),
+    ("female", "cyrillic"): "Александра Анастасия Анна Вера Виктория Галина Дарья Екатерина Елена Ирина Ксения Людмила Мария Наталья Нина Ольга Светлана Софья Татьяна Юлия".split(),
+    ("male", "cyrillic"): "Александр Алексей Андрей Антон Борис Василий Виктор Владимир Григорий Дмитрий Евгений Иван Игорь Константин Михаил Николай Олег Павел Пётр Сергей Юрий".split(),
 }
-FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Doña".split()
-MALE_TITLES = "Mr Herr Monsieur Señor Sr Don".split()
+_GIVEN = {name: (kind, k) for kind, names in GIVEN_NAMES.items() for k, name in enumerate(names)}
+#: Given names that mean something else too; by themselves they are no sign of a person.
+_OTHER_MEANINGS = set("Florence Frank Jack Jean Mark Mercedes Olivia Oscar Rosa Sandra Victoria Вера".split())
+TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Doña Mr Herr Monsieur Señor Sr Don Dr Prof Professor госпожа господин Госпожа Господин".split()
+INTRODUCTIONS = ["my name is", "ich heiße", "mein name ist", "je m'appelle", "je m’appelle", "mon nom est", "me llamo", "mi nombre es", "меня зовут"]
 
 #: Letters stay in their class, so that surrogates can be pronounced like the originals.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöüáéíóúàèìòùâêîôû", "ÄÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛ",
@@ -35,7 +49,11 @@ _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLM
 _CLASS_OF = {letter: (letters, k) for letters in _CLASSES for k, letter in enumerate(letters)}
 
 _NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+"
-_TITLED = re.compile(rf"(?<!\w)({'|'.join(FEMALE_TITLES + MALE_TITLES)})(\.? )({_NAME})(?:( )({_NAME}))?")
+_WORD = re.compile(r"[^\W\d_]+")
+_CAPITALISED = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+_BEFORE_NAME = re.compile(rf"(?<!\w)(?:(?:(?:{'|'.join(TITLES)})\.? )+|(?i:{'|'.join(INTRODUCTIONS)}) )(?={_NAME})")
+#: Between the parts of a name: a blank or hyphen, with an initial or a particle.
+_WITHIN_NAME = re.compile(r"-| (?:[^\W\d_a-z]\. )?(?:(?:von|van|der|den|zu|de|la|del|di|da|du) ){0,2}")
 _NUMBER = re.compile(r"(?<![\w.])\+?\(?\d[\d().\- ]{5,}\d(?!\w)")
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)")
 _SOCIAL = re.compile(r"\d{3}-\d{2}-\d{4}")
@@ -126,17 +144,28 @@ class Surrogates:
             done = end
         return "".join([*out, text[done:]]), found
 
-    def person(self, match: re.Match[str]) -> str:
-        """The title stays. A known given name gets another of its gender and script, any other name new letters."""
-        title, gap, first, space, last = match.groups()
-        gender = "female" if title in FEMALE_TITLES else "male"
-        script = "cyrillic" if "а" <= first[-1] <= "я" else "latin"
-        names = GIVEN_NAMES[gender, script]
-        unlisted = lambda x: x not in names
-        if last is None:
-            return title + gap + self.same_format("name", first)
-        first = names[self.moved(gender + script, names.index(first), len(names))] if first in names else self.same_format("name", first, unlisted)
-        return title + gap + first + space + self.same_format("name", last)
+    def name(self, word: str) -> str:
+        """A known given name gets another of its gender and script, any other name new letters."""
+        if word.isupper():
+            return self.name(word.capitalize()).upper()
+        if word in _GIVEN:
+            kind, k = _GIVEN[word]
+            return GIVEN_NAMES[kind][self.moved("".join(kind), k, len(GIVEN_NAMES[kind]))]
+        return self.same_format("name", word, lambda x: x not in _GIVEN)
+
+    def persons(self, text: str) -> tuple[str, int]:
+        """Names, and all other mentions of their parts in the text."""
+        places, mentioned = _names(text)
+        if not places:
+            return text, 0
+        out, done, found = [], 0, 0
+        for match in _CAPITALISED.finditer(text):
+            if match.start() in places or _plain(match[0]) in mentioned:
+                between = text[done : match.start()]
+                found += not (done and _WITHIN_NAME.fullmatch(between))
+                out += [between, self.name(match[0])]
+                done = match.end()
+        return "".join([*out, text[done:]]), found
 
     def mail(self, text: str) -> tuple[str, int]:
         """Local parts change; domains stay."""
@@ -154,7 +183,7 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities were replaced."""
         text, found = self.mail(text)
-        for pattern, put in ((_ACCOUNT, lambda m: m[1] + self.same_format("account", m[2])), (_NUMBER, lambda m: self.numbers(m[0])), (_TITLED, self.person)):
+        for pattern, put in ((_ACCOUNT, lambda m: m[1] + self.same_format("account", m[2])), (_NUMBER, lambda m: self.numbers(m[0]))):
             changed = 0
 
             def count(match: re.Match[str], put: Callable[[re.Match[str]], str | tuple[str, int]] = put) -> str:
@@ -166,7 +195,43 @@ class Surrogates:
 
             text = pattern.sub(count, text)
             found += changed
-        return text, found
+        text, changed = self.persons(text)
+        return text, found + changed
+
+
+def _plain(word: str) -> str:
+    return word.capitalize() if word.isupper() else word
+
+
+def _names(text: str) -> tuple[set[int], set[str]]:
+    """Where the parts of names begin, and which parts mean the person elsewhere in the text too.
+
+    A name follows a title or an introduction, or begins with a known given name.
+    """
+    announced = {match.end() for match in _BEFORE_NAME.finditer(text)}
+    if not announced and _GIVEN.keys().isdisjoint(map(_plain, _CAPITALISED.findall(text))):
+        return set(), set()
+    words = list(_CAPITALISED.finditer(text))
+    counts = Counter(_WORD.findall(text))
+    ordinary = lambda word: counts[word.lower()] > counts[word]
+    places: set[int] = set()
+    mentioned: set[str] = set()
+    for k, first in enumerate(words):
+        sure = first.start() in announced
+        if first.start() in places or not sure and (_plain(first[0]) not in _GIVEN or ordinary(first[0])):
+            continue
+        parts = [first]
+        for word in words[k + 1 : k + 6]:
+            gap = text[parts[-1].end() : word.start()]
+            if not _WITHIN_NAME.fullmatch(gap) or word[0] in TITLES or gap == " " and ordinary(word[0]):
+                break
+            if gap != "-" and len(parts) > 1 and _plain(parts[-1][0]) not in _GIVEN:
+                break
+            parts.append(word)
+        if sure or len(parts) > 1 or not first[0].isupper() and first[0] not in _OTHER_MEANINGS:
+            places.update(x.start() for x in parts)
+            mentioned.update(_plain(x[0]) for x in parts if x is first and sure or not ordinary(x[0]))
+    return places, mentioned
 
 
 def _single_numbers(text: str) -> Iterator[tuple[int, int]]:
@@ -232,7 +297,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Put surrogates for personal data in ``text`` and add ``n_entities``; all other columns stay.
 
     Covers mail and network addresses, phone, card, social security and bank account numbers, and names
-    after a title. Null texts stay null, with no entities. Whoever has the key can undo the replacement.
+    that follow a title or an introduction or begin with a known given name, with all further mentions of
+    them in the same text. A name without any of these signs stays. Null texts stay null, with no entities. Whoever has the key can undo the replacement.
     """
     docs = docs.drop("n_entities")
     at = docs.columns.index("text")

@@ -165,6 +165,16 @@ def test_numbers_side_by_side_keep_their_own_surrogates():
     assert replace("1990 1991 1992 1993 1994 1995 1996") == ("1990 1991 1992 1993 1994 1995 1996", 0)
 
 
+def test_every_mention_of_a_person_has_the_same_surrogate():
+    surrogates = Surrogates(b"key")
+    anna, miller, okoro = map(surrogates.name, ("Anna", "Miller", "Okoro"))
+    said = "{1} knew. Mrs {0} {1} called. {0} {1} said the miller and {0} left, {2} too. My name is {3}. {3}'s dog. The end of the day."  # made up
+    new, found = surrogates.replace(said.format("Anna", "Miller", "MILLER", "Okoro"))
+    assert new == said.format(anna, miller, miller.upper(), okoro) and found == 7
+    assert surrogates.replace("Then Anna Miller came.") == (f"Then {anna} {miller} came.", 1)
+    assert surrogates.replace("The Apache License. Mark the box.") == ("The Apache License. Mark the box.", 0)
+
+
 def test_toxicity_is_learned_and_judged_by_clause(spark, docs, empty):
     grammar = Grammar({"fool": 4.0}, 2.0)
     said = {x: grammar.evidence(x) for x in ("you fool", "a fool", "not a fool", "she said a fool", "I kill time", "I will kill you", "")}
