@@ -7,15 +7,13 @@ together in the order in which they stand in the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.functions.sizing import sized_broadcast
 
-SLOTS = 64
-#: Of longer texts only the occurrences with the least hashes are ranked, about so many: 32 for each slot,
-#: so that one with fewer than two is not to be expected in 10**10 texts.
-ENOUGH = 2048
+#: The upper 6 bits of a hash name one of 64 slots; the lower 24 bits give way to the place in the text.
+PLACES = 2**24 - 1
 #: Documents with neighbouring ids that one task pairs up.
 BUCKET = 512
 
@@ -26,23 +24,36 @@ _PIECES = r"(?=(\S{1,8}\s*\S{0,8}))\S{1,8}\s*"
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``fingerprint`` (array of 32-bit values) of ``text`` for each row; keys: columns that tell rows apart.
 
-    Equal texts have equal fingerprints. Empty, blank and null texts share one.
+    Equal texts have equal fingerprints. Empty, blank and null texts share one. A text can have 16 million pieces.
     """
     found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_PIECES), F.lit(1))
-    some = texts.select(*keys, F.explode(F.array(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))))).alias("pieces"))
-    limit = F.lit(2.0**63) * (2.0 * ENOUGH / F.greatest(F.size("pieces"), F.lit(ENOUGH)) - 1.0)
-    every = some.select(*keys, limit.alias("limit"), F.posexplode("pieces").alias("place", "piece"))
-    every = every.select(*keys, "limit", "place", F.xxhash64("piece").alias("kmer"))
-    # The k-mer comes first, as the sort is fastest by a leading number that differs.
-    number = F.row_number().over(Window.partitionBy("kmer", *keys).orderBy("place"))
-    every = every.withColumn("hash", F.xxhash64("kmer", number))
-    every = every.filter((F.col("place") == 0) | (F.col("hash") <= F.col("limit"))).select(*keys, F.pmod("hash", F.lit(SLOTS)).alias("slot"), "hash", "place")
-    rank = F.row_number().over(Window.partitionBy(*keys, "slot").orderBy("hash", "place"))
-    least = every.withColumn("rank", rank).filter("rank <= 2")
-    pick = lambda name, k: F.max(F.when(F.col("rank") == k, F.col(name))).alias(f"{name}{k}")
-    pairs = least.groupBy(*keys, "slot").agg(*[pick(name, k) for name in ("hash", "place") for k in (1, 2)])
-    value = F.when(F.col("place2") < F.col("place1"), F.hash("slot", "hash2", "hash1")).otherwise(F.hash("slot", "hash1", "hash2"))
-    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_set(value)).alias("fingerprint"))
+    pieces = F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("")))
+    # A number holds a hash in its upper 40 bits and a place below them, as arrays of numbers sort fastest.
+    packed = lambda value, place: value.bitwiseAND(F.lit(~PLACES)).bitwiseOR(place)
+    rows = _with(texts.select(*keys, "text"), keys, "kmers", F.sort_array(F.transform(pieces, lambda x, k: packed(F.xxhash64(x), k.cast("long")))))
+    # Equal k-mers now follow each other in the order of the text: a run for each different one.
+    other = lambda x, k: (k == 0) | (F.shiftright(F.get("kmers", k - 1), 24) != F.shiftright(x, 24))
+    rows = _with(rows, [*keys, "kmers"], "begins", F.array_compact(F.transform("kmers", lambda x, k: F.when(other(x, k), k))))
+    ends = lambda k: F.coalesce(F.get("begins", k + 1), F.size("kmers"))
+    hashed = lambda x, number: packed(F.xxhash64(F.shiftright(x, 24), number), x.bitwiseAND(F.lit(PLACES)))
+    runs = F.transform("begins", lambda begin, k: F.transform(F.slice("kmers", begin + 1, ends(k) - begin), hashed))
+    rows = _with(rows, keys, "every", F.sort_array(F.flatten(runs)))
+    slot = lambda x: F.shiftright(x, 58)
+    rows = _with(rows, keys, "least", F.filter("every", lambda x, k: (k < 2) | (slot(F.get("every", k - 2)) != slot(x))))
+
+    def value(x: Column, k: Column) -> Column:
+        second = F.get("least", k + 1)
+        second = F.when(slot(second) == slot(x), second)
+        one, two = F.shiftright(x, 24), F.shiftright(second, 24)
+        swapped = second.bitwiseAND(F.lit(PLACES)) < x.bitwiseAND(F.lit(PLACES))
+        return F.when((k == 0) | (slot(F.get("least", k - 1)) != slot(x)), F.when(swapped, F.hash(two, one)).otherwise(F.hash(one, two)))
+
+    return rows.select(*keys, F.sort_array(F.array_distinct(F.array_compact(F.transform("least", value)))).alias("fingerprint"))
+
+
+def _with(rows: DataFrame, kept: list[str], name: str, value: Column) -> DataFrame:
+    """The kept columns and a new one, which is computed once however often it is used."""
+    return rows.select(*kept, F.explode(F.array(value)).alias(name))
 
 
 def likeness(a: str, b: str) -> F.Column:

@@ -212,11 +212,12 @@ def test_fingerprints_follow_order_and_edits(spark, docs, rows, empty):
 
 def test_fingerprints_count_repeated_wording(spark):
     start, one, two = "begin here now ", "la la la mo ", "mo la mo mo "
-    texts = [(1, start + one * 2000), (2, start + two * 2000), (3, start + one * 1000), (4, "na " * 9000)]
+    texts = [(1, start + one * 2000), (2, start + two * 2000), (3, start + one * 1800), (4, "na " * 9000)]
     prints = {r.k: set(r.fingerprint) for r in fingerprints(spark.createDataFrame(texts, "k int, text string"), ["k"]).collect()}
     assert all(len(x) == 64 for x in prints.values())
     like = lambda a, b: len(prints[a] & prints[b]) / len(prints[a] | prints[b])
-    assert 1 > like(1, 3) > 0.1 and like(1, 2) < 0.9 and like(1, 4) == 0
+    # Both picks of a slot are common with a chance of 0.81, so about 0.68 of all values are.
+    assert 1 > like(1, 3) > 0.4 and like(1, 2) < 0.9 and like(1, 4) == 0
 
 
 def test_backoff_model_gives_probabilities(docs, rows, empty):
