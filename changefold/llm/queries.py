@@ -15,11 +15,14 @@ from changefold.llm.byte_pairs import decode_ids, encode_texts
 from changefold.llm.leaked_secrets import BASE_KINDS, find_secrets
 from changefold.llm.near_copies import near_copies
 from changefold.llm.order_minhash import fingerprints, likeness, with_next
+from changefold.llm.ranked_search import best_documents
 from changefold.llm.repeats import remove_repeats
+from changefold.llm.shingle_join import similar_texts
 from changefold.llm.surrogates import replace_entities
 from changefold.llm.tables import fold
 from changefold.llm.token_files import read_token_files, write_token_files
 from changefold.llm.toxicity import learn, score_toxicity
+from changefold.llm.whitening import fit_whitening, fixed_point, whiten
 from changefold.session import scratch_dir
 
 
@@ -115,3 +118,24 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.join(prints, ["bucket", "seat"]).select(
         "doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's coordinates along the 16 strongest components, each of variance one."""
+    vectors = fixed_point(read(spark, tables_dir, "embeddings"))
+    model = fit_whitening(vectors)
+    parts = F.lit(model.explained.tolist()).cast("array<double>")
+    return (whiten(vectors, model).filter("whitened is not null")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.element_at(parts, F.col("place") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def best_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), 10)
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 90 percent of their three-word shingles."""
+    return similar_texts(read(spark, tables_dir, "documents"), 90, 3)

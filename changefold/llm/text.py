@@ -80,13 +80,13 @@ def stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * _powers(len(values) + 1, _INVERSE)[starts])
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; lower: as if A-Z were a-z."""
+def words(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """The words of each text; lower: as if A-Z were a-z; between: for each byte value, whether it separates words."""
     data, offsets = utf8(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     edges = np.diff(inside)
     starts, ends = edges == 1, edges == -1
     cuts = offsets[1:-1]
