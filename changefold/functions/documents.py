@@ -72,6 +72,26 @@ def merge_nullable(left: Column, right: Column) -> Column:
             .otherwise(merge(left, right)))
 
 
+def _marked_number(v: Column) -> Column:
+    text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(text.startswith(NUMBER_MARK), F.substring(text, 2, 2_000_000_000))
+
+
+def integer(doc: Column, field: str) -> Column:
+    """A field of a document map as bigint; NULL unless it is a number without fraction or exponent."""
+    v = F.try_element_at(doc, F.lit(field))
+    text = _marked_number(v)
+    return (F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+            .when(~text.rlike("[.eE]"), text.try_cast("bigint")))
+
+
+def number(doc: Column, field: str) -> Column:
+    """A field of a document map as double; NULL unless it is a number."""
+    v = F.try_element_at(doc, F.lit(field))
+    return (F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "double"))
+            .otherwise(_marked_number(v).try_cast("double")))
+
+
 def _zone_literal(zone: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_+\-/:]+", zone):
         raise ValueError(f"bad time zone {zone!r}")

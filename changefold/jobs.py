@@ -447,6 +447,13 @@ def stream_merge_tables(spark, tables_dir, main_table="plm.part", ext_table="plm
     return J.merge_tables_result(spark, out)
 
 
+def stream_merge_changelog(spark, tables_dir, main_table="plm.part", ext_table="plm.part_attr"):
+    from changefold.streaming import join_history as J
+    out, ckpt, _ = _stream_dirs(spark, "stream-join-history")
+    _drain(lambda: J.start_merge_changelog(_record_stream(spark, tables_dir), out, ckpt, main_table, ext_table))
+    return J.merge_changelog_result(spark, out)
+
+
 def stream_sync_tables(spark, tables_dir):
     from changefold.streaming import jobs as J
     out, ckpt, quarantine = _stream_dirs(spark, "stream-sync")
@@ -529,3 +536,15 @@ def repartition_topic(spark, tables_dir, topic: str = "raw.plm.drawing", partiti
     out = run(records(spark, tables_dir), topic, partitions)
     gathered(out, "partition").write.partitionBy("partition").parquet(path)
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
+# ---- bills of material --------------------------------------------------------------
+
+def bom_change_impact(spark, tables_dir, group_id: str = "index-sync"):
+    from changefold.operators.bom import bom_change_impact as run
+    return run(records(spark, tables_dir), read_table(spark, tables_dir, "offset_marks"), group_id)
+
+
+def bom_weight_rollup(spark, tables_dir):
+    from changefold.operators.bom import bom_weight_rollup as run
+    return run(records(spark, tables_dir))

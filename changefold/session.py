@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Timestamps are compared in UTC, AQE re-plans
 # joins and shuffles at run time and splits skewed join partitions.
@@ -59,3 +59,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique (not yet existing) path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/changefold/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once below the checkpoint root and read it back.
+
+    Later steps of an iterative job then start from files that every executor
+    reaches: the plan stays short, and a lost executor costs no earlier work.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,11 +14,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changefold.records import RECORDS_SCHEMA
+from changefold.sinks.files import gathered
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,15 +52,20 @@ def _committed(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class BatchTable:
-    """An idempotent per-micro-batch Parquet sink and its latest-row view."""
+    """An idempotent per-micro-batch Parquet sink and its latest-row view.
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    With ``folders`` (columns) each batch is written in folders by their values,
+    so that readers who filter on them open only those files.
+    """
+
+    def __init__(self, path: str, folders: tuple[str, ...] = ()):
+        self.path, self.folders = path.rstrip("/"), folders
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch_id={batch_id}"
         if not _committed(df.sparkSession, target + "/attempt=*"):
-            df.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
+            rows = gathered(df, *self.folders) if self.folders else df
+            rows.write.partitionBy(*self.folders).parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
         done = _committed(spark, self.path + "/batch_id=*/attempt=*")
@@ -68,9 +74,14 @@ class BatchTable:
         rows = spark.read.schema(schema + ", batch_id long, attempt string").option("basePath", self.path)
         return rows.parquet(*done).drop("attempt")
 
-    def latest(self, spark: SparkSession, schema: str, keys: list[str]) -> DataFrame:
-        """Per key, the row of the highest batch that emitted it."""
+    def latest(self, spark: SparkSession, schema: str, keys: list[str], before: int | None = None,
+               where: Column | None = None) -> DataFrame:
+        """Per key, the row of the highest batch that emitted it (of the batches before one, if given)."""
         rows = self.read_all(spark, schema)
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < before)
+        if where is not None:
+            rows = rows.filter(where)
         w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
         return rows.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank", "batch_id")
 
