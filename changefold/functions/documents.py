@@ -92,6 +92,13 @@ def number(doc: Column, field: str) -> Column:
             .otherwise(_marked_number(v).try_cast("double")))
 
 
+def string(doc: Column, field: str) -> Column:
+    """A field of a document map as text; NULL unless it is a string."""
+    v = F.try_element_at(doc, F.lit(field))
+    text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(~text.startswith(NUMBER_MARK), text)
+
+
 def _zone_literal(zone: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_+\-/:]+", zone):
         raise ValueError(f"bad time zone {zone!r}")

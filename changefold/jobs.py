@@ -538,6 +538,35 @@ def repartition_topic(spark, tables_dir, topic: str = "raw.plm.drawing", partiti
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
+# ---- typed tables, references and schemas ---------------------------------------------
+
+def load_typed_table(spark, tables_dir, path: str | None = None):
+    """Load the merged part documents into a typed table below ``path``, replacing what it held."""
+    from changefold.operators.typed import PART_COLUMNS, typed_rows
+    from changefold.session import scratch_dir
+    from changefold.sinks.files import replace_table
+    rows = typed_rows(sync_merged_table(spark, tables_dir), PART_COLUMNS)
+    return replace_table(rows, path or scratch_dir(spark, "typed-parts"))
+
+
+def bom_line_search_documents(spark, tables_dir):
+    """Documents of bill-of-material lines that show their parent and child part, one output per index."""
+    from pyspark.sql import functions as F
+    from changefold.plans.enrich import with_references
+    from changefold.sinks.files import write_index_topics
+    synced = sync_tables(spark, tables_dir)
+    lines = synced.filter(F.col("index").isin(*[f"merged.plm.bom_line_{x}" for x in "abcd"]))
+    parts = synced.filter(F.col("index") == "merged.plm.part")
+    return write_index_topics(spark, with_references(
+        lines, parts, {"parent_part": "parent_id", "child_part": "child_id"}, ("part_no", "name", "status")))
+
+
+def schema_version_drift(spark, tables_dir):
+    from changefold.operators.schemas import schema_version_drift as run
+    return run(records(spark, tables_dir), read_table(spark, tables_dir, "record_schemas"),
+               read_table(spark, tables_dir, "schema_versions"))
+
+
 # ---- bills of material --------------------------------------------------------------
 
 def bom_change_impact(spark, tables_dir, group_id: str = "index-sync"):

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.functions.order import current_record_aggs, pick_current, with_spans
 from changefold.records import evaluated_once, is_object
 
 POSITION = ["topic", "partition", "offset"]
@@ -112,35 +111,35 @@ def cdc_update_diffs(envelopes: DataFrame) -> DataFrame:
 
 
 def cdc_latest_rows(envelopes: DataFrame) -> DataFrame:
-    """Current row of each (source table, id): the last valid envelope decides."""
-    e = with_spans(valid_envelopes(envelopes).filter(F.col("id").isNotNull()), ("source_table", "id"))
-    agg = e.groupBy("source_table", "id").agg(
-        *current_record_aggs("cur", F.struct("op", F.to_json("after").alias("row")), F.lit(True),
-                             spans=F.col("spans")))
-    cur = pick_current(agg, "cur")
+    """Current row of each (source table, id): the valid envelope of greatest offset decides."""
+    e = valid_envelopes(envelopes).filter(F.col("id").isNotNull())
+    row = F.struct("op", F.to_json("after").alias("row"))
+    cur = e.groupBy("source_table", "id").agg(F.max_by(row, F.struct("offset", "partition")).alias("cur"))
     return (cur.filter(F.col("cur.op").isin("c", "u", "r"))
             .select("source_table", "id", F.col("cur.row").alias("row")))
 
 
 def rename_links(envelopes: DataFrame) -> DataFrame:
-    """``topic, src, dst``: primary-key changes; per old id the greatest-offset link counts."""
+    """``topic, src, dst, at``: every primary-key change, with its place in the log."""
     e = valid_envelopes(envelopes).filter(F.col("op") == "c")
     old = F.filter(F.coalesce(F.col("headers"), F.array()), lambda h: h["key"] == OLD_KEY_HEADER)
-    e = e.withColumn("src", key_id(F.try_element_at(old, F.lit(1))["value"])).filter(F.col("src").isNotNull())
-    return (e.groupBy("topic", "src").agg(F.max_by("id", F.struct("offset", "partition")).alias("dst"))
-            .filter(F.col("dst").isNotNull()))
+    return (e.select("topic", key_id(F.try_element_at(old, F.lit(1))["value"]).alias("src"), F.col("id").alias("dst"),
+                     F.struct("offset", "partition").alias("at"))
+            .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()))
 
 
 def key_rename_chains(envelopes: DataFrame) -> DataFrame:
     """Each rename chain's first and final id, by pointer jumping.
 
+    An id that no link leads to starts a chain; of several links from one id, the one of greatest offset counts.
     Every round doubles the distance that each pointer covers.  A chain is never
     longer than the number of links, so a pointer that still moves beyond that
     distance runs in a circle: it has no final id, and its chain gives no row.
     """
-    links = rename_links(envelopes).checkpoint()
+    every = rename_links(envelopes).checkpoint()
+    links = every.groupBy("topic", "src").agg(F.max_by("dst", "at").alias("dst"))
     n_links, reach = links.count(), 1
-    starts = links.join(links.select("topic", F.col("dst").alias("src")), ["topic", "src"], "left_anti")
+    starts = links.join(every.select("topic", F.col("dst").alias("src")), ["topic", "src"], "left_anti")
     ptr = links.select("topic", "src", "dst", F.lit(1).cast("long").alias("n"))
     while reach <= n_links:
         onward = ptr.select("topic", F.col("src").alias("dst"), F.col("dst").alias("onward"), F.col("n").alias("more"))

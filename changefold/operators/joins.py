@@ -100,11 +100,14 @@ def merge_shared_extension(spark, records: DataFrame, specs, ext_table: str = "p
 
 
 def orphan_extension_keys(spark, records: DataFrame, specs) -> DataFrame:
-    """Keys live on exactly one side of a pair: ``main_table, key, live_side``."""
-    from changefold.plans.specs import routes_frame, spec_topics
-    pairs = [s for s in specs if s.mode == "merge"]
+    """Keys live on exactly one side of a pair: ``main_table, ext_table, key, live_side``.
+
+    Each pair of tables is judged by itself, once, whatever rules its specs name.
+    """
+    from changefold.plans.specs import routes_frame, spec_names, spec_topics
+    pairs = list({(s.main_table, s.ext_table): s for s in specs if s.mode == "merge"}.values())
     routed = route_by_specs(records, routes_frame(spark, pairs), spec_topics(pairs))
     f = fold_sides(routed, ("spec", "main_table", "key"))
     return (f.filter(live("m") != live("e"))
-            .select("main_table", "key", F.when(live("m"), F.lit("main")).otherwise(F.lit("ext")).alias("live_side"))
-            .distinct())
+            .select("main_table", spec_names()[1].alias("ext_table"), "key",
+                    F.when(live("m"), F.lit("main")).otherwise(F.lit("ext")).alias("live_side")))

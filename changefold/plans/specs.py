@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.functions.sizing import BROADCAST_ROWS, sized_broadcast
@@ -60,6 +60,11 @@ class SyncSpec:
                 raise ValueError(f"invalid table name {name!r} in sync spec")
 
 
+def spec_names(spec: str = "spec") -> Column:
+    """Main, extension (empty if none) and metadata table of a ``spec_id`` column, as an array that compares by name."""
+    return F.split(spec, "[|]")
+
+
 def normalized_specs(sync_specs: DataFrame) -> DataFrame:
     """Distinct specs with resolved names: ext NULL when empty, metadata defaulted."""
     return (sync_specs

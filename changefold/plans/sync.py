@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
 from changefold.operators.joins import fold_sides, live, pick_sides, route_by_specs, side_aggs
-from changefold.plans.specs import SyncSpec, metadata_routes, routes_frame, shared_indexes, spec_topics
+from changefold.plans.specs import SyncSpec, metadata_routes, routes_frame, shared_indexes, spec_names, spec_topics
 from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, invalid_reason, with_kind
 
 
@@ -49,7 +49,7 @@ def index_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC", resolve:
 
     With ``resolve``, an index fed by several specs keeps, per key, the
     document of the spec whose latest contributing change is newest (ties:
-    the greater spec id), which is what a compacted output topic holds.
+    the greater extension, then metadata table), which is what a compacted output topic holds.
     """
     out = spec_docs(folded, rules, zone)
     if resolve:
@@ -71,7 +71,7 @@ def spec_docs(folded: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFra
 
 def resolve_shared(docs: DataFrame) -> DataFrame:
     """One row per (index, key) when several specs feed an index."""
-    best = F.max_by(F.struct("doc", "spec", "changed_at"), F.struct("changed_at", "spec"))
+    best = F.max_by(F.struct("doc", "spec", "changed_at"), F.struct("changed_at", spec_names()))
     return (docs.groupBy("index", "key").agg(best.alias("b"))
             .select("index", "key", F.col("b.doc").alias("doc"), F.col("b.spec").alias("spec"),
                     F.col("b.changed_at").alias("changed_at")))

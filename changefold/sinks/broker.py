@@ -47,4 +47,6 @@ def start_positions(records: DataFrame, marks: DataFrame) -> DataFrame:
     starts = every.join(own, ["group_id", "topic", "partition"], "left").select(
         "group_id", "topic", F.struct(F.col("partition").cast("string"), F.coalesce("next_offset", F.lit(EARLIEST).cast("long"))).alias("start"))
     topics = starts.groupBy("group_id", "topic").agg(F.map_from_entries(F.collect_list("start")).alias("starts"))
-    return topics.groupBy("group_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "starts")))).alias("positions"))
+    found = topics.groupBy("group_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "starts")))).alias("positions"))
+    return (marks.select("group_id").distinct().join(found, "group_id", "left")
+            .select("group_id", F.coalesce("positions", F.lit("{}")).alias("positions")))

@@ -8,6 +8,8 @@ to a fresh folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -117,6 +119,36 @@ def archive_topics(spark: SparkSession, records: DataFrame, path: str, fmt: str
     return read(path).select(*RECORD_COLUMNS)
 
 
+# ---- replaced tables ---------------------------------------------------------
+
+def _last_version(spark: SparkSession, path: str):
+    versions = _read_or_none(spark.read.schema("version long, folder string").parquet, path + "/versions")
+    return versions and versions.agg(F.max(F.struct("version", "folder"))).first()[0]
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the whole content of a table below ``path``; returns it read back.
+
+    The rows go to a folder of their own, which readers see once it is complete
+    and named in ``versions``.  Earlier content stays readable for jobs that
+    began with it.
+    """
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    last = _last_version(spark, path)
+    df.write.parquet(f"{path}/data/{folder}")
+    spark.createDataFrame([(last.version + 1 if last else 0, folder)], "version long, folder string").coalesce(1) \
+        .write.mode("append").parquet(path + "/versions")
+    return read_replaced(spark, path)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table written by :func:`replace_table`."""
+    last = _last_version(spark, path)
+    if last is None:
+        raise ValueError(f"no table below {path}")
+    return spark.read.parquet(f"{path}/data/{last.folder}")
+
+
 # ---- one-off outputs ----------------------------------------------------------
 
 def write_compacted(spark: SparkSession, compacted: DataFrame, path: str | None = None) -> DataFrame:

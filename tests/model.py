@@ -169,14 +169,14 @@ def sync_tables(records, tables_dir):
     """Per (index, key) the converted document (None for a tombstone).
 
     When several specs feed one index, the spec whose current rows carry the
-    newest timestamp wins (ties: the greater spec id).
+    newest timestamp wins (ties: the greater extension, then metadata table).
     """
     dates, codes = rules(tables_dir)
     best = {}
     cur = latest(records)
     for main, ext, meta in specs(tables_dir):
         index = "merged." + main
-        spec_id = f"{main}|{ext or ''}|{meta}"
+        names = (ext or "", meta)
         mt = "raw." + main
         keys = {k for (t, k) in cur if t == mt} | ({k for (t, k) in cur if t == "raw." + ext} if ext else set())
         for k in keys:
@@ -195,7 +195,7 @@ def sync_tables(records, tables_dir):
                     continue
                 doc = convert(parse(m["value"]), dates[meta], codes[meta]) if classify(m["value"]) == "upsert" else None
                 changed = m["t"]
-            rank = (changed, spec_id)
+            rank = (changed, names)
             if (index, k) not in best or rank > best[(index, k)][0]:
                 best[(index, k)] = (rank, doc)
     return {k: v[1] for k, v in best.items()}

@@ -5,7 +5,9 @@ import json
 
 from changefold.operators.cdc import cdc_unwrap, key_rename_chains, quarantine_envelopes
 from changefold.operators.compaction import latest_by_key
+from changefold.plans.sync import resolve_shared
 from changefold.records import RECORDS_SCHEMA, read_records
+from changefold.sinks.broker import start_positions
 from changefold.streaming.runner import BatchTable
 
 T0 = dt.datetime(2026, 1, 1)
@@ -58,3 +60,20 @@ def test_half_written_batches_are_not_read(spark, tmp_path):
     table.write(rows, 0)
     table.write(rows, 0)
     assert [(r.k, r.n, r.batch_id) for r in table.read_all(spark, "k string, n long").collect()] == [("a", 1, 0)]
+
+
+def test_a_rename_chain_starts_where_no_link_leads(spark):
+    # 1 was renamed to 2 and later to 3: the last one counts, yet 2 is no start.
+    found = {tuple(r)[1:] for r in key_rename_chains(_renames(spark, [(1, 2), (1, 3), (2, 4)])).collect()}
+    assert found == {(1, 3, 1)}
+
+
+def test_an_unnamed_extension_ranks_below_any_other(spark):
+    rows = [("i", "k", spec, doc, T0) for spec, doc in (("m||m", "none"), ("m|a|m", "a"), ("m|a.b|m", "a.b"))]
+    best = resolve_shared(spark.createDataFrame(rows, "index string, key string, spec string, doc string, changed_at timestamp"))
+    assert [r.doc for r in best.collect()] == ["a.b"]
+
+
+def test_groups_resume_an_empty_log_too(spark):
+    marks = spark.createDataFrame([("g", "t", 0, 5)], "group_id string, topic string, partition int, next_offset long")
+    assert start_positions(spark.createDataFrame([], RECORDS_SCHEMA), marks).collect() == [("g", "{}")]
