@@ -2,25 +2,18 @@
 
 A sketch has 256 buckets. Each keeps the least shingle hash that fell into it as a count of leading
 zeros and ten mantissa bits, two bytes in all. Some buckets make a band, fewer for lower thresholds; texts
-that share a band and whose sketches agree well enough, corrected for chance collisions, are compared in full.
-
-Texts with equal sets count as one from the start. Large groups don't need all their pairs: a few times,
-every text is compared with its closest partner in another component; then all likely pairs that still
-lie in different components are.
+that share a band, directly or through others, meet in a block. There, texts whose sketches agree well
+enough, corrected for chance collisions, are compared in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.components import components
-from changefold.llm.tables import stored, with_row_id
-from changefold.llm.text import mixed, slices, stretches, windows, words
+from changefold.llm.blocks import Block, Keys, Search, linked_texts
+from changefold.llm.text import mixed
 
 BUCKETS = 256
 #: Chance at most that a pair right at the threshold shares no band.
@@ -30,29 +23,6 @@ MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3
 #: Sketch estimates this many standard deviations below the threshold are still confirmed in full.
 SLACK = 4.0
-#: How often texts look for their closest partner before all remaining pairs are compared.
-CLOSEST_ROUNDS = 3
-#: Texts of one band compared in one piece; larger bands are compared piece by piece.
-PIECE = 1000
-
-
-def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes in ascending order per text, and where each text's begin.
-
-    Letters A-Z count as a-z. A text of fewer words than ``size`` has its whole sequence as one shingle.
-    """
-    found = words(column, lower=True)
-    starts, hashes = windows(found, size)
-    text = np.searchsorted(found.first, starts, side="right") - 1
-    counts = np.diff(found.first)
-    short = np.flatnonzero((counts > 0) & (counts < size))
-    hashes = np.concatenate([hashes, stretches(found.hashes, found.first[short], found.first[short + 1])])
-    text = np.concatenate([text, short])
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return hashes[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
 
 
 def registers(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -91,137 +61,58 @@ def similarity(one: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.clip((equal - CHANCE) / (1 - CHANCE), 0, 1), used
 
 
-def _sketch(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), size)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_id"), pa.array(np.diff(first).astype(np.int64)),
-                 pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
-                 pa.array([row.tobytes() for row in registers(hashes, first)], pa.binary())],
-                ["doc_id", "row_id", "n_shingles", "set_id", "sketch"])
-    return run
-
+def _band_keys(percent: int) -> Keys:
+    def keys_of(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = bands(registers(hashes, first), band_rows(percent))
+        return np.repeat(np.arange(len(keys)), keys.shape[1]), keys.ravel()
+    return keys_of
 
-def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                ["node", "shingles"])
-    return run
 
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
-
-
-def _band_keys(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, PIECE) for b in batches for k in range(0, b.num_rows, PIECE)):
-            keys = bands(_matrix(batch.column("sketch")), rows)
-            node = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(node)], ["key", "node"])
-    return run
-
-
-def _pairs(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Likely pairs within each piece of a band: each text's closest partner, or all across components."""
+def _compare(percent: int) -> Search:
+    """Compare sketches, the likeliest partners first, and link what full sets confirm."""
     goal = percent / 100
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, likeness = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-            for crossing, group in zip(batch.column("crossing").to_pylist(), batch.column("members"), strict=True):
-                rows = group.values
-                node, size, piece, part = (rows.field(x).to_numpy() for x in ("node", "n_shingles", "piece", "component"))
-                sketches = _matrix(rows.field("sketch"))
-                for i in range(len(node)):
-                    fits = (np.minimum(size, size[i]) * 100 >= np.maximum(size, size[i]) * percent) & (node != node[i])
-                    if crossing:
-                        fits &= piece != piece[i]
-                    fits &= part != part[i]
-                    if not closest:
-                        fits &= node > node[i]
-                    others = np.flatnonzero(fits)
-                    if not len(others):
-                        continue
-                    found, used = similarity(sketches[i], sketches[others])
-                    # The buckets used are a sample, without repetition, of both texts' shingles.
-                    union = (size[i] + size[others]) / (1 + goal)
-                    left_out = np.maximum(union - used, 1) / np.maximum(union - 1, 1)
-                    likely = found >= goal - SLACK * np.sqrt(goal * (1 - goal) / used * left_out)
-                    others, found = others[likely], found[likely]
-                    if closest and len(others):
-                        best = found.argmax()
-                        others, found = others[best : best + 1], found[best : best + 1]
-                    a.append(np.full(len(others), node[i]))
-                    b.append(node[others])
-                    likeness.append(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b, likeness)], ["a", "b", "likeness"])
-    return run
-
-
-def _likely_pairs(nodes: DataFrame, percent: int, parts: DataFrame | None, closest: bool) -> DataFrame:
-    keys = nodes.select("node", "sketch").mapInArrow(_band_keys(band_rows(percent)), "key long, node long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    if parts is None:
-        nodes = nodes.withColumn("component", F.col("node"))
-    else:
-        nodes = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pieces = F.ceil(F.col("size") / PIECE).cast("int")
-    members = (keys.join(shared, "key").join(nodes, "node")
-               .withColumn("piece", F.pmod(F.xxhash64("node"), pieces).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1))))
-    groups = (members.groupBy("key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
-              .agg(F.collect_list(F.struct("node", "n_shingles", "piece", "component", "sketch")).alias("members"))
-              .select((F.col("low") < F.col("high")).alias("crossing"), "members"))
-    if parts is not None:
-        groups = groups.filter(F.array_min("members.component") < F.array_max("members.component"))
-    pairs = groups.mapInArrow(_pairs(percent, closest), "a long, b long, likeness double")
-    if closest:
-        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    one, two = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(one, "a").join(two, "b").withColumn("common", common)
-            .filter(F.col("common") * 100 >= (F.size("a_set") + F.size("b_set") - F.col("common")) * percent).select("a", "b"))
+    def search(block: Block) -> None:
+        first = np.concatenate([[0], np.cumsum(block.sizes)])
+        sketches = registers(np.concatenate(block.sets), first)
+        for k in np.flatnonzero(block.asked).tolist():
+            others = np.flatnonzero(block.open(k, np.arange(len(block.sets)), percent))
+            if not len(others):
+                continue
+            found, used = similarity(sketches[k], sketches[others])
+            # The buckets used are a sample, without repetition, of both texts' shingles.
+            union = (block.sizes[k] + block.sizes[others]) / (1 + goal)
+            left_out = np.maximum(union - used, 1) / np.maximum(union - 1, 1)
+            likely = found >= goal - SLACK * np.sqrt(goal * (1 - goal) / used * left_out)
+            for other in others[likely][np.argsort(-found[likely], kind="stable")].tolist():
+                if block.group[k] == block.group[other]:
+                    continue
+                one, two = block.sets[k], block.sets[other]
+                common = int((two[np.minimum(np.searchsorted(two, one), len(two) - 1)] == one).sum())
+                if 100 * common >= percent * (len(one) + len(two) - common):
+                    block.link(k, other)
+    return search
 
 
 def near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFrame:
     """Group rows whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    Returns for each row ``doc_id``, ``row_id``, ``n_shingles``, ``component_id`` (the least row_id that
-    links lead to) and ``kept`` (whether it is that row). ``row_id`` is the doc_id where there is one. Null and empty texts link with nothing. Rows without a
-    doc_id go by a hash of their text; different texts under one doc_id share a component.
+    Returns for each row ``doc_id``, ``text_id`` (a hash of the text), ``n_shingles``, ``component_id`` (the least
+    doc_id that links lead to, null if no row there has one) and ``kept`` (whether the row stays for its group).
+    Null and empty texts link with nothing and stay. Different texts under one doc_id are told apart.
     """
-    sketches = stored(with_row_id(docs).mapInArrow(
-        _sketch(shingle), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_id long, n_shingles long, set_id long, sketch binary"), "sketches")
-    full = sketches.filter("n_shingles > 0")
-    nodes = stored(full.groupBy("set_id", "n_shingles").agg(F.min("row_id").alias("node"), F.first("sketch").alias("sketch")), "sketches")
-    closest = stored(_likely_pairs(nodes, percent, None, closest=True), "pairs")
-    involved = closest.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    texts = with_row_id(docs).select("row_id", "text").join(involved, "row_id", "left_semi")
-    sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>"), "sets")
-    links = stored(_confirmed(closest, sets, percent), "links")
-    parts = components(links)
-    for turn in range(1, CLOSEST_ROUNDS + 1):
-        more = _confirmed(_likely_pairs(nodes, percent, parts, closest=turn < CLOSEST_ROUNDS), sets, percent)
-        links = stored(links.unionByName(more), "links")
-        parts = components(links)
-    classes = (nodes.join(parts, "node", "left").select("set_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
-    component = F.coalesce("component_id", "row_id")
-    return (sketches.join(classes, ["set_id", "n_shingles"], "left")
-            .select("doc_id", "row_id", "n_shingles", component.alias("component_id"), (component == F.col("row_id")).alias("kept")))
+    return linked_texts(docs, shingle, _band_keys(percent), _compare(percent)).withColumnRenamed("is_first", "kept")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, shingle: int = 5) -> DataFrame:
-    """One row of each group of near-copies, with all its columns; texts that link with nothing all stay."""
-    row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    gone = near_copies(docs, percent, shingle).filter(~F.col("kept")).select(F.col("row_id").alias("_row"))
-    return docs.withColumn("_row", row).join(gone, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+    """One row of each group of near-copies, with all its columns; texts that link with nothing all stay.
+
+    Of rows equal in doc_id and text one stays, unless they have no words.
+    """
+    gone = near_copies(docs, percent, shingle).filter(~F.col("kept")).select("doc_id", "text_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_id"),
+                       F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words")).alias("rows")
+    gone = gone.alias("gone")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("gone.doc_id")) & (F.col("rows.text_id") == F.col("gone.text_id"))
+    kept = rows.filter("has_words").join(gone, same, "left_anti").dropDuplicates(["doc_id", "text_id"])
+    return kept.unionByName(rows.filter("not has_words")).select("row.*")

@@ -63,7 +63,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-copies."""
-    return near_copies(read(spark, tables_dir, "documents"), 85).drop("row_id")
+    return near_copies(read(spark, tables_dir, "documents"), 85).drop("text_id")
 
 
 def texts_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

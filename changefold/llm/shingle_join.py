@@ -5,27 +5,19 @@ shingles. The search merges the short lists with a heap and looks the texts foun
 lists by binary probes (DivideSkip); it is exact.
 
 It runs in many small blocks. Shingle sets of a size are cut by hash into one part more than two similar
-sets have different shingles, so that such sets agree in a whole part. Sets that do, directly or through
-others, are a block. Equal sets count as one, and a block gives no more links than hold it together.
+sets have different shingles, so that such sets agree in a whole part; sets that do meet in a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from heapq import merge
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changefold.llm.components import components
-from changefold.llm.near_copies import shingle_sets
-from changefold.llm.tables import stored, with_row_id
-from changefold.llm.text import mixed, slices
+from changefold.llm.blocks import Block, Keys, Search, linked_texts
+from changefold.llm.text import mixed
 
-#: Sets in a piece of a block; a larger block is searched piece by piece.
-PIECE = 1000
 #: Sets are cut alike up to this ratio of sizes.
 STEP = 1.25
 #: Least occurrences in the short lists that make a candidate.
@@ -36,12 +28,6 @@ DEPTH = 4
 PROBES = 16
 
 
-def _identity(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of each whole set."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(0x2545F4914F6CDD1D)))])
-    return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
-
-
 def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Set and key for every part of every set. Similar sets of different shingles have a key in common."""
     sizes = np.diff(first)
@@ -76,91 +62,41 @@ def part_keys(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     return np.concatenate(sets), np.concatenate(keys)
 
 
-def search(sets: list[np.ndarray], asked: np.ndarray, piece: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between sets of sorted shingles, of which at least one is asked for, as many as hold groups together.
-
-    Where there are two pieces, only sets of different pieces are compared.
-    """
-    sizes = np.array([len(x) for x in sets])
-    shingles, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-    own = np.split(inverse, np.cumsum(sizes)[:-1])
-    postings = np.sort(inverse * len(sets) + np.repeat(np.arange(len(sets)), sizes))
-    begins = np.searchsorted(postings, np.arange(len(shingles) + 1) * len(sets))
-    lengths = np.diff(begins)
-    group = np.arange(len(sets))
-    two_pieces, links = piece.min() != piece.max(), []
-    for k in np.flatnonzero(asked).tolist():
-        least = -(-int(sizes[k]) * percent // 100)
-        lists = own[k][np.argsort(lengths[own[k]], kind="stable")]
-        aside = max(least - NEEDED, 0)
-        short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        short = short[lengths[short] > 1]
-        members = np.fromiter(merge(*((postings[begins[x] : begins[x + 1]] - x * len(sets)).tolist() for x in short.tolist())), np.int64)
-        found, counts = np.unique(members, return_counts=True)
-        fits = (counts >= least - aside) & (group[found] != group[k]) & (np.minimum(sizes[found], sizes[k]) * 100 >= np.maximum(sizes[found], sizes[k]) * percent)
-        if two_pieces:
-            fits &= piece[found] != piece[k]
-        found, counts = found[fits], counts[fits]
-        # 100 * common >= percent * union, solved for what both have in common.
-        overlap = -(-percent * (sizes[found] + sizes[k]) // (100 + percent))
-        for start in range(0, len(long), PROBES):
-            if not len(found):
-                break
-            codes = long[start : start + PROBES, None] * len(sets) + found
-            at = np.minimum(np.searchsorted(postings, codes), len(postings) - 1)
-            counts = counts + (postings[at] == codes).sum(axis=0)
-            possible = counts + max(len(long) - start - PROBES, 0) >= overlap
-            found, counts, overlap = found[possible], counts[possible], overlap[possible]
-        for other in found[counts >= overlap].tolist():
-            if group[other] != group[k]:
-                group[group == group[other]] = group[k]
-                links.append((k, other))
-    return links
-
-
-def _describe(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), size)
-            owner, keys = part_keys(hashes, first, percent)
-            order = np.argsort(owner, kind="stable")
-            begins = np.searchsorted(owner[order], np.arange(batch.num_rows + 1)).astype(np.int32)
-            sizes = np.diff(first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_id"), pa.array(sizes.astype(np.int64)), pa.array(_identity(hashes, first).view(np.int64), mask=sizes == 0),
-                 pa.ListArray.from_arrays(pa.array(begins), pa.array(keys[order].view(np.int64)))], ["doc_id", "row_id", "n_shingles", "node", "keys"])
-    return run
-
-
-def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([pa.array(_identity(hashes, first).view(np.int64)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["node", "shingles"])
-    return run
-
-
-def _links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each block between sets of which at least one is ``asked`` for.
-
-    blocks: ``node``, ``block`` and ``asked``. The sets asked for are dealt to pieces, and so are the others;
-    each piece asked for is searched by itself and against all other pieces.
-    """
-    sizes = blocks.groupBy("block").agg(*(F.ceil(F.count_if(x) / PIECE).cast("int").alias(name) for name, x in (("n_asked", F.col("asked")), ("n_other", ~F.col("asked")))))
-    own = F.when(F.col("asked"), F.pmod(F.xxhash64("node"), "n_asked")).otherwise(F.col("n_asked") + F.pmod(F.xxhash64("node"), "n_other")).cast("int")
-    last = F.when(F.col("asked"), F.col("n_asked") + F.col("n_other")).otherwise(F.col("n_asked")) - 1
-    dealt = (blocks.join(sizes, "block").filter("n_asked > 0").withColumn("piece", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-             .select("node", "block", "asked", "piece", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")))
-
-    def run(table: pa.Table) -> pa.Table:
-        node, asked, piece = (table[x].to_numpy() for x in ("node", "asked", "piece"))
-        whole = table["shingles"].combine_chunks()
-        found = search([x.values.to_numpy() for x in whole], asked, piece, percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": node[a], "b": node[b]})
-
-    return dealt.join(sets, "node").groupBy("block", "low", "high").applyInArrow(run, "a long, b long")
+def _part_keys(percent: int) -> Keys:
+    return lambda hashes, first: part_keys(hashes, first, percent)
+
+
+def _divide_skip(percent: int) -> Search:
+    def search(block: Block) -> None:
+        n, sizes = len(block.sets), block.sizes
+        shingles, inverse = np.unique(np.concatenate(block.sets), return_inverse=True)
+        own = np.split(inverse, np.cumsum(sizes)[:-1])
+        postings = np.sort(inverse * n + np.repeat(np.arange(n), sizes))
+        begins = np.searchsorted(postings, np.arange(len(shingles) + 1) * n)
+        lengths = np.diff(begins)
+        for k in np.flatnonzero(block.asked).tolist():
+            least = -(-int(sizes[k]) * percent // 100)
+            lists = own[k][np.argsort(lengths[own[k]], kind="stable")]
+            aside = max(least - NEEDED, 0)
+            short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
+            short = short[lengths[short] > 1]
+            members = np.fromiter(merge(*((postings[begins[x] : begins[x + 1]] - x * n).tolist() for x in short.tolist())), np.int64)
+            found, counts = np.unique(members, return_counts=True)
+            fits = (counts >= least - aside) & block.open(k, found, percent)
+            found, counts = found[fits], counts[fits]
+            # 100 * common >= percent * union, solved for what both have in common.
+            overlap = -(-percent * (sizes[found] + sizes[k]) // (100 + percent))
+            for start in range(0, len(long), PROBES):
+                if not len(found):
+                    break
+                codes = long[start : start + PROBES, None] * n + found
+                at = np.minimum(np.searchsorted(postings, codes), len(postings) - 1)
+                counts = counts + (postings[at] == codes).sum(axis=0)
+                possible = counts + max(len(long) - start - PROBES, 0) >= overlap
+                found, counts, overlap = found[possible], counts[possible], overlap[possible]
+            for other in found[counts >= overlap].tolist():
+                block.link(k, other)
+    return search
 
 
 def similar_texts(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataFrame:
@@ -171,33 +107,4 @@ def similar_texts(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataF
     whole sequence as one. Null and empty texts link with nothing. Rows without a doc_id link like others, and
     have a null component_id if no row of their group has one.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = stored(with_row_id(docs).mapInArrow(_describe(shingle, percent), f"doc_id {kind}, row_id long, n_shingles long, node long, keys array<long>"), "sets")
-    full = rows.filter("node is not null")
-    nodes = stored(full.groupBy("node").agg(F.min("row_id").alias("row_id"), F.min("doc_id").alias("least"), F.first("keys").alias("keys")), "sets")
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("key", "hub")
-    blocks = components(keys.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    blocks = blocks.select("node", F.col("component").alias("block"))
-    blocks = stored(blocks.unionByName(blocks.select(F.col("block").alias("node"), "block")).distinct(), "blocks")
-    texts = with_row_id(docs).join(nodes.join(blocks, "node").select("row_id").distinct(), "row_id", "left_semi")
-    sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-
-    # Large blocks: everything against one piece first, then all that is not yet in the block's largest group.
-    pieces = blocks.groupBy("block").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
-    sized = blocks.join(pieces, "block")
-    links = stored(_links(sized.select("node", "block", (F.pmod(F.xxhash64("block", "node"), "pieces") == 0).alias("asked")), sets, percent), "links")
-    parts = components(links)
-    large = sized.filter("pieces > 1").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counts = large.groupBy("block", "component").count()
-    largest = counts.groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    rest = stored(large.join(largest, "block").select("node", "block", (F.col("component") != F.col("largest")).alias("asked")), "blocks")
-    if not rest.filter("asked").isEmpty():
-        links = stored(links.unionByName(_links(rest, sets, percent)), "links")
-        parts = components(links)
-
-    classes = nodes.join(parts, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
-    ids = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = classes.join(ids, "component").select("node", "component_id")
-    return (rows.join(classes, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+    return linked_texts(docs, shingle, _part_keys(percent), _divide_skip(percent)).select("doc_id", "n_shingles", "component_id")

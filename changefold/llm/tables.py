@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.session import scratch_dir
+from changefold.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once below ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then read files that every executor reaches, so a lost executor costs no earlier work.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["columns_of", "fold", "stored", "with_row_id"]
 
 
 def with_row_id(docs: DataFrame) -> DataFrame:

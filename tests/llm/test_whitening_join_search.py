@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from changefold.llm import shingle_join
+from changefold.llm import blocks
 from changefold.llm.ranked_search import best_documents
 from changefold.llm.shingle_join import similar_texts
 from changefold.llm.whitening import fit_whitening, fixed_point, orthogonal_columns, pivoted_cholesky, whiten
@@ -38,7 +38,7 @@ def rows():
 
 @pytest.mark.parametrize("piece", [1000, 4])
 def test_similar_texts_against_all_pairs(spark, monkeypatch, piece):
-    monkeypatch.setattr(shingle_join, "PIECE", piece)
+    monkeypatch.setattr(blocks, "PIECE", piece)
     data = rows()
     sets = []
     for _, text, *_ in data:
