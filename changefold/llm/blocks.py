@@ -1,9 +1,9 @@
 """Groups of texts linked by the similarity of their word shingles, found block by block.
 
 Keys deal the texts to blocks: texts that share a key, directly or through others, are in one block. Each
-text's full set of shingles then goes to its block once, and a search there compares them. Texts with equal
-sets count as one from the start, and a block gives no more links than hold its groups together, however
-large they are.
+text's full set of shingles then goes to its block once, and a search there compares them. Blocks too large
+for that are searched key by key. Texts with equal sets count as one from the start, and a search gives no
+more links than hold its groups together, however large they are.
 """
 
 from __future__ import annotations
@@ -123,20 +123,26 @@ def linked_texts(docs: DataFrame, shingle: int, keys_of: Keys, search: Search) -
     nodes = stored(nodes, "sets")
     keys = nodes.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("key", "hub")
-    blocks = components(keys.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+    members = stored(keys.join(shared, "key"), "members")
+    stars = members.select("node", F.col("hub").alias("block")).distinct()
+    blocks = components(stars.select(F.col("node").alias("a"), F.col("block").alias("b")))
     blocks = blocks.select("node", F.col("component").alias("block"))
-    blocks = stored(blocks.unionByName(blocks.select(F.col("block").alias("node"), "block")).distinct(), "blocks")
+    blocks = blocks.unionByName(blocks.select(F.col("block").alias("node"), "block")).distinct()
+    blocks = stored(blocks.join(blocks.groupBy("block").agg((F.count("*") > PIECE).alias("large")), "block"), "blocks")
     texts = texts.select("row_id", "text").join(nodes.join(blocks, "node").select("row_id").distinct(), "row_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
-    # Large blocks: everything against one piece first, then all that is not yet in the block's largest group.
-    sized = blocks.join(blocks.groupBy("block").agg(F.ceil(F.count("*") / PIECE).alias("pieces")), "block")
-    links = stored(_links(sized.select("node", "block", (F.pmod(F.xxhash64("block", "node"), "pieces") == 0).alias("asked")), sets, search), "links")
+    # In blocks too large for one search, each key's texts are compared with its least one first; then, where a
+    # key's texts are still apart, all that are not in its largest group.
+    large = blocks.filter("large").select("node")
+    first = blocks.filter("not large").select("node", "block", F.lit(True).alias("asked")).unionByName(
+        stars.join(large, "node", "left_semi").select("node", "block", (F.col("node") == F.col("block")).alias("asked")))
+    links = stored(_links(first, sets, search), "links")
     parts = components(links)
-    large = sized.filter("pieces > 1").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = large.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    rest = stored(large.join(largest, "block").select("node", "block", (F.col("component") != F.col("largest")).alias("asked")), "blocks")
-    if not rest.filter("asked").isEmpty():
+    apart = members.join(large, "node", "left_semi").join(parts, "node", "left").select("node", F.col("key").alias("block"), F.coalesce("component", "node").alias("component"))
+    largest = apart.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+    rest = stored(apart.join(largest.filter("groups > 1"), "block").select("node", "block", (F.col("component") != F.col("largest")).alias("asked")), "blocks")
+    if not rest.isEmpty():
         parts = components(stored(links.unionByName(_links(rest, sets, search)), "links"))
 
     classes = nodes.join(parts, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))

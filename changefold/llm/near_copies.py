@@ -23,6 +23,8 @@ MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3
 #: Sketch estimates this many standard deviations below the threshold are still confirmed in full.
 SLACK = 4.0
+#: Where an empty bucket looks for a filled one: at random first, in the end at every other bucket.
+_DRAWS = np.concatenate([np.random.default_rng(20260102).integers(0, BUCKETS, (64, BUCKETS)), (np.arange(BUCKETS) + np.arange(1, BUCKETS)[:, None]) % BUCKETS])
 
 
 def registers(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -45,11 +47,19 @@ def band_rows(percent: int) -> int:
 
 
 def bands(sketches: np.ndarray, rows: int) -> np.ndarray:
-    """A hash for each band; an empty bucket counts as the nearest filled one before it, in a circle."""
-    twice = np.concatenate([sketches, sketches], axis=1)
-    filled = np.maximum.accumulate(np.where(twice > 0, np.arange(2 * BUCKETS), 0), axis=1)[:, BUCKETS:]
-    full = np.take_along_axis(twice, filled, axis=1).astype(np.uint64)
-    full = full[:, : BUCKETS // rows * rows].reshape(len(sketches), BUCKETS // rows, rows)
+    """A hash for each band; an empty bucket counts as one drawn at random, the same in every sketch.
+
+    So the buckets of a band stand for different shingles in short texts too.
+    """
+    full = sketches.copy()
+    text, slot = np.nonzero(full == 0)
+    for turn in _DRAWS:
+        if not len(text):
+            break
+        drawn = sketches[text, turn[slot]]
+        full[text, slot] = drawn
+        text, slot = text[drawn == 0], slot[drawn == 0]
+    full = full[:, : BUCKETS // rows * rows].astype(np.uint64).reshape(len(sketches), BUCKETS // rows, rows)
     weights = mixed(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
     return mixed((full * weights).sum(axis=2, dtype=np.uint64) + mixed(np.arange(full.shape[1], dtype=np.uint64)))
 
