@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.functions import documents as D
-from changefold.operators.sequence import OFFSET_BUCKET, Scan, ordered_scan, with_log_order
+from changefold.operators.sequence import OFFSET_BUCKET, Scan, bucketed_scan, ordered_scan, with_log_order
 from changefold.records import DELETE, INVALID, POSITION, UPSERT, distinct_positions, evaluated_once, is_delete, kind
 
 KEY = ["topic", "key"]
@@ -86,7 +86,7 @@ def field_change_audit(records: DataFrame) -> DataFrame:
 def late_record_report(records: DataFrame, threshold_seconds: float = 60.0) -> DataFrame:
     """Records stamped more than ``threshold`` earlier than a record before them in their partition."""
     r = _partition_order(distinct_positions(records.select(*POSITION, "timestamp", "key")))
-    s = ordered_scan(r, ["topic", "partition"], Scan(max_before={"max_before": F.unix_micros("timestamp")}))
+    s = bucketed_scan(r, ["topic", "partition"], Scan(max_before={"max_before": F.unix_micros("timestamp")}))
     late_us = F.col("max_before") - F.unix_micros("timestamp")
     return (s.filter(late_us > F.lit(int(threshold_seconds * 1e6)))
             .select("topic", "partition", "offset", "key", "timestamp",
@@ -96,7 +96,7 @@ def late_record_report(records: DataFrame, threshold_seconds: float = 60.0) -> D
 def offset_gap_report(records: DataFrame) -> DataFrame:
     """Maximal runs of missing offsets between each partition's first and last record."""
     r = _partition_order(distinct_positions(records.select(*POSITION)))
-    s = ordered_scan(r, ["topic", "partition"], Scan(prev={"prev_offset": F.col("offset")}))
+    s = bucketed_scan(r, ["topic", "partition"], Scan(prev={"prev_offset": F.col("offset")}))
     return (s.filter(F.col("offset") - F.col("prev_offset") > 1)
             .select("topic", "partition", (F.col("prev_offset") + 1).alias("first_missing"),
                     (F.col("offset") - 1).alias("last_missing"),
@@ -106,12 +106,11 @@ def offset_gap_report(records: DataFrame) -> DataFrame:
 def effective_times(records: DataFrame) -> DataFrame:
     """Distinct records with ``eff``: the running largest timestamp of their
     (topic, key) in log order; unkeyed records keep their own timestamp."""
-    d = distinct_positions(records)
-    keyed = with_log_order(d.filter(F.col("key").isNotNull()), records)
-    s = ordered_scan(keyed, KEY, Scan(max_incl={"eff_us": F.unix_micros("timestamp")}))
-    s = s.withColumn("eff", F.timestamp_micros("eff_us")).drop("eff_us", "bucket")
-    unkeyed = d.filter(F.col("key").isNull()).withColumn("ord", F.lit(None)).withColumn("eff", F.col("timestamp"))
-    return s.unionByName(unkeyed.select(*s.columns))
+    r = with_log_order(distinct_positions(records), records)
+    # Every unkeyed record is a group of its own.
+    r = r.withColumn("alone", F.when(F.col("key").isNull(), F.struct("partition", "offset")))
+    s = ordered_scan(r, [*KEY, "alone"], Scan(max_incl={"eff_us": F.unix_micros("timestamp")}))
+    return s.withColumn("eff", F.timestamp_micros("eff_us")).drop("eff_us", "bucket", "alone")
 
 
 def running_table_size(records: DataFrame, bucket_micros: int = 86_400_000_000) -> DataFrame:
@@ -124,20 +123,14 @@ def running_table_size(records: DataFrame, bucket_micros: int = 86_400_000_000)
     """
     e = effective_times(records.select(*POSITION, "timestamp", "key", is_delete("value").alias("deleted")))
     e = e.withColumn("b", F.floor(F.unix_micros("eff") / F.lit(bucket_micros)).cast("long"))
-    usable = F.col("key").isNotNull() & (F.col("key") != "null")
-    per_key = (e.filter(usable)
-               .groupBy("topic", "key", "b")
-               .agg(F.max_by(~F.col("deleted"), F.col("ord")).alias("live")))
-    wk = Window.partitionBy("topic", "key").orderBy("b")
-    deltas = (per_key.withColumn("prev", F.coalesce(F.lag("live").over(wk), F.lit(False)))
-              .groupBy("topic", "b")
-              .agg(F.sum(F.col("live").cast("int") - F.col("prev").cast("int")).alias("d_live")))
-    counts = e.groupBy("topic", "b").agg(F.count(F.lit(1)).alias("n"))
-    j = counts.join(deltas, ["topic", "b"], "left")
+    per_key = e.groupBy("topic", "key", "b").agg(F.count(F.lit(1)).alias("n"), F.max_by(~F.col("deleted"), F.col("ord")).alias("live"))
+    live = F.coalesce(F.col("live") & (F.col("key") != "null"), F.lit(False)).cast("int")
+    before = F.coalesce(F.lag(live).over(Window.partitionBy("topic", "key").orderBy("b")), F.lit(0))
+    per_bucket = (per_key.withColumn("d_live", live - before)
+                  .groupBy("topic", "b").agg(F.sum("n").alias("n"), F.sum("d_live").alias("d_live")))
     wt = Window.partitionBy("topic").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select("topic", F.timestamp_micros(F.col("b") * F.lit(bucket_micros)).alias("bucket_start"),
-                    F.sum("n").over(wt).cast("long").alias("n_records"),
-                    F.sum(F.coalesce("d_live", F.lit(0))).over(wt).cast("long").alias("n_live"))
+    return per_bucket.select("topic", F.timestamp_micros(F.col("b") * F.lit(bucket_micros)).alias("bucket_start"),
+                             F.sum("n").over(wt).cast("long").alias("n_records"), F.sum("d_live").over(wt).cast("long").alias("n_live"))
 
 
 def merge_changelog(records: DataFrame, main_table: str = "plm.part", ext_table: str = "plm.part_attr",
@@ -155,8 +148,10 @@ def merge_changelog(records: DataFrame, main_table: str = "plm.part", ext_table:
     c = ordered_scan(c, KEY, Scan(max_incl={"eff_us": F.unix_micros("timestamp")}))
     side = F.when(F.col("topic") == main_topic, F.lit(0)).otherwise(F.lit(1))
     c = c.withColumn("side", side)
-    c = (c.withColumn("ord", F.struct(F.col("eff_us").alias("e"), F.col("side").alias("s"), F.col("ord").alias("l")))
-         .withColumn("bucket", F.floor(F.col("eff_us") / F.lit(3_600_000_000)).cast("long")))
+    c = c.withColumn("ord", F.struct(F.col("eff_us").alias("e"), F.col("side").alias("s"), F.col("ord").alias("l")))
+    if "bucket" in c.columns:
+        hour = F.floor(F.col("eff_us") / F.lit(3_600_000_000)).cast("long")
+        c = c.withColumn("bucket", F.when(F.col("bucket").isNotNull(), hour))
     state = F.struct(F.col("kind").alias("k"), F.col("value").alias("v"))
     s = ordered_scan(c, ["key"], Scan(last_incl={"m": F.when(F.col("side") == 0, state),
                                                  "x": F.when(F.col("side") == 1, state)}))

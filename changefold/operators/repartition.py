@@ -19,7 +19,7 @@ def repartition_topic(records: DataFrame, topic: str = "raw.plm.drawing", partit
     in several partitions). A hot key is thus spread over many chunks, and only chunk sizes, not
     records, are added up in one place. Records without a key are dealt out by their old position.
     """
-    r = with_log_order(distinct_positions(records.filter(F.col("topic") == topic)))
+    r = with_log_order(distinct_positions(records.filter(F.col("topic") == topic)), split_all=True)
     # An old position never repeats, so it spreads even equal records; a key always hashes alike.
     spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
     r = r.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp", "key", "value", "ord", "bucket",

@@ -3,8 +3,8 @@
 Questions such as "the previous record of this key" or "the largest timestamp
 so far in this partition" are window functions.  A plain window puts every
 record of a group into one task, so one hot key (or one big partition of a
-topic) would serialise the job.  :func:`ordered_scan` splits every group into
-ordered buckets (offset ranges, or time ranges), computes the window inside
+topic) would serialise the job.  :func:`ordered_scan` uses one for ordinary
+groups.  It splits hot ones into ordered buckets (offset ranges, or time ranges), computes the window inside
 each bucket in parallel, and stitches buckets together with a small summary
 per bucket (its last row, first row, maximum, count) carried forward by a
 second window over the bucket summaries, which hold one row per bucket.
@@ -17,31 +17,44 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.functions.order import spanning_keys
+from changefold.session import stored
 
-# Records per offset bucket of one key, and micros per time bucket.
+# A key of more records is hot; records per offset bucket of one key, and micros per time bucket.
+HOT_RECORDS = 1 << 18
 OFFSET_BUCKET = 1 << 16
 TIME_BUCKET_MICROS = 3_600_000_000
 
 
 def with_log_order(records: DataFrame, log: DataFrame | None = None, offset_bucket: int = OFFSET_BUCKET,
-                   time_bucket: int = TIME_BUCKET_MICROS) -> DataFrame:
-    """Add ``ord`` (a key's log order) and ``bucket`` (monotone in ``ord``).
-
-    Keys inside one partition are ordered by offset and bucketed by offset
-    range; keys spanning partitions are ordered by (timestamp, partition,
-    offset) and bucketed by time.  The spanning keys are found within the same
-    plan; Spark broadcasts them when they turn out small.  ``log`` is what
-    ``records`` were made from: repeated copies don't change which partitions
-    a key lies in, so they need not be removed for this.
+                   time_bucket: int = TIME_BUCKET_MICROS, split_all: bool = False) -> DataFrame:
+    """Add ``ord`` (a key's log order) and, if there are hot keys, their ``bucket`` (monotone in ``ord``).
+
+    Keys inside one partition are ordered by offset, keys spanning partitions by
+    (timestamp, partition, offset).  One pass over topics, keys and partitions
+    finds the keys that span partitions and the hot ones, of more than
+    HOT_RECORDS records; both are few.  Hot keys (with ``split_all`` all keys) are
+    bucketed by offset or time range, others have a NULL bucket.  ``log`` is what ``records`` were made
+    from: repeated copies don't change which partitions a key lies in.
     """
-    r = records.join(spanning_keys(records if log is None else log), ["topic", "key"], "left")
-    s = F.coalesce(F.col("spans"), F.lit(False))
+    counts = ((records if log is None else log).filter(F.col("key").isNotNull()).groupBy("topic", "key")
+              .agg(F.min("partition") != F.max("partition"), F.count(F.lit(1)) > HOT_RECORDS).toDF("topic", "key", "spans", "hot"))
+    special = stored(counts.filter("spans or hot").coalesce(1), "special-keys")
+    found = special.agg(F.max("spans").alias("spans"), F.max("hot").alias("hot")).first()
+    r, s, hot = records, F.lit(False), F.lit(False)
+    if found.spans:
+        r = r.join(special.filter("spans").select("topic", "key", "spans"), ["topic", "key"], "left")
+        s = F.coalesce(F.col("spans"), F.lit(False))
+    if found.hot and not split_all:
+        # By key alone, so that the records of a key are split alike in all topics.
+        r = r.join(F.broadcast(special.filter("hot").select("key", "hot").distinct()), "key", "left")
+        hot = F.coalesce(F.col("hot"), F.lit(False))
     t = F.unix_micros(F.col("timestamp"))
     ord_ = F.struct(F.when(s, t).otherwise(F.lit(0)).alias("t"), F.col("partition").alias("p"),
                     F.col("offset").alias("o"))
     bucket = F.when(s, F.floor(t / F.lit(time_bucket))).otherwise(F.floor(F.col("offset") / F.lit(offset_bucket)))
-    return r.withColumn("ord", ord_).withColumn("bucket", bucket.cast("long")).drop("spans")
+    if split_all or found.hot:
+        return r.select(*records.columns, ord_.alias("ord"), F.when(F.lit(split_all) | hot, bucket.cast("long")).alias("bucket"))
+    return r.select(*records.columns, ord_.alias("ord"))
 
 
 @dataclass
@@ -59,10 +72,31 @@ def ordered_scan(df: DataFrame, group: list[str], spec: Scan, ord_col: str = "or
                  bucket_col: str = "bucket") -> DataFrame:
     """Evaluate the window quantities of ``spec`` per ``group`` in ``ord_col`` order.
 
-    ``bucket_col`` must be non-decreasing in ``ord_col`` within a group.  The
-    results are added as columns named by the keys of ``spec``; ``prev`` and
-    ``next`` entries are NULL at the ends of a group.
+    ``bucket_col`` must be non-decreasing in ``ord_col`` within a group; a group
+    that has none, or all groups without that column, are not split.  The results are added as columns named by the
+    keys of ``spec``; ``prev`` and ``next`` entries are NULL at the ends of a group.
     """
+    if bucket_col not in df.columns:
+        return _windows(df, group, spec, ord_col)
+    split = df.filter(F.col(bucket_col).isNotNull())
+    return _windows(df.filter(F.col(bucket_col).isNull()), group, spec, ord_col).unionByName(
+        bucketed_scan(split, group, spec, ord_col, bucket_col))
+
+
+def _windows(df: DataFrame, group: list[str], spec: Scan, ord_col: str) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(ord_col)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    new = {n: F.lag(e).over(w) for n, e in spec.prev.items()}
+    new |= {n: F.lead(e).over(w) for n, e in spec.next.items()}
+    new |= {n: F.max(e).over(upto) for n, e in spec.max_incl.items()}
+    new |= {n: F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)) for n, e in spec.max_before.items()}
+    new |= {n: F.last(e, ignorenulls=True).over(upto) for n, e in spec.last_incl.items()}
+    new |= {n: F.count_if(e).over(upto) for n, e in spec.count_incl.items()}
+    return df.select("*", *[e.alias(n) for n, e in new.items()])
+
+
+def bucketed_scan(df: DataFrame, group: list[str], spec: Scan, ord_col: str = "ord", bucket_col: str = "bucket") -> DataFrame:
+    """:func:`ordered_scan` for groups that are all split into buckets."""
     o = F.col(ord_col)
     tmp = {}
     for kind_, d in (("p", spec.prev), ("n", spec.next), ("mi", spec.max_incl), ("mb", spec.max_before),
