@@ -151,13 +151,16 @@ def format_epoch_dates(doc: str, fields: str, zone: str = "UTC") -> Column:
 
 
 def translate_codes(doc: str, codes: str) -> Column:
-    """Replace coded values by labels; ``codes`` is map<field, map<code, label>>.
+    """Replace coded values by labels; ``codes`` is map<field, array<map<code, label>>>.
 
-    The code maps hold only usable labels (neither NULL nor empty), so a
-    missing entry keeps the original value and its type.
+    A code's label is in the map that its hash picks from the array.  Spark looks
+    maps up entry by entry, so each holds few codes, however many the list has.
+    The maps hold only usable labels (neither NULL nor empty), so a missing entry
+    keeps the original value and its type.
     """
+    maps, text = f"try_element_at({codes}, k)", code_text_sql("v")
     return F.expr(
         f"transform_values({doc}, (k, v) -> CASE "
-        f"WHEN try_element_at({codes}, k) IS NULL OR is_variant_null(v) THEN v "
-        f"ELSE coalesce(cast(try_element_at(try_element_at({codes}, k), {code_text_sql('v')}) AS variant), v) "
+        f"WHEN {maps} IS NULL OR is_variant_null(v) THEN v "
+        f"ELSE coalesce(cast(try_element_at(get({maps}, cast(pmod(xxhash64({text}), size({maps})) AS int)), {text}) AS variant), v) "
         f"END)")

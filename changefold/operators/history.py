@@ -108,7 +108,7 @@ def effective_times(records: DataFrame) -> DataFrame:
     (topic, key) in log order; unkeyed records keep their own timestamp."""
     r = with_log_order(distinct_positions(records), records)
     # Every unkeyed record is a group of its own.
-    r = r.withColumn("alone", F.when(F.col("key").isNull(), F.struct("partition", "offset")))
+    r = r.withColumn("alone", F.when(F.col("key").isNull(), F.concat_ws("-", "partition", "offset")).otherwise(""))
     s = ordered_scan(r, [*KEY, "alone"], Scan(max_incl={"eff_us": F.unix_micros("timestamp")}))
     return s.withColumn("eff", F.timestamp_micros("eff_us")).drop("eff_us", "bucket", "alone")
 

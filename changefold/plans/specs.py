@@ -21,6 +21,9 @@ from changefold.functions.sizing import BROADCAST_ROWS, sized_broadcast
 RAW_PREFIX = "raw."
 INDEX_PREFIX = "merged."
 
+#: Codes that one map of a code list holds on average.
+CODES_PER_MAP = 8
+
 _NAME = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
 
@@ -130,15 +133,22 @@ def spec_topics(specs: list[SyncSpec]) -> list[str]:
 
 def conversion_rules(date_fields: DataFrame, code_lists: DataFrame) -> DataFrame:
     """One row per metadata table: ``dates`` array<field> and ``codes``
-    map<field, map<code, label>> holding only usable (non-NULL, non-empty) labels."""
+    map<field, array<map<code, label>>> holding only usable (non-NULL, non-empty) labels,
+    dealt to the maps by the hash of their code."""
     dates = (date_fields.filter(F.col("field").isNotNull())
              .groupBy(F.col("metadata_table").alias("metadata"))
              .agg(F.array_sort(F.array_distinct(F.collect_list("field"))).alias("dates")))
     usable = (code_lists
               .filter(F.col("label").isNotNull() & (F.col("label") != ""))
               .dropDuplicates(["metadata_table", "field", "code"]))
-    per_field = (usable.groupBy("metadata_table", "field")
-                 .agg(F.map_from_entries(F.collect_list(F.struct("code", "label"))).alias("labels")))
+    sizes = usable.groupBy("metadata_table", "field").agg(F.ceil(F.count(F.lit(1)) / CODES_PER_MAP).alias("maps"))
+    maps = (usable.join(sizes, ["metadata_table", "field"])
+            .groupBy("metadata_table", "field", F.pmod(F.xxhash64("code"), "maps").alias("place"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("code", "label"))).alias("labels")))
+    every = sizes.select("metadata_table", "field", F.explode(F.sequence(F.lit(0).cast("long"), F.col("maps") - 1)).alias("place"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "labels")), lambda a, b: (a["place"] - b["place"]).cast("int"))
+    per_field = (every.join(maps, ["metadata_table", "field", "place"], "left").groupBy("metadata_table", "field")
+                 .agg(F.transform(in_order, lambda x: x["labels"]).alias("labels")))
     codes = (per_field.groupBy(F.col("metadata_table").alias("metadata"))
              .agg(F.map_from_entries(F.collect_list(F.struct("field", "labels"))).alias("codes")))
     return dates.join(codes, "metadata", "full")

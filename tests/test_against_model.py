@@ -285,3 +285,13 @@ def test_key_lifecycle_report(spark, tables, recs):
     got = {r["topic"]: [r["n_keys"], r["n_live"], r["n_deleted"], r["n_revived"], r["n_never_deleted"]]
            for r in _rows(jobs.key_lifecycle_report(spark, tables))}
     assert got == want
+
+
+def test_hot_keys_are_split_without_a_difference(spark, data_root, monkeypatch):
+    """With so low a limit most keys are hot, and their records lie in many buckets."""
+    from changefold.operators import history, sequence
+    log = jobs.records(spark, f"{data_root}/odd")
+    scans = (history.merge_changelog, history.running_table_size, history.document_versions)
+    whole = [Counter(map(str, scan(log).collect())) for scan in scans]
+    monkeypatch.setattr(sequence, "HOT_RECORDS", 5)
+    assert [Counter(map(str, scan(log).collect())) for scan in scans] == whole

@@ -189,3 +189,13 @@ def test_kinds_of_numbers(spark):
     docs = spark.createDataFrame([(i, f'{{"a":{v}}}') for i, v in enumerate(values)], "i int, v string")
     got = docs.select("i", json_kind(F.try_element_at(D.as_map(F.col("v")), F.lit("a")))).orderBy("i").collect()
     assert [r[1] for r in got] == ["integer", "fraction", "fraction", "fraction", "integer", "integer", "string", "null", "boolean", "array", "object"]
+
+
+def test_long_code_lists_do_not_slow_each_record(spark):
+    codes = spark.range(100_000).selectExpr("'m' AS metadata_table", "'c' AS field", "string(id) AS code", "'label ' || id AS label")
+    rules = S.rules_for_join(spark.createDataFrame([("m", "d")], "metadata_table string, field string"), codes)
+    assert rules.select(F.size(F.try_element_at("codes", F.lit("c")))).first()[0] == 12_500
+    docs = spark.range(50_000).select("id", F.lit("m").alias("metadata"), D.as_map(F.concat(F.lit('{"c":'), F.col("id") * 3, F.lit("}"))).alias("doc"))
+    code = F.col("id") * 3
+    want = F.concat(F.lit('{"c":'), F.when(code < 100_000, F.concat(F.lit('"label '), code, F.lit('"'))).otherwise(code.cast("string")), F.lit("}"))
+    assert sync.convert(docs, "doc", rules).filter(D.to_text(F.col("doc")) == want).count() == 50_000
