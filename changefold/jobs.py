@@ -577,3 +577,46 @@ def bom_change_impact(spark, tables_dir, group_id: str = "index-sync"):
 def bom_weight_rollup(spark, tables_dir):
     from changefold.operators.bom import bom_weight_rollup as run
     return run(records(spark, tables_dir))
+
+
+def graph_bulk_load(spark, tables_dir):
+    """Write node files, edge files and the lines set aside to folders of their own; returns nodes and edges."""
+    from pyspark.sql import functions as F
+    from changefold.operators.bom import part_graph
+    from changefold.session import scratch_dir, stored
+    path = scratch_dir(spark, "graph")
+    nodes, edges = part_graph(records(spark, tables_dir))
+    edges = stored(edges, "graph-edges")
+    whole = F.size("missing") == 0
+    nodes.write.parquet(path + "/nodes")
+    edges.filter(whole).drop("missing").write.parquet(path + "/edges")
+    edges.filter(~whole).write.parquet(path + "/aside")
+    no_end = [F.lit(None).cast("string").alias(x) for x in ("from_id", "to_id")]
+    return (spark.read.parquet(path + "/nodes").select(F.lit("node").alias("kind"), "id", *no_end, "props")
+            .unionByName(spark.read.parquet(path + "/edges").withColumn("kind", F.lit("edge"))))
+
+
+# ---- moving a log, and taking changes back --------------------------------------------
+
+def undo_changes_since(spark, tables_dir, t: str = "2026-03-15 00:00:00+00:00"):
+    """Write the records that undo all changes since ``t``, by topic, to be appended to the log."""
+    from pyspark.sql import functions as F
+    from changefold.operators.recovery import undo_changes
+    from changefold.session import scratch_dir
+    from changefold.sinks.files import gathered
+    path = scratch_dir(spark, "undo")
+    undo = undo_changes(records(spark, tables_dir), t).select("topic", "partition", "key", F.col("doc").alias("value"))
+    gathered(undo, "topic").write.partitionBy("topic").parquet(path)
+    written = spark.read.schema("partition int, key string, value string, topic string").parquet(path)
+    op = F.when(F.col("value").isNull(), F.lit("delete")).otherwise(F.lit("upsert"))
+    return written.select("topic", "key", op.alias("op"), F.col("value").alias("doc"))
+
+
+def migrate_log(spark, tables_dir):
+    """Write the log with new offsets, and the consumer groups' positions in it, which are returned."""
+    from changefold.operators.recovery import renumbered, translated_marks
+    from changefold.session import scratch_dir, stored
+    from changefold.sinks.files import gathered
+    log = records(spark, tables_dir)
+    gathered(renumbered(log), "topic", "partition").write.partitionBy("topic", "partition").parquet(scratch_dir(spark, "migrated-log"))
+    return stored(translated_marks(log, read_table(spark, tables_dir, "offset_marks")), "migrated-marks")

@@ -21,14 +21,18 @@ PART_TOPIC = "raw.plm.part"
 LINE_TOPICS = tuple(f"raw.plm.bom_line_{x}" for x in "abcd")
 
 
-def bom_lines(records: DataFrame, topics: tuple[str, ...] = LINE_TOPICS) -> DataFrame:
-    """Current lines with integer ends: ``topic, key, parent_id, child_id, qty, doc``."""
+def current_lines(records: DataFrame, topics: tuple[str, ...] = LINE_TOPICS) -> DataFrame:
+    """Current lines: ``topic, key, parent_id, child_id, qty, doc``; an end that is no integer is NULL."""
     rows = latest_by_key(records.filter(F.col("topic").isin(*topics)))
     fields = D.as_map(F.col("doc"))
     ends = F.struct(D.integer(fields, "parent_id").alias("parent_id"), D.integer(fields, "child_id").alias("child_id"),
                     D.number(fields, "qty").alias("qty"))
-    return (evaluated_once(rows, "line", ends).select("topic", "key", "line.*", "doc")
-            .filter(F.col("parent_id").isNotNull() & F.col("child_id").isNotNull()))
+    return evaluated_once(rows, "line", ends).select("topic", "key", "line.*", "doc")
+
+
+def bom_lines(records: DataFrame, topics: tuple[str, ...] = LINE_TOPICS) -> DataFrame:
+    """Current lines whose ends are both integers."""
+    return current_lines(records, topics).filter(F.col("parent_id").isNotNull() & F.col("child_id").isNotNull())
 
 
 def part_id(key: str = "key"):
@@ -117,3 +121,18 @@ def bom_weight_rollup(records: DataFrame) -> DataFrame:
     return (solved.join(parents, "part").groupBy(F.col("part").alias("part_id"))
             .agg(state.alias("state"), F.sum("factor").alias("total"))
             .select("part_id", "state", F.when(F.col("state") == "complete", F.col("total")).alias("total_weight")))
+
+
+def part_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts and lines for a graph database: nodes ``id, props`` and edges ``id, from_id, to_id, props, missing``.
+
+    ``missing`` names the ends (``parent``, ``child``) that are no integer or name no node.  Edges with any
+    can't be loaded.
+    """
+    nodes = latest_by_key(records.filter(F.col("topic") == PART_TOPIC)).select(F.col("key").alias("id"), F.col("doc").alias("props"))
+    edges = current_lines(records).select(F.concat_ws("/", "topic", "key").alias("id"), F.col("parent_id").cast("string").alias("from_id"),
+                                          F.col("child_id").cast("string").alias("to_id"), F.col("doc").alias("props"))
+    for end in ("from_id", "to_id"):
+        edges = edges.join(nodes.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known")), end, "left")
+    missing = F.array_compact(F.array(F.when(F.col("from_id_known").isNull(), F.lit("parent")), F.when(F.col("to_id_known").isNull(), F.lit("child"))))
+    return nodes, edges.select("id", "from_id", "to_id", "props", missing.alias("missing"))

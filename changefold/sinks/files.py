@@ -18,6 +18,8 @@ from changefold.records import RECORD_COLUMNS, RECORDS_SCHEMA, distinct_position
 from changefold.session import scratch_dir
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Ranges that an order of records is cut into.
+ORDER_RANGES = 16
 SINK_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
 
 
@@ -48,7 +50,8 @@ def sink_partition(n: int):
     return F.pmod(h, F.lit(n)).cast("int")
 
 
-def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int | None = None) -> DataFrame:
+def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int | None = None,
+                   order: str | None = None) -> DataFrame:
     """Give records contiguous offsets per (topic, partition), after ``previous_end``.
 
     Rows of a partition are split into ``chunks`` by a hash of their content;
@@ -56,11 +59,24 @@ def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int | No
     into starting offsets by a window over the (few) chunk counts.  The
     numbering depends only on the data, so a recomputed task gives the same
     offsets.  By default there are four chunks per core of the cluster.
+
+    With ``order`` (a column of whole numbers) the records of a key get offsets
+    in that order: chunks are then ranges of it, each split by key.
     """
     if chunks is None:
         chunks = max(64, 4 * records.sparkSession.sparkContext.defaultParallelism)
-    r = records.withColumn("chunk", F.pmod(F.xxhash64("key", "value"), F.lit(chunks)))
-    w = Window.partitionBy("topic", "partition", "chunk").orderBy("key", "value")
+    if order is None:
+        chunk, by = F.pmod(F.xxhash64("key", "value"), F.lit(chunks)), ["key", "value"]
+    else:
+        # Any bounds give right offsets; these make the ranges about equal.
+        bounds = records.agg(F.percentile_approx(order, [k / ORDER_RANGES for k in range(1, ORDER_RANGES)], 10_000)).first()[0]
+        bounds = F.lit(sorted(set(bounds or []))).cast("array<long>")
+        per_range = max(1, chunks // ORDER_RANGES)
+        own = F.when(F.col("key").isNull(), F.xxhash64("value")).otherwise(F.xxhash64("key"))
+        chunk = F.size(F.filter(bounds, lambda b: b < F.col(order))) * per_range + F.pmod(own, F.lit(per_range))
+        by = [order, "key", "value"]
+    r = records.withColumn("chunk", chunk)
+    w = Window.partitionBy("topic", "partition", "chunk").orderBy(*by)
     r = r.withColumn("i", F.row_number().over(w) - 1)
     sizes = r.groupBy("topic", "partition", "chunk").agg(F.count(F.lit(1)).alias("n"))
     wc = Window.partitionBy("topic", "partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -71,20 +87,21 @@ def assign_offsets(records: DataFrame, previous_end: DataFrame, chunks: int | No
             .select("topic", "partition", (F.col("base") + F.col("i")).cast("long").alias("offset"), "key", "value"))
 
 
-def write_changelog(spark: SparkSession, records: DataFrame, path: str, partitions: int = 4) -> DataFrame:
+def write_changelog(spark: SparkSession, records: DataFrame, path: str, partitions: int = 4,
+                    order: str | None = None) -> DataFrame:
     """Append ``topic, key, value`` records to a Parquet change-log sink.
 
     Every key of a topic goes to ``pmod(xxhash64(key), n)``; offsets continue
-    from the sink's previous end of each partition without gaps.  Returns the
-    sink read back.
+    from the sink's previous end of each partition without gaps, and follow the
+    ``order`` column for each key if one is given.  Returns the sink read back.
     """
     existing = _read_or_none(lambda p: spark.read.schema(SINK_SCHEMA).parquet(p), path)
     if existing is None:
         prev = spark.createDataFrame([], "topic string, partition int, next bigint")
     else:
         prev = existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
-    r = records.select("topic", "key", "value").withColumn("partition", sink_partition(partitions))
-    out = assign_offsets(r, prev)
+    r = records.select("topic", "key", "value", *([order] if order else [])).withColumn("partition", sink_partition(partitions))
+    out = assign_offsets(r, prev, order=order)
     gathered(out, "topic").write.mode("append").partitionBy("topic").parquet(path)
     return spark.read.schema(SINK_SCHEMA).parquet(path)
 
