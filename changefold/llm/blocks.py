@@ -21,6 +21,8 @@ from changefold.llm.text import mixed, shingle_sets, slices
 
 #: Sets in a piece of a block; a larger block is searched piece by piece.
 PIECE = 1000
+#: Sets in a block that is searched as a whole; in larger ones only texts that share a key are compared.
+WHOLE = 10_000
 
 #: From sorted shingle hashes and where each set's begin: the set of each key, and the keys.
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -128,7 +130,7 @@ def linked_texts(docs: DataFrame, shingle: int, keys_of: Keys, search: Search) -
     blocks = components(stars.select(F.col("node").alias("a"), F.col("block").alias("b")))
     blocks = blocks.select("node", F.col("component").alias("block"))
     blocks = blocks.unionByName(blocks.select(F.col("block").alias("node"), "block")).distinct()
-    blocks = stored(blocks.join(blocks.groupBy("block").agg((F.count("*") > PIECE).alias("large")), "block"), "blocks")
+    blocks = stored(blocks.join(blocks.groupBy("block").agg((F.count("*") > WHOLE).alias("large")), "block"), "blocks")
     texts = texts.select("row_id", "text").join(nodes.join(blocks, "node").select("row_id").distinct(), "row_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 

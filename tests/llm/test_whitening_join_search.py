@@ -36,9 +36,10 @@ def rows():
     return [*out, out[0], (None, out[1][1], None, None, None), (None, "alone without an id", None, None, None)]
 
 
-@pytest.mark.parametrize("piece", [1000, 4])
-def test_similar_texts_against_all_pairs(spark, monkeypatch, piece):
+@pytest.mark.parametrize(("piece", "whole"), [(4, 10_000), (4, 4)])
+def test_similar_texts_against_all_pairs(spark, monkeypatch, piece, whole):
     monkeypatch.setattr(blocks, "PIECE", piece)
+    monkeypatch.setattr(blocks, "WHOLE", whole)
     data = rows()
     sets = []
     for _, text, *_ in data:
