@@ -22,7 +22,7 @@ from changefold.llm.text import mixed, shingle_sets, slices
 #: Sets in a piece of a block; a larger block is searched piece by piece.
 PIECE = 1000
 #: Sets in a block that is searched as a whole; in larger ones only texts that share a key are compared.
-WHOLE = 10_000
+WHOLE = 1000
 
 #: From sorted shingle hashes and where each set's begin: the set of each key, and the keys.
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
