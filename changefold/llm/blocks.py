@@ -21,8 +21,6 @@ from changefold.llm.text import mixed, shingle_sets, slices
 
 #: Sets in a piece of a block; a larger block is searched piece by piece.
 PIECE = 1000
-#: Sets in a block that is searched as a whole; in larger ones only texts that share a key are compared.
-WHOLE = 1000
 
 #: From sorted shingle hashes and where each set's begin: the set of each key, and the keys.
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -109,12 +107,13 @@ def _links(blocks: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     return dealt.join(sets, "node").groupBy("block", "low", "high").applyInArrow(run, "a long, b long")
 
 
-def linked_texts(docs: DataFrame, shingle: int, keys_of: Keys, search: Search) -> DataFrame:
+def linked_texts(docs: DataFrame, shingle: int, keys_of: Keys, search: Search, whole: int = PIECE) -> DataFrame:
     """``doc_id``, ``text_id`` (a hash of the text), ``n_shingles``, ``component_id`` and ``is_first`` for each row.
 
     component_id is the least doc_id that links lead to, or null if no row there has one; is_first marks the rows
     of that doc_id, and of the least text_id where several texts share it. Texts without words link with nothing.
-    Columns other than doc_id and text are not looked at.
+    Blocks of up to ``whole`` different sets are searched as a whole, in larger ones only texts that share a key are
+    compared. Columns other than doc_id and text are not looked at.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = with_row_id(docs)
@@ -130,7 +129,7 @@ def linked_texts(docs: DataFrame, shingle: int, keys_of: Keys, search: Search) -
     blocks = components(stars.select(F.col("node").alias("a"), F.col("block").alias("b")))
     blocks = blocks.select("node", F.col("component").alias("block"))
     blocks = blocks.unionByName(blocks.select(F.col("block").alias("node"), "block")).distinct()
-    blocks = stored(blocks.join(blocks.groupBy("block").agg((F.count("*") > WHOLE).alias("large")), "block"), "blocks")
+    blocks = stored(blocks.join(blocks.groupBy("block").agg((F.count("*") > whole).alias("large")), "block"), "blocks")
     texts = texts.select("row_id", "text").join(nodes.join(blocks, "node").select("row_id").distinct(), "row_id", "left_semi")
     sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 

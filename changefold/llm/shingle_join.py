@@ -24,6 +24,8 @@ STEP = 1.25
 NEEDED = 2
 #: How often a set with an empty part is cut anew.
 DEPTH = 4
+#: Sets in a block that is searched as a whole, piece by piece.
+WHOLE = 10_000
 #: Long lists probed between two looks at which candidates can still reach the overlap.
 PROBES = 16
 
@@ -69,6 +71,7 @@ def _part_keys(percent: int) -> Keys:
 def _divide_skip(percent: int) -> Search:
     def search(block: Block) -> None:
         n, sizes = len(block.sets), block.sizes
+        everyone = np.arange(n)
         shingles, inverse = np.unique(np.concatenate(block.sets), return_inverse=True)
         own = np.split(inverse, np.cumsum(sizes)[:-1])
         postings = np.sort(inverse * n + np.repeat(np.arange(n), sizes))
@@ -79,11 +82,11 @@ def _divide_skip(percent: int) -> Search:
             lists = own[k][np.argsort(lengths[own[k]], kind="stable")]
             aside = max(least - NEEDED, 0)
             short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-            short = short[lengths[short] > 1]
-            members = np.fromiter(merge(*((postings[begins[x] : begins[x + 1]] - x * n).tolist() for x in short.tolist())), np.int64)
-            found, counts = np.unique(members, return_counts=True)
-            fits = (counts >= least - aside) & block.open(k, found, percent)
-            found, counts = found[fits], counts[fits]
+            # Texts already in one group need no further link, and the search of one of a pair finds the other.
+            left = block.open(k, everyone, percent) & (~block.asked | (everyone > k))
+            members = (postings[begins[x] : begins[x + 1]] - x * n for x in short[lengths[short] > 1].tolist())
+            found, counts = np.unique(np.fromiter(merge(*(x[left[x]].tolist() for x in members)), np.int64), return_counts=True)
+            found, counts = found[counts >= least - aside], counts[counts >= least - aside]
             # 100 * common >= percent * union, solved for what both have in common.
             overlap = -(-percent * (sizes[found] + sizes[k]) // (100 + percent))
             for start in range(0, len(long), PROBES):
@@ -107,4 +110,4 @@ def similar_texts(docs: DataFrame, percent: int = 90, shingle: int = 3) -> DataF
     whole sequence as one. Null and empty texts link with nothing. Rows without a doc_id link like others, and
     have a null component_id if no row of their group has one.
     """
-    return linked_texts(docs, shingle, _part_keys(percent), _divide_skip(percent)).select("doc_id", "n_shingles", "component_id")
+    return linked_texts(docs, shingle, _part_keys(percent), _divide_skip(percent), WHOLE).select("doc_id", "n_shingles", "component_id")

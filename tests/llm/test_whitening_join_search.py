@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from changefold.llm import blocks
+from changefold.llm import blocks, shingle_join
 from changefold.llm.ranked_search import best_documents
 from changefold.llm.shingle_join import similar_texts
 from changefold.llm.whitening import fit_whitening, fixed_point, orthogonal_columns, pivoted_cholesky, whiten
@@ -39,7 +39,7 @@ def rows():
 @pytest.mark.parametrize(("piece", "whole"), [(4, 10_000), (4, 4)])
 def test_similar_texts_against_all_pairs(spark, monkeypatch, piece, whole):
     monkeypatch.setattr(blocks, "PIECE", piece)
-    monkeypatch.setattr(blocks, "WHOLE", whole)
+    monkeypatch.setattr(shingle_join, "WHOLE", whole)
     data = rows()
     sets = []
     for _, text, *_ in data:
