@@ -107,16 +107,18 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited", F.when(~F.col("guest"), edited))
-    both = rows.select("bucket", "seat", F.inline(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
-    prints = fingerprints(both.filter("text is not null"), ["bucket", "seat", "is_edited"])
+    rows = rows.withColumn("edited", F.when(~F.col("guest"), edited)).withColumn("n_chars", size.cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    # What is known of a document travels with its texts, so that these are dealt out only once.
+    facts = F.when(~F.col("guest"), F.struct("doc_id", "n_chars", "edited_sha256"))
+    both = rows.select("bucket", "seat", facts.alias("facts"),
+                       F.inline(F.array(*(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited")))))
+    prints = fingerprints(both.filter("text is not null"), ["bucket", "seat", "facts", "is_edited"])
     of = lambda is_edited, name: F.first(F.when(F.col("is_edited") == is_edited, F.col("fingerprint")), ignorenulls=True).alias(name)
-    prints = prints.groupBy("bucket", "seat").agg(of(False, "own"), of(True, "changed"))
+    prints = prints.groupBy("bucket", "seat").agg(F.first("facts").alias("facts"), of(False, "own"), of(True, "changed"))
     prints = prints.withColumn("following", F.lead("own").over(Window.partitionBy("bucket").orderBy("seat")))
-    facts = rows.filter(~F.col("guest")).select("bucket", "seat", "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     text: Callable[[str], Column] = lambda name: F.array_join(F.transform(name, lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
-    return facts.join(prints, ["bucket", "seat"]).select(
-        "doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("changed").alias("edited_fingerprint"),
+    return prints.filter("facts is not null").select(
+        "facts.*", text("own").alias("fingerprint"), text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
 
 
