@@ -574,6 +574,11 @@ def bom_change_impact(spark, tables_dir, group_id: str = "index-sync"):
     return run(records(spark, tables_dir), read_table(spark, tables_dir, "offset_marks"), group_id)
 
 
+def bom_loop_report(spark, tables_dir):
+    from changefold.operators.bom import bom_loop_report as run
+    return run(records(spark, tables_dir))
+
+
 def bom_weight_rollup(spark, tables_dir):
     from changefold.operators.bom import bom_weight_rollup as run
     return run(records(spark, tables_dir))

@@ -123,6 +123,68 @@ def bom_weight_rollup(records: DataFrame) -> DataFrame:
             .select("part_id", "state", F.when(F.col("state") == "complete", F.col("total")).alias("total_weight")))
 
 
+def _within_loops(edges: DataFrame) -> DataFrame:
+    """What is left of lines once parts without a parent or without a child are taken away, again and again."""
+    before = None
+    while (now := edges.count()) != before:
+        before = now
+        parents, children = edges.select("parent_id").distinct(), edges.select("child_id").distinct()
+        edges = stored(edges.join(children.withColumnRenamed("child_id", "parent_id"), "parent_id", "left_semi")
+                       .join(parents.withColumnRenamed("parent_id", "child_id"), "child_id", "left_semi").select("parent_id", "child_id"), "bom-loops")
+    return edges
+
+
+def _least_above(edges: DataFrame) -> DataFrame:
+    """``part_id, top``: the least part that contains each part at any depth, or the part itself."""
+    ends = edges.select(F.explode(F.array("parent_id", "child_id")).alias("part_id")).distinct()
+    tops = last = stored(ends.withColumn("top", F.col("part_id")), "bom-loops")
+    while not last.isEmpty():
+        down = edges.join(last, F.col("parent_id") == F.col("part_id")).groupBy(F.col("child_id").alias("part_id")).agg(F.min("top").alias("offered"))
+        better = F.coalesce(F.col("offered") < F.col("top"), F.lit(False))
+        merged = stored(tops.join(down, "part_id", "left").select("part_id", F.least("top", "offered").alias("top"), better.alias("better")), "bom-loops")
+        tops, last = merged.select("part_id", "top"), merged.filter("better").select("part_id", "top")
+    return tops
+
+
+def loops(lines: DataFrame) -> DataFrame:
+    """``part_id, loop_id`` of every part that contains itself through others; loop_id is the loop's least part.
+
+    Parts of one loop have the same least part above them.  Where that part is
+    in a loop itself, its loop is made of those that contain it in turn.  Loops
+    further down are found after it is taken away.
+    """
+    edges = stored(lines.select("parent_id", "child_id").filter("parent_id != child_id").distinct(), "bom-loops")
+    found = edges.select(F.col("parent_id").alias("part_id"), F.col("parent_id").alias("loop_id")).limit(0)
+    while not (edges := _within_loops(edges)).isEmpty():
+        tops = _least_above(edges)
+        of = lambda end: tops.select(F.col("part_id").alias(end), F.col("top").alias(f"{end}_top"))
+        same = edges.join(of("parent_id"), "parent_id").join(of("child_id"), "child_id").filter("parent_id_top = child_id_top")
+        same = stored(same.select("parent_id", "child_id", F.col("parent_id_top").alias("top")), "bom-loops")
+        above = containing_parts(same, tops.filter("part_id = top"))
+        new = stored(above.join(tops, "part_id").select("part_id", F.col("top").alias("loop_id")), "bom-loops")
+        found = found.unionByName(new)
+        gone = tops.filter("part_id = top").select("part_id").unionByName(new.select("part_id"))
+        for end in ("parent_id", "child_id"):
+            same = same.join(gone.withColumnRenamed("part_id", end), end, "left_anti")
+        edges = same.select("parent_id", "child_id")
+    return found
+
+
+def bom_loop_report(records: DataFrame) -> DataFrame:
+    """Lines that make a part contain itself: ``topic, key, parent_id, child_id, loop_id, n_parts``.
+
+    Loops that share a part are one.  Without these lines no part contains itself.
+    """
+    lines = stored(bom_lines(records).select("topic", "key", "parent_id", "child_id"), "bom-lines")
+    parts = stored(loops(lines), "bom-loops")
+    of = lambda end: parts.select(F.col("part_id").alias(end), F.col("loop_id").alias(f"{end}_loop"))
+    placed = lines.join(of("parent_id"), "parent_id", "left").join(of("child_id"), "child_id", "left")
+    inside = placed.filter("parent_id = child_id or parent_id_loop = child_id_loop")
+    sizes = parts.groupBy("loop_id").agg(F.count("*").alias("n_parts"))
+    return (inside.withColumn("loop_id", F.coalesce("parent_id_loop", "parent_id")).join(sizes, "loop_id", "left")
+            .select("topic", "key", "parent_id", "child_id", "loop_id", F.coalesce("n_parts", F.lit(1)).cast("long").alias("n_parts")))
+
+
 def part_graph(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parts and lines for a graph database: nodes ``id, props`` and edges ``id, from_id, to_id, props, missing``.
 

@@ -135,3 +135,40 @@ def test_containing_parts_end_on_loops(spark):
     lines = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1), (5, 4), (5, 3), (6, 7)], "parent_id long, child_id long")
     found = bom.containing_parts(lines, spark.createDataFrame([(3,), (9,)], "part_id long")).collect()
     assert sorted(map(tuple, found)) == [(1, 2), (2, 1), (3, 3), (4, 3), (5, 1)]
+
+
+def expected_loops(lines):
+    """By searches from every part: each line within a loop, with the loop's least part and size."""
+    below, reached = defaultdict(set), {}
+    for _, _, parent, child in lines:
+        below[parent].add(child)
+    for start in list(below):
+        reached[start], stack = set(), [start]
+        while stack:
+            new = below.get(stack.pop(), set()) - reached[start]
+            reached[start] |= new
+            stack += new
+    out = set()
+    for topic, key, parent, child in lines:
+        if parent in reached.get(child, ()) or parent == child:
+            loop = {x for x in reached[parent] if parent in reached.get(x, ())}
+            out.add((topic, key, parent, child, min(loop), len(loop)))
+    return out
+
+
+def test_loops_on_given_tables(spark, tables, recs):
+    rows = jobs.bom_loop_report(spark, tables).collect()
+    want = expected_loops([x[:4] for x in lines_of(recs)])
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
+
+
+def test_loops_that_touch_follow_and_stand_alone(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 3), (4, 5),       # two loops that share part 3
+             (5, 6), (6, 7), (7, 5), (7, 8), (8, 9), (9, 8),       # loops further down
+             (10, 10), (2, 2), (10, 1), (9, 11), (11, 12),         # parts with a line to themselves; lines in and out
+             (20, 19), (19, 20), (19, 20), (21, 20)]               # two lines between the same parts
+    data = log(spark, [line(a, b) for a, b in pairs], {})
+    want = expected_loops([(bom.LINE_TOPICS[k % 4], str(k), a, b) for k, (a, b) in enumerate(pairs)])
+    assert {x[4:] for x in want} == {(1, 4), (5, 3), (8, 2), (10, 1), (19, 2)}
+    assert set(map(tuple, bom.bom_loop_report(data).collect())) == want
+    assert bom.bom_loop_report(data.limit(0)).count() == 0
