@@ -3,6 +3,7 @@ CDC and sketch operators checked against brute force."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 import model as M
 from changefold import jobs
-from changefold.records import RECORD_COLUMNS, read_records, table_path
+from changefold.records import RECORD_COLUMNS, RECORDS_SCHEMA, read_records, table_path
 from changefold.streaming import jobs as SJ
 from changefold.streaming.runner import read_record_stream, run_available
 
@@ -102,6 +103,23 @@ def test_stream_table_size_equals_batch(spark, split_log):
     assert got == want
 
 
+def test_table_sizes_are_reported_after_every_batch_from_state_outside_python(spark, tmp_path):
+    t0, log, (out, ckpt, _) = dt.datetime(2026, 1, 1), str(tmp_path / "log"), _dirs()
+    batches = [[("t", 0, 0, t0, "a", "{}"), ("t", 0, 1, t0, "b", "{}"), ("t", 0, 2, t0, None, "{}"), ("t", 0, 1, t0, "b", "{}")],
+               [("t", 0, 3, t0, "a", None), ("t", 0, 4, t0, "null", "{}"), ("t", 0, 1, t0, "b", "{}"), ("u", 0, 0, t0, "a", "{}")],
+               [("t", 1, 0, t0 - dt.timedelta(1), "b", None), ("t", 0, 5, t0, "a", "{}")]]
+    for rows in batches:
+        spark.createDataFrame(rows, RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        query = SJ.start_table_size(read_record_stream(spark, log), out, ckpt)
+        run_available(query)
+        # One Python call for each key would take hours on long logs.
+        assert "Pandas" not in query._jsq.explainInternal(False)
+    got = {tuple(r) for r in SJ.table_size_result(spark, out).collect()}
+    # The delete of b in the new partition is older than its record in the first one.
+    assert got == {(0, "t", 3, 2), (1, "t", 5, 1), (1, "u", 1, 1), (2, "t", 7, 2)}
+    assert {tuple(r) for r in SJ.table_size_final(spark, out).collect()} == {("t", 7, 2), ("u", 1, 1)}
+
+
 def test_stream_change_rate_and_archive_equal_batch(spark, split_log):
     out, ckpt, _ = _dirs()
     _run_in_two_sessions(lambda tr: SJ.start_change_rate(read_record_stream(spark, split_log, 1), out, ckpt, tr))
