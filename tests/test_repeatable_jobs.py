@@ -3,8 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from changefold.operators.cdc import cdc_unwrap, key_rename_chains, quarantine_envelopes
 from changefold.operators.compaction import latest_by_key
+from changefold.operators.joins import merge_documents
 from changefold.plans.sync import resolve_shared
 from changefold.records import RECORDS_SCHEMA, read_records
 from changefold.sinks.broker import start_positions
@@ -77,3 +81,28 @@ def test_an_unnamed_extension_ranks_below_any_other(spark):
 def test_groups_resume_an_empty_log_too(spark):
     marks = spark.createDataFrame([("g", "t", 0, 5)], "group_id string, topic string, partition int, next_offset long")
     assert start_positions(spark.createDataFrame([], RECORDS_SCHEMA), marks).collect() == [("g", "{}")]
+
+
+@pytest.mark.parametrize("fold", [latest_by_key, merge_documents])
+def test_the_log_is_not_dealt_out_by_key_before_the_fold(spark, fold, capsys):
+    """A task would get all records of a hot key."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        fold(spark.createDataFrame([("raw.plm.part", 0, 0, T0, "hot", "{}")], RECORDS_SCHEMA)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_a_longer_log_makes_more_tasks(spark, tmp_path):
+    path = str(tmp_path / "log")
+    spark.range(40_000).selectExpr("'t' topic", "0 partition", "id offset", "timestamp'2026-01-01' timestamp", "string(id) key",
+                                   "repeat(sha2(string(id), 512), 4) value").repartition(3).write.parquet(path)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        tasks = len(read_records(spark, path).groupBy(F.spark_partition_id()).agg(F.max("value")).collect())
+    finally:
+        spark.conf.unset(size)
+    assert tasks > spark.sparkContext.defaultParallelism
