@@ -24,8 +24,8 @@ from changefold.llm.text import _LOWER, _SPACE, slices
 
 #: Symbols from here on are rules.
 FIRST_RULE = 1 << 17
-#: Each round replaces so many of the most frequent pairs, if they occur often enough to pay for a rule.
-ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 4, 4096, 8
+#: A rule takes the room of two symbols, and each use of it saves one.
+LEAST_COUNT = 3
 
 _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES >= 97) & (_BYTES <= 122))
@@ -67,39 +67,65 @@ def _encoder(tokenizer_json: str) -> KnownPieces:
     return KnownPieces(_find_pieces, learn, _LOWER)
 
 
-def _short_hash(pairs: np.ndarray) -> np.ndarray:
-    """20 bits for each pair."""
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+def _ordered(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each pair of symbols, ascending, and the places that go with it, ascending for each pair."""
+    width = int(max(left.max(initial=0), right.max(initial=0))).bit_length()
+    room = np.uint64(64 - 2 * width)
+    pairs = (left << np.uint64(width)) | right
+    if at[-1:].max(initial=0) >> int(room):
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], at[order]
+    both = np.sort((pairs << room) | at.astype(np.uint64))  # far faster than sorting places by pair
+    return both >> room, (both & np.uint64((1 << int(room)) - 1)).astype(np.int64)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (one pair of symbols each, from FIRST_RULE up) and the remaining sequence."""
-    symbols, rules = ids.astype(np.uint64), np.zeros(0, np.uint64)
-    for _ in range(ROUNDS):
-        pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pairs)
-        begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-        counts = np.diff(np.append(begins, len(ordered)))
-        frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:PAIRS_PER_ROUND]]
-        if not len(frequent):
+    """Rules (one pair of symbols each, from FIRST_RULE up) and the remaining sequence.
+
+    Ends when no pair is left that pays for a rule. Many pairs are replaced at a time; where two overlap,
+    the more frequent one is, and the other waits. Only pairs that were frequent before or touch a new
+    symbol are looked at again.
+    """
+    symbols, rules, first = ids.astype(np.uint64), [np.zeros(0, np.uint64)], FIRST_RULE
+    again = np.ones(len(symbols), bool)
+    while len(at := np.flatnonzero(again[:-1])):
+        left, right = symbols.take(at), symbols.take(at + 1)
+        short = ((((left << np.uint64(32)) | right) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
+        likely = np.flatnonzero((np.bincount(short) >= LEAST_COUNT).take(short))
+        pairs, at = _ordered(left.take(likely), right.take(likely), at.take(likely))
+        same = pairs[1:] == pairs[:-1]
+        overlaps = np.flatnonzero(same & (at[1:] == at[:-1] + 1)) + 1
+        if len(overlaps):  # in a run of one symbol every other pair counts
+            run = np.maximum.accumulate(np.where(np.diff(overlaps, prepend=-1) > 1, np.arange(len(overlaps)), 0))
+            extra = overlaps[(np.arange(len(overlaps)) - run) % 2 == 0]
+            pairs, at = np.delete(pairs, extra), np.delete(at, extra)
+            same = pairs[1:] == pairs[:-1]
+        begins = np.flatnonzero(np.concatenate([[True], ~same])[: len(at)])
+        counts = np.diff(np.append(begins, len(at)))
+        often = counts >= LEAST_COUNT
+        if not often.any():
             break
-        chosen = np.sort(ordered[begins[frequent]])
-        # A small table of hashes leaves few pairs to look up besides the chosen ones.
-        likely = np.zeros(1 << 20, bool)
-        likely[_short_hash(chosen)] = True
-        at = np.flatnonzero(likely[_short_hash(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[at]
-        at, rule = at[hit], rule[hit]
-        # Of pairs that overlap in a row, every other one is replaced.
-        fresh = np.concatenate([[True], np.diff(at) > 1])
-        run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        free = (np.arange(len(at)) - run) % 2 == 0
-        symbols[at[free]] = np.uint64(FIRST_RULE + len(rules)) + rule[free].astype(np.uint64)
-        symbols = np.delete(symbols, at[free] + 1)
-        rules = np.concatenate([rules, chosen])
-    return rules, symbols.astype(np.uint32)
+        at, counts = at[np.repeat(often, counts)], counts[often]
+        rank = np.repeat((counts << 32) | np.arange(len(counts)), counts)
+        ranks = np.zeros(len(symbols) + 2, np.int64)
+        ranks[at + 1] = rank
+        wins = (rank > ranks.take(at)) & (rank > ranks.take(at + 2))
+        uses = np.add.reduceat(wins, np.cumsum(counts) - counts, dtype=np.int64)
+        pays = uses >= LEAST_COUNT  # the most frequent pair of all always does
+        again = np.zeros(len(symbols) + 1, bool)
+        again[at] = again[at + 1] = True
+        at, uses = at[wins & np.repeat(pays, counts)], uses[pays]
+        one = at[np.cumsum(uses) - uses]
+        rules.append((symbols[one] << np.uint64(32)) | symbols[one + 1])
+        symbols[at] = np.repeat(np.arange(first, first + len(uses), dtype=np.uint64), uses)
+        again[at - 1] = True  # for the first place this marks the spare last one
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        stays = np.flatnonzero(stays)
+        # What follows a replaced pair now touches the new symbol, whose own place is marked above.
+        symbols, again = symbols.take(stays), again.take(stays)
+        first += len(uses)
+    return np.concatenate(rules), symbols.astype(np.uint32)
 
 
 class Block:
@@ -124,12 +150,15 @@ class Block:
         low, high = np.searchsorted(self.ends, [start, stop - 1], side="right")
         part = self.symbols[low : high + 1] if stop > start else self.symbols[:0]
         skipped = int(self.ends[low - 1]) if low else 0
-        while len(at := np.flatnonzero(part >= FIRST_RULE)):
-            rule = part[at] - FIRST_RULE
-            part = part.copy()
-            part[at] = self.left[rule]
-            part = np.insert(part, at + 1, self.right[rule])
-        return part[start - skipped : stop - skipped].astype(np.uint32)
+        sizes = self.lengths[part]
+        at, out = np.cumsum(sizes) - sizes, np.empty(int(sizes.sum()), np.uint32)
+        while len(part):
+            done = part < FIRST_RULE
+            out[at[done]] = part[done]
+            at, rule = at[~done], part[~done] - FIRST_RULE
+            left = self.left[rule]
+            at, part = np.concatenate([at, at + self.lengths[left]]), np.concatenate([left, self.right[rule]])
+        return out[start - skipped : stop - skipped]
 
 
 def _blocks(tokenizer_json: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

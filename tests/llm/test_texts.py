@@ -122,6 +122,17 @@ def test_compressed_tokens_are_read_from_any_position():
     assert all(block.tokens(a, a + 40).tolist() == ids[a : a + 40].tolist() for a in range(0, 3400, 97))
 
 
+def test_compression_ends_when_no_pair_pays_for_a_rule():
+    draw = np.random.default_rng(7)
+    passage = draw.integers(0, 5000, 400)
+    ids = np.concatenate([np.append(passage, draw.integers(5000, 100_000, 3)) for _ in range(20)] + [np.full(100, 9)]).astype(np.uint32)
+    rules, symbols = compress(ids)
+    pairs = Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True))
+    assert max(n for (a, b), n in pairs.items() if a != b) < 3
+    assert len(symbols) < 20 * 4 + 20  # the whole passage is one symbol
+    assert Block(rules.tobytes(), symbols.tobytes()).tokens().tolist() == ids.tolist()
+
+
 def test_byte_pairs_equal_tiktoken(docs, rows, empty):
     import tiktoken
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
