@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from changefold.operators.cdc import cdc_unwrap, key_rename_chains, quarantine_envelopes
 from changefold.operators.compaction import latest_by_key
-from changefold.operators.joins import merge_documents
+from changefold.operators.joins import merge_documents, orphan_extension_keys
+from changefold.plans.specs import SyncSpec
 from changefold.plans.sync import resolve_shared
 from changefold.records import RECORDS_SCHEMA, read_records
 from changefold.sinks.broker import start_positions
@@ -95,6 +96,14 @@ def test_the_log_is_not_dealt_out_by_key_before_the_fold(spark, fold, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_documents_are_not_sorted_to_find_orphans(spark, capsys):
+    """Whether a key is live is all that the report needs; documents would fill the tasks' memory."""
+    log = spark.createDataFrame([("raw.plm.part", 0, 0, T0, "k", "{}")], RECORDS_SCHEMA)
+    orphan_extension_keys(spark, log, [SyncSpec("plm.part", "plm.part_attr", "plm.part")]).explain()
+    folds = [line for line in capsys.readouterr().out.splitlines() if "max_by" in line]
+    assert folds and not any("value" in line for line in folds)
+
+
 def test_a_longer_log_makes_more_tasks(spark, tmp_path):
     path = str(tmp_path / "log")
     spark.range(40_000).selectExpr("'t' topic", "0 partition", "id offset", "timestamp'2026-01-01' timestamp", "string(id) key",
