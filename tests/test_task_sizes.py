@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from changefold.operators import sequence
 from changefold.records import RECORDS_SCHEMA, read_records
 
 
@@ -36,3 +37,16 @@ def test_a_log_of_many_files_is_dealt_to_tasks_of_its_own(spark, tmp_path):
         read = read_records(spark, path)
         assert read.rdd.getNumPartitions() == 3 * files
         assert read.count() == 5_000
+
+
+def test_keys_in_several_partitions_are_searched_in_many_tasks(spark, monkeypatch):
+    seen = []
+
+    def kept(df, name):
+        seen.append(df.rdd.getNumPartitions())
+        return df
+
+    monkeypatch.setattr(sequence, "stored", kept)
+    with shuffles_of(spark, 7):
+        assert sequence.with_log_order(_log(spark, 2)).count() == 5_000
+    assert seen == [7]
