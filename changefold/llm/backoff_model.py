@@ -1,159 +1,162 @@
 """An n-gram model as a weighted automaton with failure arcs, counted and applied on Spark.
 
-States are the last two words, the last word, or nothing. An arc reads a word and adds the logarithm of
-its discounted probability in that state; where a state has no arc for a word, its failure arc leads to
-the next shorter state and adds the weight that is left for all other words. Since a state depends on the
-last two words only, the steps of all words of a text are looked up at once.
-
-Every word keeps its exact count. The most frequent words and n-grams, whose number is bounded, are sent
-to all tasks; the rest of the words is joined.
+States are the last two words, the last word, or nothing. A state has an arc for every word that follows it
+in the training texts, however rarely; for all other words its failure arc leads to the next shorter state.
+An arc adds the logarithm of its word's probability in that state, a failure arc the logarithm of the share
+that the state leaves to the shorter one. Both follow from counts of words, pairs and triples alone.
+
+No task holds the whole automaton. Texts are dealt to blocks. Each block sends every different n-gram of its
+texts once to the part that counts it, gets back how often it occurs in all training texts, and so has the
+arcs that its own texts take.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.tables import stored
-from changefold.llm.text import slices, words
+from changefold.llm.text import mixed, slices, words
 
-#: Words whose counts every task has, at most.
-SHARED_WORDS = 1_000_000
-#: An arc needs at least this share of all tokens, and two occurrences; so there are a million at most.
-LEAST_SHARE = 1e-6
-DISCOUNT = 0.5
+#: Bytes of text in a block, about. There are two to four times as many parts as blocks.
+BLOCK_BYTES = 8 << 20
+#: A state leaves to the next shorter one as much as if it had been followed so many times more.
+LEFT = 40.0
+#: Bits of the hash of a word or pair.
+KEY_BITS = 56
 _END = np.uint64(0xE4D)
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each text closed by the end token, and where each text begins."""
-    found = words(texts, lower=True)
-    return np.insert(found.hashes, found.first[1:], _END), found.first + np.arange(len(found.first))
-
+    tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for batch in slices(batches):
+        found = words(batch.column("text"), lower=True)
+        tokens.append(np.insert(found.hashes, found.first[1:], _END))
+        sizes.append(np.diff(found.first) + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
 
-def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted value in ascending keys, -1 where it is missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
 
+class _Ngrams(NamedTuple):
+    """The different n-grams of some texts: words and pairs as ascending hashes, and triples as the index of their
+    first pair << 32 | half the hash of their last word. Index 0 of both stands for none.
 
-class Model(NamedTuple):
-    """words and counts: shared words; pairs and triples: arcs as state << 32 | word, with log10 weights;
-    word_failure and pair_failure: weights of the failure arcs of the states."""
+    first: where each text begins; word, pair, triple: the index of what each token ends.
+    """
 
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    distinct: int
-    pairs: np.ndarray
-    pair_arcs: np.ndarray
-    word_failure: np.ndarray
+    keys: np.ndarray
     triples: np.ndarray
-    triple_arcs: np.ndarray
-    pair_failure: np.ndarray
-
-    def single(self, count: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their counts alone."""
-        return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-    def read(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of each token's word, of the pair it ends, and of the triple it ends; -1 if there is none."""
-        word = _place(self.words, tokens)
-        pair, triple = np.full(len(word), -1), np.full(len(word), -1)
-        starts = np.zeros(len(word) + 1, bool)
-        starts[first] = True
-        inner = np.flatnonzero((word[1:] >= 0) & (word[:-1] >= 0) & ~starts[1:-1]) + 1
-        pair[inner] = _place(self.pairs, (word[inner - 1] << 32) | word[inner])
-        inner = np.flatnonzero((word[1:] >= 0) & (pair[:-1] >= 0) & ~starts[1:-1]) + 1
-        triple[inner] = _place(self.triples, (pair[inner - 1] << 32) | word[inner])
-        return word, pair, triple
+    first: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+
+
+def _ngrams(texts: pa.Table) -> _Ngrams:
+    tokens, first = _tokens(texts.to_batches())
+    pairs = np.zeros_like(tokens)
+    pairs[1:] = mixed(mixed(tokens[:-1] + _PAIR) + tokens[1:])
+    pairs[first[:-1]] = 0
+    keys, at = np.unique(np.concatenate([mixed(tokens), pairs]) >> np.uint64(64 - KEY_BITS), return_inverse=True)
+    word, pair = at.reshape(2, -1)
+    state = _before(pair, first)
+    triples, triple = np.unique(np.where(state > 0, state << 32 | (tokens & np.uint64(0xFFFFFFFF)).astype(np.int64), 0), return_inverse=True)
+    return _Ngrams(keys, triples, first, word, pair, triple)
+
+
+def _before(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The value of the token before each one, 0 where a text begins."""
+    before = np.append(values[:1], values[:-1])
+    before[first[:-1]] = 0
+    return before
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their highest bytes first, then the next ones; these repeat and compress well."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64) for x in column]
+
+
+def _count_block(bits: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The n-grams of a block and how often each occurs in its training texts, by the first bits of their hashes.
+
+    A triple goes where its first pair goes, so half a hash tells it from others there."""
+    def run(key: tuple, texts: pa.Table) -> pa.Table:
+        found = _ngrams(texts)
+        learnt = np.repeat(texts["learn"].to_numpy(), np.diff(found.first))
+        counts = np.bincount(np.concatenate([found.word, found.pair]), np.tile(learnt, 2), len(found.keys))
+        triple_counts = np.bincount(found.triple, learnt, len(found.triples))
+        counts[0] = triple_counts[0] = 0
+        state = found.triples >> 32
+        followers = np.bincount(state, minlength=len(found.keys))
+        cuts = np.searchsorted(found.keys >> np.uint64(KEY_BITS - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        parts = np.flatnonzero(np.diff(cuts))
+        own = [slice(cuts[k], cuts[k + 1]) for k in parts]
+        cuts = np.searchsorted(state, cuts)
+        triples = [slice(cuts[k], cuts[k + 1]) for k in parts]
+        columns = [[_packed(values[x]) for x in pieces] for values, pieces in (
+            (found.keys, own), (counts, own), (followers, own), (found.triples & 0xFFFFFFFF, triples), (triple_counts, triples))]
+        return pa.table([pa.array([key[0].as_py()] * len(parts), pa.int32()), pa.array(parts, pa.int32()), *(pa.array(x, pa.binary()) for x in columns)],
+                        ["block", "part", "keys", "counts", "followers", "words", "triple_counts"])
+    return run
+
+
+def _total(keys: np.ndarray, counts: pa.ChunkedArray) -> pa.Array:
+    """Counts of equal keys, added up over all blocks, as each block listed the keys."""
+    pieces = _unpacked(counts)
+    at = np.unique(keys, return_inverse=True)[1]
+    total = np.bincount(at, np.concatenate(pieces))[at]
+    return pa.array([_packed(x) for x in np.split(total, np.cumsum([len(x) for x in pieces])[:-1])], pa.binary())
+
+
+def _add_up(pieces: pa.Table) -> pa.Table:
+    """Each block's n-grams of one part with their counts in all blocks."""
+    keys, followers, ends = (np.concatenate(_unpacked(pieces[x])) for x in ("keys", "followers", "words"))
+    triples = mixed(np.repeat(mixed(keys), followers.astype(np.int64)) + ends)
+    return pa.table([pieces["block"], pieces["part"], _total(keys, pieces["counts"]), _total(triples, pieces["triple_counts"])],
+                    ["block", "part", "counts", "triple_counts"])
+
+
+def chances(single: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Probability of each token in the state before it, from its probability by itself and the counts of the
+    n-grams that it ends. An n-gram other than a text's last was followed as often as it occurs."""
+    chance = single
+    for state, arc in ((word, pair), (pair, triple)):
+        chance = (arc + LEFT * chance) / (_before(state, first) + LEFT)
+    return chance
+
+
+def _walk(total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores of a block's texts, given the counts of its n-grams."""
+    def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        found, counts = _ngrams(texts), counts.sort_by("part")
+        shorter, longest = (np.concatenate(_unpacked(counts[x])).astype(np.float64) for x in ("counts", "triple_counts"))
+        word, pair, triple, first = shorter[found.word], shorter[found.pair], longest[found.triple], found.first
+        single = (word + 0.5) / (total + 0.5 * (distinct + 1))
+        both = np.log10(single), np.log10(chances(single, word, pair, triple, first))
+        sums = [np.add.reduceat(x, first[:-1]) for x in ((word > 0).astype(np.int64), *both)]
+        return pa.table([texts["doc_id"], pa.array(np.diff(first)), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    return run
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=4 << 20):
-        keys, counts = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
+    for batch in slices(batches, size=BLOCK_BYTES):
+        keys, counts = np.unique(_tokens([batch])[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _frequent(docs: DataFrame, model: Model, order: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Arcs of one order and their counts. Only n-grams whose parts are frequent can be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in slices(batches, size=4 << 20):
-            tokens, first = _tokens(batch.column("text"))
-            word, pair, _ = known.read(tokens, first)
-            common = (word >= 0) & (known.counts[word] >= least)
-            state = np.where(common, word, -1) if order == 2 else pair
-            starts = np.zeros(len(word) + 1, bool)
-            starts[first] = True
-            at = np.flatnonzero((state[:-1] >= 0) & common[1:] & ~starts[1:-1]) + 1
-            keys, counts = np.unique((state[at - 1] << 32) | word[at], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["arc", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "arc long, n long").groupBy("arc").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    table = counts.toArrow().sort_by("arc")
-    return table["arc"].to_numpy(), table["n"].to_numpy()
-
-
-def _failure(state: np.ndarray, arcs: np.ndarray, lower: np.ndarray, states: int) -> np.ndarray:
-    """log10 of what a state leaves for other words, over what the shorter state gives to them."""
-    left = 1 - np.bincount(state, 10.0**arcs, states)
-    given = 1 - np.bincount(state, 10.0**lower, states)
-    return np.log10(np.maximum(left, 1e-9) / np.maximum(given, 1e-9))
-
-
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts, and the table of all words (``word``, ``n``)."""
-    vocabulary = stored(docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    sizes = vocabulary.groupBy("n").count().groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.sum("count").alias("words"), F.sum(F.col("n") * F.col("count")).alias("tokens")).orderBy(F.desc("n")).collect()
-    total, distinct, shared, floor = sum(r.tokens for r in sizes), sum(r.words for r in sizes), 0, 10_001
-    for row in sizes:
-        shared += row.words
-        if shared > SHARED_WORDS:
-            break
-        floor = row.n
-    table = vocabulary.filter(F.col("n") >= floor).toArrow()
-    keys, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    none, zero = np.zeros(0, np.int64), np.zeros(0)
-    model = Model(keys[order], counts[order], total, distinct, none, zero, np.zeros(len(keys)), none, zero, zero)
-    least = max(2, math.ceil(total * LEAST_SHARE))
-    if not total:
-        return model, vocabulary
-    pairs, n = _frequent(docs, model, 2, least)
-    state, word = pairs >> 32, pairs & 0xFFFFFFFF
-    arcs, pair_counts = np.log10((n - DISCOUNT) / model.counts[state]), n
-    model = model._replace(pairs=pairs, pair_arcs=arcs, word_failure=_failure(state, arcs, model.single(model.counts[word]), len(keys)), pair_failure=np.zeros(len(pairs)))
-    triples, n = _frequent(docs, model, 3, least)
-    state, last = triples >> 32, triples & 0xFFFFFFFF
-    arcs = np.log10((n - DISCOUNT) / pair_counts[state])
-    shorter = model.pair_arcs[_place(pairs, (word[state] << 32) | last)]  # a frequent triple ends in a frequent pair
-    return model._replace(triples=triples, triple_arcs=arcs, pair_failure=_failure(state, arcs, shorter, len(pairs))), vocabulary
-
-
-def _walk(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: the word's own log10 probability (0 if it isn't shared), the automaton's weight
-    without it, and whether the word is shared."""
-    word, pair, triple = model.read(tokens, first)
-    before = np.append(-1, np.arange(len(word) - 1)) if len(word) else np.zeros(0, np.int64)
-    before[first[:-1]] = -1
-    last_word, last_pair = np.where(before >= 0, word[before], -1), np.where(before >= 0, pair[before], -1)
-    get = lambda values, at: np.where(at >= 0, np.append(values, 0.0)[at], 0.0)
-    shared = word >= 0
-    single = np.where(shared, model.single(get(model.counts, word)), 0.0)
-    by_pair = np.where(pair >= 0, get(model.pair_arcs, pair), get(model.word_failure, last_word) + single)
-    return single, np.where(triple >= 0, get(model.triple_arcs, triple), get(model.pair_failure, last_pair) + by_pair), shared
+def train(docs: DataFrame) -> tuple[int, int]:
+    """How many tokens all texts have, and how many different ones."""
+    found = docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return found.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
 
 def score_texts(docs: DataFrame, train_on: Column) -> DataFrame:
@@ -163,28 +166,13 @@ def score_texts(docs: DataFrame, train_on: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` (words by their counts alone) and ``score`` (the automaton), both as
     log10 of the text's probability. Each text ends in a token of its own; null texts are empty.
     """
-    model, vocabulary = train(docs.filter(train_on))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
-            tokens, first = _tokens(batch.column("text"))
-            single, steps, known = _walk(shared.value, tokens, first)
-            sums = [np.add.reduceat(x, first[:-1]) for x in (single, steps, known.astype(np.int64))]
-            rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known))[first].astype(np.int32)), pa.array(tokens[~known].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(row + np.arange(batch.num_rows)), pa.array(np.diff(first)), *map(pa.array, sums), rare],
-                ["doc_id", "row", "n_tokens", "single", "steps", "known", "rare"])
-            row += batch.num_rows
-
+    total, distinct = train(docs.filter(train_on))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    texts = docs.select("doc_id", "text", F.coalesce(train_on, F.lit(False)).alias("learn"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
+    asked = texts.groupBy("block").applyInArrow(_count_block(blocks.bit_length() + 1), "block int, part int, keys binary, counts binary, followers binary, words binary, triple_counts binary")
+    counts = asked.groupBy("part").applyInArrow(_add_up, "block int, part int, counts binary, triple_counts binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    walked = stored(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, row long, n_tokens long, single double, steps double, known long, rare array<long>"), "scores")
-    count = F.coalesce("n", F.lit(0))
-    others = (walked.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-              .join(vocabulary, "word", "left").groupBy("row")
-              .agg(F.sum(F.col("times") * F.log10((count + 0.5) / (model.total + 0.5 * (model.distinct + 1)))).alias("more"), F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("seen")))
-    more = F.coalesce("more", F.lit(0.0))
-    return walked.drop("rare").join(others, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("single") + more).alias("base_score"), (F.col("steps") + more).alias("score"))
+    scored = texts.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        _walk(total, distinct), f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

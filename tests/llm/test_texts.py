@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from changefold.llm.backoff_model import score_texts, train
+from changefold.llm.backoff_model import LEFT, chances, score_texts, train
 from changefold.llm.benchmark_leaks import drop_leaks, find_leaks
 from changefold.llm.byte_pairs import SPLIT_PATTERN, BytePairs, decode_ids, encode_texts
 from changefold.llm.leaked_secrets import find_secrets
@@ -236,11 +236,34 @@ def test_backoff_model_gives_probabilities(docs, rows, empty):
     scored = score_texts(docs, F.lit(True)).collect()
     assert sum(r.n_tokens for r in scored) == scored[0].train_tokens == sum(len(WORD.findall(text or "")) + 1 for _, text, *_ in rows)
     assert all(r.n_known == r.n_tokens for r in scored) and sum(r.score for r in scored) > sum(r.base_score for r in scored)
-    model, _ = train(docs)
-    single = 10 ** model.single(model.counts)
-    for state in np.unique(model.pairs >> 32)[:20]:
-        own = model.pairs >> 32 == state
-        followers = model.pairs[own] & 0xFFFFFFFF
-        others = 1 - single[followers].sum()  # words without an arc, unseen ones included
-        assert abs((10 ** model.pair_arcs[own]).sum() + 10 ** model.word_failure[state] * others - 1) < 1e-6
+    texts = [[*WORD.findall((text or "").lower()), "<end>"] for _, text, *_ in rows]
+    single, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
+    total, distinct = train(docs)
+    assert (total, distinct) == (sum(single.values()), len(single))
+    counts = np.array([*single.values(), 0], float)  # the last stands for all unseen words
+    alone = (counts + 0.5) / (total + 0.5 * (distinct + 1))
+    for state in sorted({a for a, _ in pairs})[:20]:
+        # One text for each word that may follow the state.
+        arcs = np.array([pairs[state, w] for w in single] + [0.0])
+        two = lambda a, b: np.stack([np.broadcast_to(a, len(arcs)), b], axis=1).ravel()
+        steps = chances(two(0.5, alone), two(single[state], counts), two(0.0, arcs), np.zeros(2 * len(arcs)), np.arange(0, 2 * len(arcs) + 1, 2))
+        assert abs(steps[1::2].sum() - 1) < 1e-6
     assert score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_no_ngram_is_too_rare_for_the_backoff_model(docs, rows):
+    from pyspark.sql import functions as F
+    texts = {k: [*WORD.findall((text or "").lower()), "<end>"] for k, text, *_ in rows}
+    learnt = [[*WORD.findall((text or "").lower()), "<end>"] for k, text, *_ in rows if k is not None and k % 3]
+    seen = Counter(tuple(t[i : i + n]) for t in learnt for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, distinct = sum(map(len, learnt)), len({w for t in learnt for w in t})
+
+    def chance(t, i):
+        p = (seen[t[i],] + 0.5) / (total + 0.5 * (distinct + 1))
+        for n in range(1, min(i, 2) + 1):
+            p = (seen[tuple(t[i - n : i + 1])] + LEFT * p) / (seen[tuple(t[i - n : i])] + LEFT)
+        return p
+
+    for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        t = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(t, i)) for i in range(len(t))))
